@@ -216,3 +216,18 @@ def run_staging_table(spark: SparkSession, folder: str) -> DataFrame:
 TABLE_ROW_COUNT_SQL = " union all ".join(
     f"select '{n}' as table_name, count(*) as rows from {n}" for n in AUDITED_TABLES
 )
+
+
+def run_resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
+    """An Orders load committed file by file, stopped after half of its files,
+    then resumed, then repeated; returns the staging table after all three runs.
+
+    The resumed run skips files in the loaded-files ledger and, through the key
+    check, any row a stopped run committed; the repeated run inserts nothing.
+    """
+    rows, headers, tc = _inputs(spark, folder, "sheet_orders", "sheet_headers", "target_columns")
+    w = _warehouse(spark, folder, "resume")
+    files = rows.select("source_file").distinct().count()
+    loads.load_orders(rows, headers, tc, w, per_file=True, files_limit=max(1, files // 2))
+    loads.load_orders(rows, headers, tc, w, per_file=True)
+    return loads.load_orders(rows, headers, tc, w, per_file=True).staging
