@@ -32,12 +32,13 @@ def json_object(entries: Column) -> Column:
 
 
 def hhmmss(seconds: Column) -> Column:
-    """Seconds as 'HH:MM:SS': truncated to whole seconds and wrapped at 24 hours."""
+    """Seconds as 'HH:MM:SS': truncated to whole seconds and wrapped at 24 hours; null stays null."""
     whole = F.floor(seconds).cast("long")
     day = F.pmod(whole, F.lit(86400))
-    return F.format_string(
+    text = F.format_string(
         "%02d:%02d:%02d",
         (day / 3600).cast("int"),
         ((day % 3600) / 60).cast("int"),
         (day % 60).cast("int"),
     )
+    return F.when(seconds.isNotNull(), text)
