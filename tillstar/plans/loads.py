@@ -56,6 +56,7 @@ VERDICT_SCHEMA = (
     "range_cells bigint, accepted boolean, load_id string"
 )
 LOADED_FILES_SCHEMA = "source_file string, load_id string"
+QUARANTINE_SCHEMA = "source_file string, sheet_row bigint, column_name string, rule string, load_id string"
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
@@ -118,6 +119,7 @@ def staging_warehouse(
     """Declare the staging and bookkeeping tables; ``base`` holds earlier staging rows."""
     warehouse.declare(ORDERS_TABLE, STAGING_SCHEMA, bases=[base] if base else None)
     warehouse.declare(VERDICTS_TABLE, T._parse_datatype_string(VERDICT_SCHEMA))
+    warehouse.declare(QUARANTINE_TABLE, T._parse_datatype_string(QUARANTINE_SCHEMA))
     warehouse.declare(LOADED_FILES_TABLE, T._parse_datatype_string(LOADED_FILES_SCHEMA))
     return warehouse
 
@@ -141,6 +143,10 @@ def load_orders(
     one atomic append.  ``files_limit`` bounds how many new files one run
     takes (for catch-up in slices); the rest wait for the next run.
     ``audit`` receives ``(steps, rows_count, error)``.
+
+    The batch's distinct rows are materialised once (a checkpoint in the
+    shared folder); validation, the quarantine report and the append all
+    read that copy instead of re-reading and re-cleaning the sheets.
     """
     spark = rows.sparkSession
     load_id = new_version()
@@ -148,40 +154,45 @@ def load_orders(
     try:
         t = time.time()
         keys = declared_key(target_columns, "staging", "orders")
+        cols = orders_columns(target_columns)
         steps.append(("check_pk", time.time() - t))
 
         t = time.time()
-        verdicts = order_verdicts(rows, headers, target_columns, impute).checkpoint()
-        exported = rows.groupBy("source_file").agg(F.min("exported_at").alias("exported_at"))
-        done = warehouse.read_appended(LOADED_FILES_TABLE).select("source_file")
-        pending = (
-            verdicts.where("accepted")
-            .join(done, "source_file", "left_anti")
-            .join(exported, "source_file")
-            .select("source_file", "exported_at")
+        batch = distinct_rows(rows)
+        if impute:
+            batch = clean.impute_postal_code(batch)
+        batch = batch.checkpoint()
+        batch_headers = headers.join(batch.select("source_file").distinct(), "source_file", "left_semi")
+        violations = validate.header_violations(batch_headers, cols).unionByName(
+            validate.cell_violations(batch, cols)
         )
+        warehouse.append(QUARANTINE_TABLE, violations.withColumn("load_id", F.lit(load_id)))
+        found = warehouse.read_appended(QUARANTINE_TABLE).where(F.col("load_id") == load_id)
+        verdicts = verdicts_from_violations(batch, found).checkpoint()
+        done = warehouse.read_appended(LOADED_FILES_TABLE).select("source_file")
         warehouse.append(
             VERDICTS_TABLE,
             verdicts.join(done, "source_file", "left_anti").withColumn("load_id", F.lit(load_id)),
         )
-        warehouse.append(QUARANTINE_TABLE, order_violations(rows, headers, target_columns, impute))
-        cleaned = clean_order_rows(rows, target_columns, impute)
+        pending = (
+            verdicts.where("accepted")
+            .join(done, "source_file", "left_anti")
+            .join(batch.groupBy("source_file").agg(F.min("exported_at").alias("exported_at")), "source_file")
+        )
+        cleaned = clean.conform(clean.cut_text(batch, cols), SOURCED_STAGING)
         steps.append(("extracting_data", time.time() - t))
 
         t = time.time()
-        # the pending-file list has one row per workbook, a bounded driver-side list
-        files = [
-            r["source_file"]
-            for r in pending.orderBy("exported_at", "source_file").collect()
-        ]
+        # one row per workbook: a short driver-side list of file names
+        files = [r["source_file"] for r in pending.orderBy("exported_at", "source_file").collect()]
         if files_limit is not None:
             files = files[:files_limit]
         units = [[f] for f in files] if per_file else ([files] if files else [])
         inserted_parts = []
         for unit in units:
-            batch = cleaned.where(F.col("source_file").isin(unit))
+            part = cleaned.where(F.col("source_file").isin(unit))
             staged = warehouse.read_appended(ORDERS_TABLE)
-            new = rows_to_insert(batch, staged, keys, SOURCE_ORDER).checkpoint()
+            new = rows_to_insert(part, staged, keys, SOURCE_ORDER).checkpoint()
             warehouse.append(ORDERS_TABLE, new.select(*STAGING_SCHEMA.names))
             warehouse.append(
                 LOADED_FILES_TABLE,
@@ -206,6 +217,32 @@ def load_orders(
     return OrdersLoad(load_id, staging, inserted, verdicts)
 
 
+def verdicts_from_violations(batch: DataFrame, violations: DataFrame) -> DataFrame:
+    """Per file of ``batch``: header_ok, violation counts by rule, and acceptance."""
+    files = batch.select("source_file").distinct()
+    counts = violations.groupBy("source_file").agg(
+        F.count_if(F.col("rule").isin("unknown_header", "repeated_header")).alias("_headers"),
+        F.count_if(F.col("rule") == "not_null").alias("null_cells"),
+        F.count_if(F.col("rule") == "too_long").alias("long_cells"),
+        F.count_if(F.col("rule") == "out_of_range").alias("range_cells"),
+    )
+    zero = F.lit(0).cast("long")
+    out = files.join(counts, "source_file", "left").select(
+        "source_file",
+        (F.coalesce("_headers", zero) == 0).alias("header_ok"),
+        F.coalesce("null_cells", zero).alias("null_cells"),
+        F.coalesce("long_cells", zero).alias("long_cells"),
+        F.coalesce("range_cells", zero).alias("range_cells"),
+    )
+    return out.withColumn(
+        "accepted",
+        F.col("header_ok")
+        & (F.col("null_cells") == 0)
+        & (F.col("long_cells") == 0)
+        & (F.col("range_cells") == 0),
+    )
+
+
 def _union_all(parts: list[DataFrame]) -> DataFrame:
     out = parts[0]
     for p in parts[1:]:

@@ -24,6 +24,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import time
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -250,11 +251,14 @@ def refresh_star(
     warehouse: Warehouse,
     null_safe: bool = True,
     audit=None,
+    parallel: int = 5,
 ) -> DataFrame:
     """Rebuild all six star tables from one staging snapshot and publish them together.
 
-    Returns ``(table_name, rows)`` for every written table.  ``audit`` is an
-    optional callable receiving ``(steps, fact_rows, error)`` for the run log.
+    The five dimensions are independent and are built as concurrent Spark
+    jobs (``parallel`` at a time).  Returns ``(table_name, rows)`` for every
+    written table.  ``audit`` is an optional callable receiving
+    ``(steps, fact_rows, error)`` for the run log.
     """
     spark = orders.sparkSession
     steps: list = []
@@ -270,17 +274,23 @@ def refresh_star(
             "geo_dim": lambda: geo_dim(orders),
             "product_dim": lambda: product_dim(orders),
         }
+
+        def build(name: str):
+            started = time.time()
+            version, count = warehouse.write_version(STAR_TABLES[name], builders[name]())
+            return name, version, count, time.time() - started
+
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            built = list(pool.map(build, builders))
         versions: dict[str, str] = {}
         written: dict[str, DataFrame] = {}
         rows: dict[str, int] = {}
-        for name, build in builders.items():
-            t = time.time()
+        for name, version, count, seconds in built:
             table = STAR_TABLES[name]
-            path, version = _write_version(warehouse, table, build())
             versions[table] = version
-            written[name] = spark.read.parquet(path)
-            rows[name] = written[name].count()
-            _step(steps, f"create_{name}", t)
+            written[name] = spark.read.parquet(warehouse.version_path(table, version))
+            rows[name] = count
+            steps.append((f"create_{name}", seconds))
 
         t = time.time()
         fact = sales_fact(
@@ -292,13 +302,11 @@ def refresh_star(
             dim_rows=rows,
             null_safe=null_safe,
         )
-        path, version = _write_version(warehouse, STAR_TABLES["sales_fact"], fact)
-        versions[STAR_TABLES["sales_fact"]] = version
-        rows["sales_fact"] = spark.read.parquet(path).count()
+        table = STAR_TABLES["sales_fact"]
+        versions[table], rows["sales_fact"] = warehouse.write_version(table, fact)
         _step(steps, "create_sales_fact", t)
 
-        for table, version in versions.items():
-            _publish(warehouse, table, version)
+        warehouse.publish(versions)
     except Exception as exc:
         if audit is not None:
             audit(steps, None, exc)
@@ -310,22 +318,6 @@ def refresh_star(
     )
 
 
-def _write_version(warehouse: Warehouse, table: str, df: DataFrame) -> tuple[str, str]:
-    from tillstar.sources.tables import new_version
-
-    version = new_version()
-    path = f"{warehouse.location(table)}/versions/{version}"
-    df.write.mode("errorifexists").parquet(path)
-    return path, version
-
-
-def _publish(warehouse: Warehouse, table: str, version: str) -> None:
-    marker = warehouse.spark.createDataFrame([(version,)], "version string")
-    marker.coalesce(1).write.mode("errorifexists").json(
-        f"{warehouse.location(table)}/published/v={version}"
-    )
-
-
 # ------------------------------------------------------- star reports
 def star_sales_by_quarter_category(
     fact: DataFrame, calendar: DataFrame, products: DataFrame

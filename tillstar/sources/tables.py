@@ -10,8 +10,10 @@ Two kinds of warehouse table exist:
   start from an existing staging snapshot without copying it.
 * **Snapshot tables** (dimensions, fact, summaries) are replaced whole.  A
   refresh writes a complete new version to a fresh folder and only then
-  writes a small *publish marker*; readers resolve the newest published
-  version.  A failed refresh therefore leaves the previous version readable.
+  appends a *publish mark* to the warehouse's publish log; readers resolve
+  the newest published version.  Several tables (a whole star) are
+  published by one append, so readers switch to all of them together, and
+  a failed refresh leaves the previous versions readable.
 
 One writer per table at a time is assumed; concurrent loads into one table
 need an external lock.
@@ -22,7 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -105,23 +107,44 @@ class Warehouse:
         return reader.parquet(*paths)
 
     # -------------------------------------------------------------- snapshot
-    def replace(self, table: str, contents: DataFrame) -> str:
-        """Write a complete new version, then publish it; returns the version."""
+    def write_version(self, table: str, contents: DataFrame) -> tuple[str, int]:
+        """Write a complete, not yet published version; returns (version, row count).
+
+        The row count is observed while writing, so it costs no extra pass.
+        """
         version = new_version()
-        contents.write.mode("errorifexists").parquet(f"{self.location(table)}/versions/{version}")
-        marker = self.spark.createDataFrame([(version,)], "version string")
-        marker.coalesce(1).write.mode("errorifexists").json(
-            f"{self.location(table)}/published/v={version}"
+        observation = Observation(f"rows_{version}")
+        observed = contents.observe(observation, F.count(F.lit(1)).alias("rows"))
+        observed.write.mode("errorifexists").parquet(self.version_path(table, version))
+        return version, int(observation.get["rows"])
+
+    def version_path(self, table: str, version: str) -> str:
+        return f"{self.location(table)}/versions/{version}"
+
+    def publish(self, versions: dict[str, str]) -> None:
+        """Make written versions current, all tables in one atomic append to the publish log.
+
+        The log is partitioned by table, so a reader resolving one table
+        prunes to that table's entries.
+        """
+        marks = self.spark.createDataFrame(
+            [(t, v) for t, v in versions.items()], "table string, version string"
         )
+        marks.coalesce(1).write.mode("append").partitionBy("table").json(f"{self.root}/_published")
+
+    def replace(self, table: str, contents: DataFrame) -> str:
+        """Write a complete new version, then publish it; returns the version."""
+        version, _ = self.write_version(table, contents)
+        self.publish({table: version})
         return version
 
     def current_version(self, table: str) -> str | None:
         """Newest published version, or None when the table was never published."""
         try:
-            markers = self.spark.read.schema("version string").json(
-                f"{self.location(table)}/published"
+            marks = self.spark.read.schema("version string, table string").json(
+                f"{self.root}/_published"
             )
-            row = markers.agg(F.max("version").alias("v")).first()
+            row = marks.where(F.col("table") == table).agg(F.max("version").alias("v")).first()
         except Exception:
             return None
         return row["v"] if row else None
@@ -133,4 +156,4 @@ class Warehouse:
         version = self.current_version(table)
         if version is None:
             raise LookupError(f"table {table} has no published version under {self.root}")
-        return self.spark.read.parquet(f"{self.location(table)}/versions/{version}")
+        return self.spark.read.parquet(self.version_path(table, version))
