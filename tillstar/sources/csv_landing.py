@@ -50,6 +50,9 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
             ignoreTrailingWhiteSpace="false",
             mode="FAILFAST",
             encoding="UTF-8",
+            # an unquoted empty field is null, a quoted one ("") the empty string
+            nullValue="\u0000",
+            emptyValue="",
         )
         .csv(path)
         .select(F.input_file_name().alias("_file"), F.array(*[f"_c{i}" for i in range(width)]).alias("_v"))
