@@ -128,7 +128,7 @@ def run_load_people(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_load_returns(spark: SparkSession, folder: str) -> DataFrame:
-    return _returns(spark, folder, Warehouse.fresh(spark, "load_returns"))
+    return _returns(spark, folder, Warehouse.fresh(spark, "load_returns")).select("order_id", "returned")
 
 
 def run_enrich_person_returned(spark: SparkSession, folder: str) -> DataFrame:
