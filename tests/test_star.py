@@ -114,7 +114,7 @@ def test_failed_rebuild_keeps_previous_star(spark):
     w = Warehouse.fresh(spark, "edge_fail")
     star.refresh_star(_edge(spark), w)
     before = sorted(r["sales_id"] for r in w.read(star.STAR_TABLES["sales_fact"]).collect())
-    with pytest.raises(ValueError, match="overflow"):
+    with pytest.raises(Exception, match="numeric field overflow: sales 100000"):
         star.refresh_star(_edge(spark, big_sale="100000"), w)
     after = sorted(r["sales_id"] for r in w.read(star.STAR_TABLES["sales_fact"]).collect())
     assert before == after

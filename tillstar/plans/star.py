@@ -2,16 +2,15 @@
 
 Rebuild order (job 1002):
 
-1. check the fact's narrowed measures fit (one aggregate over staging) so a
-   bad line fails the job before anything is written;
-2. build each dimension as ``distinct`` members numbered gap-free from 101
+1. build each dimension as ``distinct`` members numbered gap-free from 101
    (ordered by their columns, so keys are reproducible for equal input);
-3. write every dimension as a new, unpublished version;
-4. build the fact against the *written* dimensions, so its keys are exactly
-   the stored ones, and write it;
-5. publish all six versions, then append the audit events.
+2. write every dimension as a new, unpublished version;
+3. build the fact against the *written* dimensions, so its keys are exactly
+   the stored ones, and write it; a measure too large for the fact's
+   narrowed types fails this write with a message naming the order;
+4. publish all six versions in one mark, then append the audit events.
 
-Until step 5 readers keep seeing the previous star; a failure anywhere
+Until step 4 readers keep seeing the previous star; a failure anywhere
 earlier leaves it untouched.
 
 Joins: dimensions whose row count is within ``BROADCAST_ROWS`` are broadcast
@@ -26,7 +25,7 @@ import datetime as _dt
 import time
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import date_key, month_label, week_day_name
@@ -128,20 +127,23 @@ def calendar_dim(
 
 
 # ------------------------------------------------------------------ fact
-def check_fact_limits(orders: DataFrame) -> None:
-    """Fail before writing when a measure does not fit the fact's narrowed types."""
-    row = orders.agg(
-        F.max(F.abs(F.round("sales", 4))).alias("s"), F.max(F.abs(F.round("profit", 4))).alias("p")
-    ).first()
-    if row is None:
-        return
-    bad = []
-    if row["s"] is not None and row["s"] >= SALES_LIMIT:
-        bad.append(f"sales reaches {row['s']} (limit {SALES_LIMIT})")
-    if row["p"] is not None and row["p"] >= PROFIT_LIMIT:
-        bad.append(f"profit reaches {row['p']} (limit {PROFIT_LIMIT})")
-    if bad:
-        raise ValueError("sales_fact: numeric field overflow: " + "; ".join(bad))
+def within_limit(c: Column, name: str, limit: int) -> Column:
+    """``c`` unchanged, or a clear job failure when its magnitude reaches ``limit``.
+
+    Checked while the fact is written, so no separate pass over staging is
+    needed; a failed write leaves the previous star published.
+    """
+    return F.when(
+        F.abs(F.round(c, 4)) >= F.lit(limit),
+        F.raise_error(
+            F.concat(
+                F.lit(f"sales_fact: numeric field overflow: {name} "),
+                c.cast("string"),
+                F.lit(f" reaches the limit {limit} on order "),
+                F.coalesce(F.col("order_id"), F.lit("?")),
+            )
+        ),
+    ).otherwise(c)
 
 
 def _maybe_broadcast(dim: DataFrame, rows: int | None) -> tuple[DataFrame, bool]:
@@ -226,8 +228,8 @@ def sales_fact(
         "ship_id",
         "geo_id",
         "order_id",
-        F.col("sales").cast("decimal(9,4)").alias("sales"),
-        F.col("profit").cast("decimal(21,16)").alias("profit"),
+        within_limit(F.col("sales"), "sales", SALES_LIMIT).cast("decimal(9,4)").alias("sales"),
+        within_limit(F.col("profit"), "profit", PROFIT_LIMIT).cast("decimal(21,16)").alias("profit"),
         F.round("quantity", 0).cast("int").alias("quantity"),
         F.round("discount", 2).cast("decimal(4,2)").alias("discount"),
     )
@@ -263,10 +265,6 @@ def refresh_star(
     spark = orders.sparkSession
     steps: list = []
     try:
-        t = time.time()
-        check_fact_limits(orders)
-        _step(steps, "check_limits", t)
-
         builders = {
             "customer_dim": lambda: customer_dim(orders),
             "shipping_dim": lambda: shipping_dim(orders),
