@@ -42,7 +42,8 @@ def test_people_and_returns_match_brute_force(spark, sf001):
     people = sorted(tuple(r) for r in load_jobs.run_load_people(spark, sf001).collect())
     assert people == sorted(brute.keyed_sheet(sf001, "people_sheet", "people", "person"))
     returns = sorted(tuple(r) for r in load_jobs.run_load_returns(spark, sf001).collect())
-    assert returns == sorted(brute.keyed_sheet(sf001, "returns_sheet", "returns", "order_id"))
+    want = [(order_id, returned) for returned, order_id in brute.keyed_sheet(sf001, "returns_sheet", "returns", "order_id")]
+    assert returns == sorted(want)
 
 
 def test_second_load_adds_nothing_and_resume_equals_one_run(spark, sf001):

@@ -83,6 +83,33 @@ def cell_violations(rows: DataFrame, columns: list[DeclaredColumn]) -> DataFrame
     )
 
 
+def _rule_checks(rows: DataFrame, columns: list[DeclaredColumn]) -> dict[str, list]:
+    """Boolean check per rule and column present in ``rows``."""
+    types = dict(rows.dtypes)
+    checks: dict[str, list] = {"not_null": [], "too_long": [], "out_of_range": []}
+    for c in columns:
+        if c.name not in rows.columns:
+            continue
+        v = F.col(c.name)
+        if c.not_null:
+            checks["not_null"].append(v.isNull())
+        if c.data_type == "varchar" and c.char_max is not None:
+            checks["too_long"].append(F.coalesce(exceeds_length(v, c.char_max), F.lit(False)))
+        limit = c.magnitude_limit
+        if limit is not None and types[c.name] in ("double", "float", "bigint", "int"):
+            checks["out_of_range"].append(F.coalesce(F.abs(v) >= F.lit(limit), F.lit(False)))
+    return checks
+
+
+def _count_true(conds: list):
+    if not conds:
+        return F.lit(0)
+    total = conds[0].cast("int")
+    for c in conds[1:]:
+        total = total + c.cast("int")
+    return total
+
+
 def file_verdicts(
     rows: DataFrame,
     columns: list[DeclaredColumn],
@@ -90,15 +117,16 @@ def file_verdicts(
 ) -> DataFrame:
     """Per source file: header_ok, null/long/range cell counts and acceptance.
 
-    ``rows`` must already hold one row per (source_file, sheet_row).
+    ``rows`` must already hold one row per (source_file, sheet_row).  The
+    counts are one grouped pass: each row contributes how many of its cells
+    break each rule, summed map-side before the shuffle.
     """
-    files = rows.groupBy("source_file").agg(F.count(F.lit(1)).alias("_rows"))
-    cells = cell_violations(rows, columns).groupBy("source_file").agg(
-        F.count_if(F.col("rule") == "not_null").alias("null_cells"),
-        F.count_if(F.col("rule") == "too_long").alias("long_cells"),
-        F.count_if(F.col("rule") == "out_of_range").alias("range_cells"),
+    checks = _rule_checks(rows, columns)
+    out = rows.groupBy("source_file").agg(
+        F.sum(_count_true(checks["not_null"])).cast("long").alias("null_cells"),
+        F.sum(_count_true(checks["too_long"])).cast("long").alias("long_cells"),
+        F.sum(_count_true(checks["out_of_range"])).cast("long").alias("range_cells"),
     )
-    out = files.join(cells, "source_file", "left")
     if headers is not None:
         bad = (
             header_names(headers, columns)
@@ -109,14 +137,7 @@ def file_verdicts(
         header_ok = F.coalesce(F.col("header_ok"), F.lit(True))
     else:
         header_ok = F.lit(True)
-    zero = F.lit(0).cast("long")
-    out = out.select(
-        "source_file",
-        header_ok.alias("header_ok"),
-        F.coalesce("null_cells", zero).alias("null_cells"),
-        F.coalesce("long_cells", zero).alias("long_cells"),
-        F.coalesce("range_cells", zero).alias("range_cells"),
-    )
+    out = out.select("source_file", header_ok.alias("header_ok"), "null_cells", "long_cells", "range_cells")
     return out.withColumn(
         "accepted",
         F.col("header_ok")
