@@ -29,11 +29,18 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
 
 
 def stored_keys_among(stored: DataFrame, batch_keys: DataFrame, keys: list[str]) -> DataFrame:
-    """Keys of ``batch_keys`` that ``stored`` already holds (distinct)."""
+    """Keys of ``batch_keys`` that ``stored`` already holds (distinct).
+
+    When the batch's distinct keys are few enough to broadcast, the result
+    (a subset of them) is returned with a broadcast hint too, so joining it
+    back to a large table never shuffles that table.
+    """
     distinct_batch = batch_keys.select(*keys).distinct()
     n = distinct_batch.count()
-    side = F.broadcast(distinct_batch) if n <= BROADCAST_KEYS else distinct_batch
-    return stored.select(*keys).join(side, keys, "left_semi").distinct()
+    small = n <= BROADCAST_KEYS
+    side = F.broadcast(distinct_batch) if small else distinct_batch
+    present = stored.select(*keys).join(side, keys, "left_semi").distinct()
+    return F.broadcast(present) if small else present
 
 
 def rows_to_insert(
