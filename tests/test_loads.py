@@ -109,7 +109,7 @@ def test_cleaning_rules_on_made_up_rows(spark, sf001):
         ("c.xlsx", "order_id", "not_null"),
         ("d.xlsx", "sales", "out_of_range"),
     }
-    cleaned = {r["row_id"]: r for r in loads.clean.conform(loads.clean.cut_text(rows, cols), STAGING_SCHEMA).collect()}
+    cleaned = {r["row_id"]: r for r in loads.clean.conform(loads.clean.cut_text(rows, cols), loads.SOURCED_STAGING).collect()}
     assert cleaned[2]["customer_name"] == "Bo" + " " * 20
     assert cleaned[1]["order_date"] == dt.date(2024, 6, 1)
     assert str(cleaned[1]["sales"]) == "100.0001" and str(cleaned[1]["discount"]) == "0.1250"
@@ -169,3 +169,11 @@ def test_incremental_dim_merge_keeps_keys(spark, sf001):
     assert all(merged[k] > 100 + n for k in merged if k not in before)
     staging = load_jobs.run_ingest_orders(spark, sf001)
     assert set(merged) == {(r[0], r[1]) for r in staging.select("customer_id", "customer_name").distinct().collect()}
+
+
+def test_conform_rejects_undeclared_columns(spark):
+    df = spark.createDataFrame([(1, "x")], "row_id bigint, colour string")
+    with pytest.raises(ValueError, match="colour"):
+        clean.conform(df, STAGING_SCHEMA)
+    filled = clean.conform(df.select("row_id"), STAGING_SCHEMA).first()
+    assert filled["row_id"] == 1 and filled["persone"] is None and filled["sales"] is None

@@ -44,6 +44,9 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     name are an error.
     """
     have = set(df.columns)
+    unknown = [c for c in df.columns if c not in schema.names]
+    if unknown:
+        raise ValueError(f"columns {unknown} are not declared in the target table")
     exprs = []
     for f in schema.fields:
         if f.name in have:

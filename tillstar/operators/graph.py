@@ -1,12 +1,13 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation: every node starts labelled with itself; each round a
-node takes the smallest label among itself and its neighbours.  A round is
-one join of edges to labels and one aggregate, so a node with very many
+Min-label propagation with pointer jumping: every node starts labelled with
+itself; each round a node takes the smallest label among itself and its
+neighbours, then the label of its label (labels are always nodes of the same
+component, so the jump is safe and halves the remaining distance along long
+chains).  A round is two joins and one aggregate, so a node with very many
 edges (one name shared by a large share of ids) is reduced by partial
 aggregation instead of being gathered in one task.  Labels are checkpointed
-every round to keep lineage short, and rounds stop when no label changes
-(the number of rounds is bounded by the graph's diameter).
+every round to keep lineage short, and rounds stop when no label changes.
 """
 
 from __future__ import annotations
@@ -38,12 +39,18 @@ def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
             .groupBy("src")
             .agg(F.min("component").alias("_nb"))
         )
+        spread = labels.join(neighbour_min, labels.node == neighbour_min.src, "left").select(
+            "node",
+            F.col("component").alias("_old"),
+            F.least("component", F.coalesce("_nb", "component")).alias("_mid"),
+        )
+        jump = labels.select(F.col("node").alias("_mid"), F.col("component").alias("_jump"))
         step = (
-            labels.join(neighbour_min, labels.node == neighbour_min.src, "left")
+            spread.join(jump, "_mid", "left")
             .select(
                 "node",
-                F.col("component").alias("_old"),
-                F.least("component", F.coalesce("_nb", "component")).alias("component"),
+                "_old",
+                F.least("_mid", F.coalesce("_jump", "_mid")).alias("component"),
             )
             .checkpoint()
         )

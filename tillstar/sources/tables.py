@@ -24,7 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -110,13 +110,13 @@ class Warehouse:
     def write_version(self, table: str, contents: DataFrame) -> tuple[str, int]:
         """Write a complete, not yet published version; returns (version, row count).
 
-        The row count is observed while writing, so it costs no extra pass.
+        The count reads only the written files' footers (Parquet row counts),
+        not the data.
         """
         version = new_version()
-        observation = Observation(f"rows_{version}")
-        observed = contents.observe(observation, F.count(F.lit(1)).alias("rows"))
-        observed.write.mode("errorifexists").parquet(self.version_path(table, version))
-        return version, int(observation.get["rows"])
+        path = self.version_path(table, version)
+        contents.write.mode("errorifexists").parquet(path)
+        return version, self.spark.read.parquet(path).count()
 
     def version_path(self, table: str, version: str) -> str:
         return f"{self.location(table)}/versions/{version}"
