@@ -1,7 +1,6 @@
 import datetime as dt
 
 import pytest
-from pyspark.sql import functions as F
 
 import brute
 from conftest import duck, rows_of, sql_rows
@@ -9,7 +8,6 @@ from tillstar.operators import clean, validate
 from tillstar.plans import load_jobs, loads
 from tillstar.schemas import SHEET_ROW_SCHEMA, STAGING_SCHEMA
 from tillstar.sources.catalog import declared_columns, declared_key
-from tillstar.sources.tables import Warehouse
 
 
 def _sorted(rows):

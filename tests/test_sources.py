@@ -11,7 +11,7 @@ from tillstar.schemas import STAGING_SCHEMA
 from tillstar.sources import jdbc
 from tillstar.sources.csv_landing import read_landing, write_landing
 from tillstar.sources.tables import Warehouse
-from tillstar.sources.workbook import MissingSheetError, read_workbook_headers, read_workbooks
+from tillstar.sources.workbook import read_workbook_headers, read_workbooks
 from pyspark.sql import types as T
 
 # made-up text values exercising delimiters, quotes, line breaks, spaces and non-ASCII

@@ -15,13 +15,9 @@ from tillstar.operators import clean, validate
 from tillstar.plans import loads
 from tillstar.plans.audit_log import RunLog
 from tillstar.plans.star import STAR_TABLES, customer_dim
-from tillstar.schemas import STAGING_SCHEMA
 from tillstar.sources.catalog import declared_keys, declared_schema_rows
 from tillstar.sources.tables import Warehouse, read_input
 
-STAGING_COLUMNS = STAGING_SCHEMA.names
-
-
 def _inputs(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
     return [read_input(spark, folder, n) for n in names]
 

@@ -33,7 +33,7 @@ from tillstar.operators.keyed_load import first_per_key, rows_to_insert, stored_
 from tillstar.operators.keys import number_rows
 from tillstar.schemas import SHEET_FIELDS, SOURCE_ORDER, STAGING_SCHEMA
 from tillstar.sources.catalog import declared_columns, declared_key, declared_schema
-from tillstar.sources.tables import Warehouse, new_version, read_input
+from tillstar.sources.tables import Warehouse, new_version
 
 ORDERS_TABLE = "staging.orders"
 PEOPLE_TABLE = "staging.people"

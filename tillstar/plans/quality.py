@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from tillstar.operators.graph import connected_components
 from tillstar.operators.keys import distinct_members, number_rows
@@ -207,6 +206,24 @@ def return_rate_by_segment(orders: DataFrame, returns_sheet: DataFrame) -> DataF
     )
 
 
+def returned_sales_by_category(orders: DataFrame, returns_sheet: DataFrame) -> DataFrame:
+    """Per category: lines and sales of orders listed as returned, and their share of sales.
+
+    Shows where returns take revenue away.  An order counts as returned as in
+    ``return_rate_by_segment``; every line of a returned order counts.
+    """
+    flags = returned_orders(returns_sheet).withColumn("_ret", F.lit(True))
+    lines = orders.select("order_id", "category", "sales").join(flags, "order_id", "left")
+    returned = F.col("_ret").isNotNull()
+    out = lines.groupBy("category").agg(
+        F.count_if(returned).alias("returned_lines"),
+        F.coalesce(F.sum(F.when(returned, F.col("sales"))), F.lit(0)).cast("decimal(38,4)").alias("returned_sales"),
+        F.sum("sales").cast("decimal(38,4)").alias("sales"),
+    )
+    share = F.col("returned_sales").cast("double") / F.nullif(F.col("sales").cast("double"), F.lit(0.0))
+    return out.withColumn("returned_share", share)
+
+
 # ------------------------------------------------------------- entries
 def run_customer_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
     return customer_name_conflicts(staged_orders(spark, folder))
@@ -248,6 +265,14 @@ def run_distinct_members(spark: SparkSession, folder: str) -> DataFrame:
     return distinct_places(staged_orders(spark, folder))
 
 
+def run_returned_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    from tillstar.sources.tables import read_input
+
+    return returned_sales_by_category(
+        staged_orders(spark, folder), read_input(spark, folder, "returns_sheet")
+    )
+
+
 def run_return_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
     from tillstar.sources.tables import read_input
 
@@ -291,6 +316,18 @@ DISTINCT_MEMBERS_SQL = """
 select distinct country, city, state, postal_code from staged_orders
 """
 
+RETURNED_SALES_BY_CATEGORY_SQL = """
+with r as (select distinct order_id from returns_sheet where lower(trim(returned)) = 'yes'),
+t as (
+  select category, count(r.order_id) as returned_lines,
+         cast(coalesce(sum(case when r.order_id is not null then sales end), 0) as decimal(38,4)) as returned_sales,
+         cast(sum(sales) as decimal(38,4)) as sales
+  from staged_orders s left join r using (order_id) group by category)
+select category, returned_lines, returned_sales, sales,
+       cast(returned_sales as double) / nullif(cast(sales as double), 0) as returned_share
+from t
+"""
+
 RETURN_RATE_BY_SEGMENT_SQL = """
 with r as (select distinct order_id from returns_sheet where lower(trim(returned)) = 'yes'),
 so as (select distinct segment, order_id from staged_orders)

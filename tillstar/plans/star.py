@@ -43,7 +43,6 @@ PROFIT_LIMIT = 100000
 CALENDAR_START = "2000-01-01"
 CALENDAR_END = "2030-01-01"
 
-DIMENSIONS = ["customer_dim", "shipping_dim", "calendar_dim", "geo_dim", "product_dim"]
 STAR_TABLES = {
     "customer_dim": "core_layer.customer_dim",
     "shipping_dim": "core_layer.shipping_dim",
