@@ -36,6 +36,7 @@ def number_rows(
     order_by: list[str | Column] | None = None,
     partitions: int | None = None,
     stable: bool = False,
+    count_source: DataFrame | None = None,
 ) -> DataFrame:
     """Add a gap-free ``key`` column (bigint) numbering the rows from ``start``.
 
@@ -43,7 +44,10 @@ def number_rows(
     without it the assignment follows the current layout.  ``stable=True``
     skips the checkpoint when the caller guarantees ``df`` is recomputed
     identically (for example a file scan followed only by narrow
-    operations and broadcast joins).
+    operations and broadcast joins).  ``count_source``: a cheaper plan with
+    the same partitions and the same number of rows in each (for example the
+    bare file scan under one-to-one broadcast joins); rows per partition are
+    counted on it instead of on ``df``.
     """
     spark = df.sparkSession
     if order_by:
@@ -54,13 +58,17 @@ def number_rows(
     if not stable:
         shared_scratch(spark)
         df = df.checkpoint(eager=True)
+        count_source = None
 
     positioned = df.select(
         "*",
         F.spark_partition_id().alias(_PART),
         F.monotonically_increasing_id().alias(_POS),
     )
-    counts = positioned.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
+    counted = positioned if count_source is None else count_source.select(
+        F.spark_partition_id().alias(_PART)
+    )
+    counts = counted.groupBy(_PART).agg(F.count(F.lit(1)).alias("_n"))
     offsets = counts.select(
         _PART,
         F.coalesce(

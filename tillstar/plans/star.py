@@ -207,8 +207,15 @@ def sales_fact(
     products: DataFrame,
     dim_rows: dict[str, int] | None = None,
     null_safe: bool = True,
+    stable_input: bool = True,
 ) -> DataFrame:
-    """One row per staging line with surrogate keys, date keys and narrowed measures."""
+    """One row per staging line with surrogate keys, date keys and narrowed measures.
+
+    ``stable_input``: ``orders`` is a deterministic plan (a table scan with
+    narrow transformations), so it can be re-read with identical partitions.
+    Pass False for inputs that involve a shuffle; the fact is then
+    checkpointed before numbering.
+    """
     dim_rows = dim_rows or {}
     lines = orders.select(
         "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name",
@@ -237,8 +244,17 @@ def sales_fact(
         for k in ("shipping_dim", "geo_dim", "product_dim", "customer_dim")
     )
     # With every dimension broadcast the fact is the staging scan plus narrow
-    # operators, so it is recomputed identically and needs no checkpoint.
-    keyed = number_rows(fact, "sales_id", stable=all_broadcast)
+    # operators, so it is recomputed identically and needs no checkpoint.  With
+    # null-safe matching each line meets exactly one member of every dimension
+    # (the dimensions are the distinct values of this same staging snapshot),
+    # so rows per partition can be counted on the bare scan: Parquet answers
+    # that from file footers, without a second pass through the joins.
+    keyed = number_rows(
+        fact,
+        "sales_id",
+        stable=all_broadcast and stable_input,
+        count_source=orders if (all_broadcast and null_safe and stable_input) else None,
+    )
     return keyed.select(F.col("sales_id").cast("int"), *[c for c in fact.columns])
 
 
@@ -253,13 +269,15 @@ def refresh_star(
     null_safe: bool = True,
     audit=None,
     parallel: int = 5,
+    stable_input: bool = True,
 ) -> DataFrame:
     """Rebuild all six star tables from one staging snapshot and publish them together.
 
     The five dimensions are independent and are built as concurrent Spark
     jobs (``parallel`` at a time).  Returns ``(table_name, rows)`` for every
     written table.  ``audit`` is an optional callable receiving
-    ``(steps, fact_rows, error)`` for the run log.
+    ``(steps, fact_rows, error)`` for the run log.  ``stable_input`` as for
+    ``sales_fact``.
     """
     spark = orders.sparkSession
     steps: list = []
@@ -298,6 +316,7 @@ def refresh_star(
             written["product_dim"],
             dim_rows=rows,
             null_safe=null_safe,
+            stable_input=stable_input,
         )
         table = STAR_TABLES["sales_fact"]
         versions[table], rows["sales_fact"] = warehouse.write_version(table, fact)
