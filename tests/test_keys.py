@@ -45,3 +45,10 @@ def test_distinct_members_treat_nulls_as_equal(spark):
 def test_distinct_places_match_sql(spark, sf001):
     got = rows_of(quality.run_distinct_members(spark, sf001))
     assert got == sql_rows(duck(sf001), quality.DISTINCT_MEMBERS_SQL)
+
+
+def test_numbering_counts_on_an_equivalent_source(spark):
+    base = spark.range(0, 3000, numPartitions=4)
+    derived = base.select((F.col("id") * 2).alias("twice"))
+    keyed = number_rows(derived, "key", start=1, stable=True, count_source=base)
+    assert sorted(r["key"] for r in keyed.collect()) == list(range(1, 3001))

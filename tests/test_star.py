@@ -128,3 +128,11 @@ def test_lookups_attach_one_key_per_line(spark, sf001):
         df = getattr(star, "run_" + name)(spark, sf001)
         assert df.count() == n and df.select("row_id").distinct().count() == n
         assert df.where(F.col(key).isNull()).count() == 0
+
+
+def test_fact_numbering_for_shuffled_input(spark, sf0001):
+    orders = staged_orders(spark, sf0001).repartition(5, "customer_id")
+    w = Warehouse.fresh(spark, "shuffled_star")
+    star.refresh_star(orders, w, stable_input=False)
+    ids = sorted(r[0] for r in w.read(star.STAR_TABLES["sales_fact"]).select("sales_id").collect())
+    assert ids == list(range(101, 101 + orders.count()))
