@@ -23,7 +23,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -32,7 +32,7 @@ from tillstar.operators import clean, validate
 from tillstar.operators.keyed_load import first_per_key, rows_to_insert, stored_keys_among
 from tillstar.operators.keys import number_rows
 from tillstar.schemas import SHEET_FIELDS, SOURCE_ORDER, STAGING_SCHEMA
-from tillstar.sources.catalog import declared_columns, declared_key, declared_schema
+from tillstar.sources.catalog import declared_columns, declared_schema, key_of
 from tillstar.sources.tables import Warehouse, new_version
 
 ORDERS_TABLE = "staging.orders"
@@ -60,8 +60,14 @@ QUARANTINE_SCHEMA = "source_file string, sheet_row bigint, column_name string, r
 
 
 def distinct_rows(rows: DataFrame) -> DataFrame:
-    """One row per (source_file, sheet_row); repeated deliveries are copies."""
-    return rows.dropDuplicates(["source_file", "sheet_row"])
+    """One row per (source_file, sheet_row); repeated deliveries are copies.
+
+    A window over each (file, row) keeps one copy.  Each window partition is
+    one sheet row's deliveries, so it stays small, and the sort it needs is
+    cheaper than ``dropDuplicates``' sort-based aggregate of every column.
+    """
+    w = Window.partitionBy("source_file", "sheet_row").orderBy("exported_at")
+    return rows.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
 
 
 def orders_columns(target_columns: DataFrame):
@@ -153,8 +159,8 @@ def load_orders(
     steps: list = []
     try:
         t = time.time()
-        keys = declared_key(target_columns, "staging", "orders")
         cols = orders_columns(target_columns)
+        keys = key_of(cols, "staging.orders")
         steps.append(("check_pk", time.time() - t))
 
         t = time.time()
@@ -293,7 +299,7 @@ def load_keyed_sheet(
     that is only spaces is cut instead) are rejected whole.
     """
     cols = declared_columns(target_columns, schema, table)
-    keys = declared_key(target_columns, schema, table)
+    keys = key_of(cols, f"{schema}.{table}")
     target = f"{schema}.{table}"
     warehouse.declare(target, declared_schema(cols))
     r = distinct_rows(rows)
@@ -356,7 +362,8 @@ def conflicting_reloads(rows: DataFrame, staged: DataFrame) -> DataFrame:
     The reference row of a row_id is the staged row, else the first sheet row
     by source order.
     """
-    sheet = conform_sheet_rows(rows).where(F.col("row_id").isNotNull())
+    # read three times below, so materialised once
+    sheet = conform_sheet_rows(rows).where(F.col("row_id").isNotNull()).checkpoint()
     fields = [c for c in SHEET_FIELDS if c != "row_id"]
     present = stored_keys_among(staged, sheet, ["row_id"])
     staged_ref = staged.join(present, "row_id", "left_semi").select(

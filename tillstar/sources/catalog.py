@@ -89,11 +89,14 @@ def declared_key(
 
     Several marked columns form a composite key; none is an error naming the table.
     """
-    keys = [c.name for c in declared_columns(target_columns, schema, table) if c.comment == marker]
+    return key_of(declared_columns(target_columns, schema, table), f"{schema}.{table}", marker)
+
+
+def key_of(columns: list[DeclaredColumn], table: str, marker: str = KEY_MARKER) -> list[str]:
+    """Key columns among already-read declared columns (see ``declared_key``)."""
+    keys = [c.name for c in columns if c.comment == marker]
     if not keys:
-        raise LookupError(
-            f"table {schema}.{table} has no column commented {marker!r}; cannot load it by key"
-        )
+        raise LookupError(f"table {table} has no column commented {marker!r}; cannot load it by key")
     return keys
 
 
