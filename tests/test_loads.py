@@ -175,3 +175,13 @@ def test_conform_rejects_undeclared_columns(spark):
         clean.conform(df, STAGING_SCHEMA)
     filled = clean.conform(df.select("row_id"), STAGING_SCHEMA).first()
     assert filled["row_id"] == 1 and filled["persone"] is None and filled["sales"] is None
+
+
+@pytest.mark.parametrize(
+    "name", ["impute_postal_code", "dates_to_iso", "normalize_headers", "load_by_declared_key", "staging_table"]
+)
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_sheet_queries_match_sql(spark, sf001, folder_name, name):
+    folder = sf001.replace("sf0.01", folder_name)
+    got = rows_of(getattr(load_jobs, "run_" + name)(spark, folder))
+    assert got == sql_rows(duck(folder), getattr(load_jobs, name.upper() + "_SQL"))

@@ -227,3 +227,44 @@ def run_resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
     loads.load_orders(rows, headers, tc, w, per_file=True, files_limit=max(1, files // 2))
     loads.load_orders(rows, headers, tc, w, per_file=True)
     return loads.load_orders(rows, headers, tc, w, per_file=True).staging
+
+
+IMPUTE_POSTAL_CODE_SQL = """
+select distinct source_file, sheet_row, city,
+       case when city = 'Burlington' and postal_code is null then 5401.0 else postal_code end as postal_code
+from sheet_orders
+"""
+
+DATES_TO_ISO_SQL = """
+select distinct source_file, sheet_row, strftime(order_date, '%Y-%m-%d') as order_date,
+       strftime(ship_date, '%Y-%m-%d') as ship_date
+from sheet_orders
+"""
+
+NORMALIZE_HEADERS_SQL = """
+with h as (
+  select distinct source_file, col_pos, header,
+         replace(replace(lower(header), ' ', '_'), '-', '') as column_name
+  from sheet_headers),
+declared as (select column_name from target_columns where table_schema = 'staging' and table_name = 'orders')
+select source_file, col_pos, header, column_name,
+       column_name in (select column_name from declared)
+       and count(*) over (partition by source_file, column_name) = 1 as valid
+from h
+"""
+
+LOAD_BY_DECLARED_KEY_SQL = """
+select table_schema, table_name, list(column_name order by ordinal) as key_columns
+from (select distinct table_schema, table_name, column_name, ordinal from target_columns where comment = 'Ключ')
+group by table_schema, table_name
+"""
+
+STAGING_TABLE_SQL = """
+select distinct table_schema, table_name, column_name, ordinal,
+  case when data_type = 'numeric' then 'decimal(' || coalesce(num_precision, 38) || ',' || coalesce(num_scale, 0) || ')'
+       when data_type in ('varchar', 'text') then 'string'
+       when data_type = 'date' then 'date'
+       when data_type in ('integer', 'int4') then 'int' end as data_type,
+  not not_null as nullable, comment
+from target_columns
+"""
