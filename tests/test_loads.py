@@ -178,7 +178,11 @@ def test_conform_rejects_undeclared_columns(spark):
 
 
 @pytest.mark.parametrize(
-    "name", ["impute_postal_code", "dates_to_iso", "normalize_headers", "load_by_declared_key", "staging_table"]
+    "name",
+    [
+        "impute_postal_code", "dates_to_iso", "normalize_headers", "load_by_declared_key", "staging_table",
+        "conform_schema", "insert_if_absent", "late_order_lines", "conflicting_reloads",
+    ],
 )
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_sheet_queries_match_sql(spark, sf001, folder_name, name):

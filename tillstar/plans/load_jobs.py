@@ -268,3 +268,92 @@ select distinct table_schema, table_name, column_name, ordinal,
   not not_null as nullable, comment
 from target_columns
 """
+
+
+# Sheet rows converted to staging types: one row per (source_file, sheet_row),
+# days of dates, numbers rounded half away from zero to 4 places.
+CONVERTED_SHEET_ROWS_SQL = """
+select distinct source_file, exported_at, sheet_row, row_id, order_id,
+  cast(order_date as date) as order_date, cast(ship_date as date) as ship_date, ship_mode,
+  customer_id, customer_name, segment, country, city, state,
+  cast(postal_code as decimal(20,4)) as postal_code, region, product_id, category, subcategory,
+  product_name, cast(sales as decimal(20,4)) as sales, cast(quantity as decimal(20,4)) as quantity,
+  cast(discount as decimal(20,4)) as discount, cast(profit as decimal(20,4)) as profit
+from sheet_orders
+"""
+
+# The rows an insert-if-absent load of every sheet row would add.
+NEW_SHEET_ROWS_SQL = f"""
+with c as ({CONVERTED_SHEET_ROWS_SQL}),
+firsts as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by row_id order by exported_at, source_file, sheet_row) as rn
+    from c where row_id is not null) where rn = 1)
+select * from firsts f where not exists (select 1 from staged_orders s where s.row_id = f.row_id)
+"""
+
+CONFORM_SCHEMA_SQL = f"""
+select * exclude (exported_at), cast(null as varchar) as persone, cast(null as varchar) as returned
+from ({CONVERTED_SHEET_ROWS_SQL})
+"""
+
+INSERT_IF_ABSENT_SQL = f"""
+select row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country,
+  city, state, postal_code, region, product_id, category, subcategory, product_name, sales, quantity,
+  discount, profit, persone, returned
+from staged_orders
+union all
+select row_id, order_id, order_date, ship_date, ship_mode, customer_id, customer_name, segment, country,
+  city, state, postal_code, region, product_id, category, subcategory, product_name, sales, quantity,
+  discount, profit, cast(null as varchar), cast(null as varchar)
+from ({NEW_SHEET_ROWS_SQL})
+"""
+
+LATE_ORDER_LINES_SQL = f"""
+select strftime(order_date, '%Y-%m') as month, count(*) as lines,
+       cast(coalesce(sum(sales), 0) as decimal(38,4)) as sales
+from ({NEW_SHEET_ROWS_SQL})
+where order_date is not null and date_diff('day', order_date, cast(exported_at as date)) > 30
+group by 1
+"""
+
+CONFLICTING_RELOADS_SQL = f"""
+with c as (select * from ({CONVERTED_SHEET_ROWS_SQL}) where row_id is not null),
+staged_ref as (
+  select row_id, order_id as r_order_id, order_date as r_order_date, ship_date as r_ship_date, ship_mode as r_ship_mode, customer_id as r_customer_id, customer_name as r_customer_name, segment as r_segment, country as r_country, city as r_city, state as r_state, postal_code as r_postal_code, region as r_region, product_id as r_product_id, category as r_category, subcategory as r_subcategory, product_name as r_product_name, sales as r_sales, quantity as r_quantity, discount as r_discount, profit as r_profit, cast(null as varchar) as r_file, cast(null as bigint) as r_row
+  from staged_orders where row_id in (select row_id from c)),
+firsts as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by row_id order by exported_at, source_file, sheet_row) as rn
+    from c where row_id not in (select row_id from staged_orders)) where rn = 1),
+ref as (
+  select * from staged_ref
+  union all
+  select row_id, order_id as r_order_id, order_date as r_order_date, ship_date as r_ship_date, ship_mode as r_ship_mode, customer_id as r_customer_id, customer_name as r_customer_name, segment as r_segment, country as r_country, city as r_city, state as r_state, postal_code as r_postal_code, region as r_region, product_id as r_product_id, category as r_category, subcategory as r_subcategory, product_name as r_product_name, sales as r_sales, quantity as r_quantity, discount as r_discount, profit as r_profit, source_file, sheet_row from firsts),
+d as (
+  select c.source_file, c.sheet_row, c.row_id, list_sort(list_filter([
+    case when c.order_id is distinct from r.r_order_id then 'order_id' end,
+    case when c.order_date is distinct from r.r_order_date then 'order_date' end,
+    case when c.ship_date is distinct from r.r_ship_date then 'ship_date' end,
+    case when c.ship_mode is distinct from r.r_ship_mode then 'ship_mode' end,
+    case when c.customer_id is distinct from r.r_customer_id then 'customer_id' end,
+    case when c.customer_name is distinct from r.r_customer_name then 'customer_name' end,
+    case when c.segment is distinct from r.r_segment then 'segment' end,
+    case when c.country is distinct from r.r_country then 'country' end,
+    case when c.city is distinct from r.r_city then 'city' end,
+    case when c.state is distinct from r.r_state then 'state' end,
+    case when c.postal_code is distinct from r.r_postal_code then 'postal_code' end,
+    case when c.region is distinct from r.r_region then 'region' end,
+    case when c.product_id is distinct from r.r_product_id then 'product_id' end,
+    case when c.category is distinct from r.r_category then 'category' end,
+    case when c.subcategory is distinct from r.r_subcategory then 'subcategory' end,
+    case when c.product_name is distinct from r.r_product_name then 'product_name' end,
+    case when c.sales is distinct from r.r_sales then 'sales' end,
+    case when c.quantity is distinct from r.r_quantity then 'quantity' end,
+    case when c.discount is distinct from r.r_discount then 'discount' end,
+    case when c.profit is distinct from r.r_profit then 'profit' end
+  ], lambda x: x is not null)) as changed, r.r_file, r.r_row
+  from c join ref r on c.row_id = r.row_id)
+select source_file, sheet_row, row_id, changed from d
+where len(changed) > 0 and not (source_file is not distinct from r_file and sheet_row is not distinct from r_row)
+"""
