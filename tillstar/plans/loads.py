@@ -95,15 +95,6 @@ def order_violations(
     return validate.header_violations(headers, cols).unionByName(validate.cell_violations(r, cols))
 
 
-def clean_order_rows(rows: DataFrame, target_columns: DataFrame, impute: bool = True) -> DataFrame:
-    """Distinct sheet rows cleaned and converted to staging types, source columns kept."""
-    r = distinct_rows(rows)
-    if impute:
-        r = clean.impute_postal_code(r)
-    r = clean.cut_text(r, orders_columns(target_columns))
-    return clean.conform(r, SOURCED_STAGING)
-
-
 def conform_sheet_rows(rows: DataFrame) -> DataFrame:
     """Distinct sheet rows converted to staging types with no cleaning at all."""
     return clean.conform(distinct_rows(rows), SOURCED_STAGING)
@@ -124,9 +115,9 @@ def staging_warehouse(
 ) -> Warehouse:
     """Declare the staging and bookkeeping tables; ``base`` holds earlier staging rows."""
     warehouse.declare(ORDERS_TABLE, STAGING_SCHEMA, bases=[base] if base else None)
-    warehouse.declare(VERDICTS_TABLE, T._parse_datatype_string(VERDICT_SCHEMA))
-    warehouse.declare(QUARANTINE_TABLE, T._parse_datatype_string(QUARANTINE_SCHEMA))
-    warehouse.declare(LOADED_FILES_TABLE, T._parse_datatype_string(LOADED_FILES_SCHEMA))
+    warehouse.declare(VERDICTS_TABLE, T.DataType.fromDDL(VERDICT_SCHEMA))
+    warehouse.declare(QUARANTINE_TABLE, T.DataType.fromDDL(QUARANTINE_SCHEMA))
+    warehouse.declare(LOADED_FILES_TABLE, T.DataType.fromDDL(LOADED_FILES_SCHEMA))
     return warehouse
 
 
@@ -307,7 +298,7 @@ def load_keyed_sheet(
     accepted = r.join(F.broadcast(verdicts.where("accepted").select("source_file")), "source_file", "left_semi")
     typed = clean.conform(
         clean.cut_text(accepted, cols),
-        T.StructType(_SOURCE.fields + [T.StructField(c.name, T._parse_datatype_string(c.spark_type)) for c in cols]),
+        T.StructType(_SOURCE.fields + [T.StructField(c.name, T.DataType.fromDDL(c.spark_type)) for c in cols]),
     )
     new = rows_to_insert(typed, warehouse.read_appended(target), keys, SOURCE_ORDER)
     warehouse.append(target, new.select(*[c.name for c in cols]))

@@ -119,7 +119,7 @@ def declared_schema(columns: list[DeclaredColumn]) -> T.StructType:
     for c in columns:
         meta = {"comment": c.comment} if c.comment is not None else {}
         fields.append(
-            T.StructField(c.name, T._parse_datatype_string(c.spark_type), not c.not_null, meta)
+            T.StructField(c.name, T.DataType.fromDDL(c.spark_type), not c.not_null, meta)
         )
     return T.StructType(fields)
 
