@@ -1,4 +1,4 @@
-"""Plain pandas versions of the load rules, used as a brute-force reference in tests."""
+"""Plain pandas versions of the load rules: a brute-force baseline for the tests."""
 
 from __future__ import annotations
 

@@ -350,8 +350,8 @@ def new_sheet_rows(rows: DataFrame, staged: DataFrame) -> DataFrame:
 def conflicting_reloads(rows: DataFrame, staged: DataFrame) -> DataFrame:
     """Sheet rows repeating a known row_id with different values, and which fields differ.
 
-    The reference row of a row_id is the staged row, else the first sheet row
-    by source order.
+    A repeat is compared with the staged row of its row_id, else with the
+    first sheet row for it by source order.
     """
     # read three times below, so materialised once
     sheet = conform_sheet_rows(rows).where(F.col("row_id").isNotNull()).checkpoint()
