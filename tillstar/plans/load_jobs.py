@@ -357,3 +357,51 @@ d as (
 select source_file, sheet_row, row_id, changed from d
 where len(changed) > 0 and not (source_file is not distinct from r_file and sheet_row is not distinct from r_row)
 """
+
+
+
+def _keyed_sheet_sql(sheet: str, table: str, key: str, cols: list[str]) -> str:
+    """Whole-file acceptance, space-only excess cut, first row per key by source order."""
+
+    def limit(c: str) -> str:
+        return (
+            f"(select max(char_max) from target_columns where table_schema = 'staging' "
+            f"and table_name = '{table}' and column_name = '{c}')"
+        )
+
+    bad = " or ".join(f"{c} is null or length(rtrim({c})) > {limit(c)}" for c in cols)
+    cut = ", ".join(
+        f"case when length({c}) > {limit(c)} then substr({c}, 1, {limit(c)}) else {c} end as {c}" for c in cols
+    )
+    return f"""
+with r as (select distinct * from {sheet}),
+bad as (select distinct source_file from r where {bad}),
+cut as (select source_file, exported_at, sheet_row, {cut}
+        from r where source_file not in (select source_file from bad))
+select {", ".join(cols)} from (
+  select *, row_number() over (partition by {key} order by exported_at, source_file, sheet_row) as rn from cut)
+where rn = 1
+"""
+
+
+LOAD_PEOPLE_SQL = _keyed_sheet_sql("people_sheet", "people", "person", ["person", "region"])
+LOAD_RETURNS_SQL = (
+    "select order_id, returned from ("
+    + _keyed_sheet_sql("returns_sheet", "returns", "order_id", ["returned", "order_id"])
+    + ")"
+)
+
+SALES_BY_MANAGER_SQL = f"""
+with p as ({LOAD_PEOPLE_SQL}),
+rs as (select region, sum(sales) as s from staged_orders group by region)
+select p.person, p.region, cast(coalesce(rs.s, 0) as decimal(38,4)) as sales
+from p left join rs using (region)
+"""
+
+ENRICH_PERSON_RETURNED_SQL = f"""
+with p as ({LOAD_PEOPLE_SQL}),
+rt as ({LOAD_RETURNS_SQL}),
+m as (select region, string_agg(person, ', ' order by person) as persone from p group by region)
+select s.row_id, m.persone, rt.returned
+from staged_orders s left join m using (region) left join rt using (order_id)
+"""
