@@ -405,3 +405,111 @@ m as (select region, string_agg(person, ', ' order by person) as persone from p
 select s.row_id, m.persone, rt.returned
 from staged_orders s left join m using (region) left join rt using (order_id)
 """
+
+
+
+_TEXT_FIELDS = [
+    "order_id", "ship_mode", "customer_id", "customer_name", "segment", "country", "city",
+    "state", "region", "product_id", "category", "subcategory", "product_name",
+]
+_NUMBER_FIELDS = ["row_id", "postal_code", "sales", "quantity", "discount", "profit"]
+_ALL_FIELDS = [
+    "row_id", "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name",
+    "segment", "country", "city", "state", "postal_code", "region", "product_id", "category",
+    "subcategory", "product_name", "sales", "quantity", "discount", "profit",
+]
+
+
+def _declared(column: str, what: str) -> str:
+    return (
+        f"(select max({what}) from target_columns where table_schema = 'staging' "
+        f"and table_name = 'orders' and column_name = '{column}')"
+    )
+
+
+def _orders_sql(impute: bool) -> str:
+    """CTEs ``verdicts`` (per file) and ``cleaned`` (accepted, converted rows) of an Orders load."""
+    postal = (
+        "case when city = 'Burlington' and postal_code is null then 5401.0 else postal_code end"
+        if impute
+        else "postal_code"
+    )
+    nulls = " + ".join(
+        f"case when {c} is null and coalesce({_declared(c, 'not_null')}, false) then 1 else 0 end"
+        for c in _ALL_FIELDS
+    )
+    longs = " + ".join(
+        f"case when length(rtrim({c})) > {_declared(c, 'char_max')} then 1 else 0 end" for c in _TEXT_FIELDS
+    )
+    ranges = " + ".join(
+        f"case when abs({c}) >= pow(10, {_declared(c, 'num_precision')} - {_declared(c, 'num_scale')}) "
+        f"then 1 else 0 end"
+        for c in _NUMBER_FIELDS
+    )
+    cut = ", ".join(
+        f"case when length({c}) > {_declared(c, 'char_max')} then substr({c}, 1, {_declared(c, 'char_max')}) "
+        f"else {c} end as {c}"
+        for c in _TEXT_FIELDS
+    )
+    return f"""
+r as (select distinct * from sheet_orders),
+i as (select * replace ({postal} as postal_code) from r),
+h as (
+  select source_file,
+    bool_and(n in (select column_name from target_columns where table_schema = 'staging' and table_name = 'orders')
+             and cnt = 1) as header_ok
+  from (select *, count(*) over (partition by source_file, n) as cnt
+        from (select distinct source_file, col_pos, replace(replace(lower(header), ' ', '_'), '-', '') as n
+              from sheet_headers))
+  group by source_file),
+cells as (
+  select source_file, sum({nulls}) as null_cells, sum({longs}) as long_cells, sum({ranges}) as range_cells
+  from i group by source_file),
+verdicts as (
+  select c.source_file, coalesce(h.header_ok, true) as header_ok, c.null_cells, c.long_cells, c.range_cells,
+    coalesce(h.header_ok, true) and c.null_cells = 0 and c.long_cells = 0 and c.range_cells = 0 as accepted
+  from cells c left join h using (source_file)),
+cleaned as (
+  select source_file, exported_at, sheet_row, row_id, {cut},
+    cast(order_date as date) as order_date, cast(ship_date as date) as ship_date,
+    cast(postal_code as decimal(20,4)) as postal_code, cast(sales as decimal(20,4)) as sales,
+    cast(quantity as decimal(20,4)) as quantity, cast(discount as decimal(20,4)) as discount,
+    cast(profit as decimal(20,4)) as profit
+  from i where source_file in (select source_file from verdicts where accepted)),
+inserted as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by row_id order by exported_at, source_file, sheet_row) as rn
+    from cleaned where row_id is not null) f
+  where rn = 1 and not exists (select 1 from staged_orders s where s.row_id = f.row_id))
+"""
+
+
+def _staging_after_sql(impute: bool) -> str:
+    cols = ", ".join(_ALL_FIELDS)
+    return f"""
+with {_orders_sql(impute)}
+select {cols}, persone, returned from staged_orders
+union all
+select {cols}, cast(null as varchar), cast(null as varchar) from inserted
+"""
+
+
+CONSTRAINT_CHECK_SQL = f"""
+with {_orders_sql(True)}
+select source_file, header_ok, null_cells, long_cells, range_cells, accepted from verdicts
+"""
+
+INGEST_ORDERS_SQL = _staging_after_sql(True)
+LOAD_SHEET_SQL = _staging_after_sql(False)
+
+LOAD_COUNTS_SQL = f"""
+with {_orders_sql(True)},
+files as (select source_file, min(exported_at) as exported_at, count(*) as rows_read,
+                 count(distinct sheet_row) as distinct_rows
+          from sheet_orders group by source_file),
+ins as (select source_file, count(*) as n from inserted group by source_file)
+select f.source_file, f.exported_at, f.rows_read, coalesce(v.accepted, false) as accepted,
+  case when v.accepted then coalesce(ins.n, 0) else 0 end as rows_inserted,
+  case when v.accepted then f.distinct_rows - coalesce(ins.n, 0) else 0 end as rows_skipped
+from files f left join verdicts v using (source_file) left join ins using (source_file)
+"""
