@@ -513,3 +513,12 @@ select f.source_file, f.exported_at, f.rows_read, coalesce(v.accepted, false) as
   case when v.accepted then f.distinct_rows - coalesce(ins.n, 0) else 0 end as rows_skipped
 from files f left join verdicts v using (source_file) left join ins using (source_file)
 """
+
+RESUME_INGEST_AFTER_STOP_SQL = INGEST_ORDERS_SQL
+
+MONTHLY_SALES_UPSERT_SQL = f"""
+select strftime(order_date, '%Y-%m') as month, segment, count(*) as lines,
+       cast(sum(sales) as decimal(38,4)) as sales
+from ({INGEST_ORDERS_SQL})
+group by 1, 2
+"""

@@ -507,3 +507,13 @@ from staged_orders group by 1
 DISTINCT_PLACES_SQL = """
 select distinct country, city, state, postal_code from staged_orders
 """
+
+REFRESH_STAR_SQL = """
+select 'customer_dim' as table_name, count(*) as rows from (select distinct customer_id, customer_name from staged_orders)
+union all select 'shipping_dim', count(*) from (select distinct ship_mode from staged_orders)
+union all select 'calendar_dim', date_diff('day', date '2000-01-01', date '2030-01-01') + 1
+union all select 'geo_dim', count(*) from (select distinct country, city, state, postal_code from staged_orders)
+union all select 'product_dim', count(*) from (
+  select distinct product_id, product_name, category, subcategory, segment from staged_orders)
+union all select 'sales_fact', count(*) from staged_orders
+"""
