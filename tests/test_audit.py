@@ -79,3 +79,14 @@ def test_latest_row_per_job_from_table(spark, sf001):
             assert r["rows_count"] == 0 and parsed["error"] == r["errore"]
         else:
             assert r["errore"] == " "
+
+
+import pytest
+
+
+@pytest.mark.parametrize("name", ["run_status_json", "run_error_events", "run_log_upsert"])
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_audit_folds_match_sql(spark, sf001, folder_name, name):
+    folder = sf001.replace("sf0.01", folder_name)
+    got = rows_of(getattr(audit_log, "run_" + name)(spark, folder))
+    assert got == sql_rows(duck(folder), getattr(audit_log, name.upper() + "_SQL"))

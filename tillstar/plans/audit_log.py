@@ -119,3 +119,53 @@ select job_id, step, count(*) as runs,
        cast(sum(cast(seconds as decimal(38,9))) as double) as total_seconds, max(seconds) as max_seconds
 from outcome where seconds is not null group by job_id, step
 """
+
+# Each run's outcome per step, its status JSON and its error (shared by the audit oracles).
+_RUNS_SQL = """
+ev as (select distinct on (event_id) * from run_events),
+o as (
+  select * exclude (rn) from (
+    select *, row_number() over (partition by job_id, run_date, step order by logged_at desc, event_id desc) as rn
+    from ev) where rn = 1),
+hms as (
+  select *, case when seconds is null then null else
+    lpad(cast((((floor(seconds)::bigint % 86400) + 86400) % 86400) // 3600 as varchar), 2, '0') || ':' ||
+    lpad(cast(((((floor(seconds)::bigint % 86400) + 86400) % 86400) % 3600) // 60 as varchar), 2, '0') || ':' ||
+    lpad(cast((((floor(seconds)::bigint % 86400) + 86400) % 86400) % 60 as varchar), 2, '0') end as hhmmss
+  from o),
+steps as (
+  select job_id, run_date,
+    bool_or(status = 'error') as failed,
+    arg_max(step, row(step_no, step)) filter (where status = 'error') as failed_step,
+    arg_max(message, row(step_no, step)) filter (where status = 'error') as failed_message,
+    '{' || string_agg(to_json(step) || ': ' || coalesce(to_json(hhmmss), 'null'), ', ' order by step_no, step) || '}'
+      as durations
+  from hms group by job_id, run_date),
+facts as (
+  select job_id, run_date,
+    arg_max(command, row(logged_at, event_id)) as command,
+    arg_max(rows_count, row(logged_at, event_id)) filter (where rows_count is not null) as last_rows
+  from ev group by job_id, run_date),
+runs as (
+  select s.job_id, s.run_date, s.failed,
+    case when s.failed then s.failed_step end as step,
+    case when s.failed then coalesce(s.failed_message, ' ') else ' ' end as errore,
+    case when s.failed then '{"error": ' || to_json(coalesce(s.failed_message, ' ')) || '}' else s.durations end
+      as etl_status,
+    f.command,
+    case when s.failed then 0 else coalesce(f.last_rows, 0) end as rows_count
+  from steps s join facts f using (job_id, run_date))
+"""
+
+RUN_STATUS_JSON_SQL = f"with {_RUNS_SQL} select job_id, run_date, etl_status from runs"
+
+RUN_ERROR_EVENTS_SQL = f"""
+with {_RUNS_SQL}
+select job_id, run_date, step, errore, cast(0 as bigint) as rows_count, etl_status from runs where failed
+"""
+
+RUN_LOG_UPSERT_SQL = f"""
+with {_RUNS_SQL}
+select job_id, command, rows_count, errore, etl_status from (
+  select *, row_number() over (partition by job_id order by run_date desc) as rn from runs) where rn = 1
+"""
