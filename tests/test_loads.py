@@ -183,7 +183,7 @@ def test_conform_rejects_undeclared_columns(spark):
         "impute_postal_code", "dates_to_iso", "normalize_headers", "load_by_declared_key", "staging_table",
         "conform_schema", "insert_if_absent", "late_order_lines", "conflicting_reloads",
         "load_people", "load_returns", "sales_by_manager", "enrich_person_returned",
-        "constraint_check", "ingest_orders", "load_sheet", "load_counts",
+        "constraint_check", "ingest_orders", "load_sheet", "load_counts", "rejected_order_rows",
     ],
 )
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])

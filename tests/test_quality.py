@@ -112,3 +112,10 @@ def test_return_risk_has_useful_ranking(spark, sf001):
     assert joined.where("risk < 0 or risk > 1").count() == 0
     auc = BinaryClassificationEvaluator(rawPredictionCol="risk", labelCol="label").evaluate(joined)
     assert auc >= 0.60
+
+
+@pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
+def test_profile_matches_sql(spark, sf001, folder_name):
+    folder = sf001.replace("sf0.01", folder_name)
+    got = rows_of(quality.run_staging_profile(spark, folder))
+    assert got == sql_rows(duck(folder), quality.STAGING_PROFILE_SQL)

@@ -40,7 +40,11 @@ def header_names(headers: DataFrame, columns: list[DeclaredColumn]) -> DataFrame
 
 
 def header_violations(headers: DataFrame, columns: list[DeclaredColumn]) -> DataFrame:
-    """'unknown_header' and 'repeated_header' rows (sheet_row is null)."""
+    """'unknown_header' and 'repeated_header' rows (sheet_row is null).
+
+    One row per file, normalised name and rule: two headers that collide give
+    one 'repeated_header' row for their shared name.
+    """
     named = header_names(headers, columns)
     rules = F.array_compact(
         F.array(
@@ -53,7 +57,7 @@ def header_violations(headers: DataFrame, columns: list[DeclaredColumn]) -> Data
         F.lit(None).cast("long").alias("sheet_row"),
         "column_name",
         F.explode(rules).alias("rule"),
-    )
+    ).distinct()
 
 
 def cell_violations(rows: DataFrame, columns: list[DeclaredColumn]) -> DataFrame:

@@ -522,3 +522,42 @@ select strftime(order_date, '%Y-%m') as month, segment, count(*) as lines,
 from ({INGEST_ORDERS_SQL})
 group by 1, 2
 """
+
+
+def _rejected_sql() -> str:
+    parts = [
+        """select source_file, cast(null as bigint) as sheet_row, n as column_name, 'unknown_header' as rule
+           from h where n not in (select column_name from target_columns
+                                  where table_schema = 'staging' and table_name = 'orders')""",
+        "select source_file, cast(null as bigint), n, 'repeated_header' from h where cnt > 1",
+    ]
+    for c in _ALL_FIELDS:
+        parts.append(
+            f"select source_file, sheet_row, '{c}', 'not_null' from i "
+            f"where {c} is null and coalesce({_declared(c, 'not_null')}, false)"
+        )
+    for c in _TEXT_FIELDS:
+        parts.append(
+            f"select source_file, sheet_row, '{c}', 'too_long' from i "
+            f"where length(rtrim({c})) > {_declared(c, 'char_max')}"
+        )
+    for c in _NUMBER_FIELDS:
+        parts.append(
+            f"select source_file, sheet_row, '{c}', 'out_of_range' from i "
+            f"where abs({c}) >= pow(10, {_declared(c, 'num_precision')} - {_declared(c, 'num_scale')})"
+        )
+    union = "\nunion all\n".join(parts)
+    return f"""
+with r as (select distinct * from sheet_orders),
+i as (select * replace (case when city = 'Burlington' and postal_code is null then 5401.0 else postal_code end
+                        as postal_code) from r),
+h as (select *, count(*) over (partition by source_file, n) as cnt
+      from (select distinct source_file, col_pos, replace(replace(lower(header), ' ', '_'), '-', '') as n
+            from sheet_headers))
+select distinct * from (
+{union}
+)
+"""
+
+
+REJECTED_ORDER_ROWS_SQL = _rejected_sql()

@@ -335,3 +335,27 @@ select segment, count(*) as orders, count(r.order_id) as returned_orders,
        count(r.order_id) / count(*) as return_rate
 from so left join r using (order_id) group by segment
 """
+
+
+def _profile_sql(columns: list[tuple[str, str]]) -> str:
+    parts = []
+    for name, kind in columns:
+        if kind == "date":
+            lo, hi = f"strftime(min({name}), '%Y-%m-%d')", f"strftime(max({name}), '%Y-%m-%d')"
+        else:
+            lo, hi = f"cast(min({name}) as varchar)", f"cast(max({name}) as varchar)"
+        parts.append(
+            f"select '{name}' as column_name, count(*) - count({name}) as nulls, "
+            f"count(distinct {name}) as distinct, {lo} as min, {hi} as max from staged_orders"
+        )
+    return "\nunion all\n".join(parts)
+
+
+STAGING_PROFILE_SQL = _profile_sql(
+    [("row_id", "number"), ("order_id", "text"), ("order_date", "date"), ("ship_date", "date"),
+     ("ship_mode", "text"), ("customer_id", "text"), ("customer_name", "text"), ("segment", "text"),
+     ("country", "text"), ("city", "text"), ("state", "text"), ("postal_code", "number"),
+     ("region", "text"), ("product_id", "text"), ("category", "text"), ("subcategory", "text"),
+     ("product_name", "text"), ("sales", "number"), ("quantity", "number"), ("discount", "number"),
+     ("profit", "number"), ("persone", "text"), ("returned", "text")]
+)
