@@ -5,7 +5,7 @@ from conftest import duck, rows_of, sql_rows
 from tillstar.plans import quality, risk
 
 SQL_CHECKED = [
-    "customer_name_conflicts", "product_name_conflicts", "ship_delay_by_mode",
+    "customer_identity_groups", "customer_name_conflicts", "product_name_conflicts", "ship_delay_by_mode",
     "lines_without_geo_match", "return_rate_by_segment", "returned_sales_by_category",
 ]
 

@@ -359,3 +359,11 @@ STAGING_PROFILE_SQL = _profile_sql(
      ("product_name", "text"), ("sales", "number"), ("quantity", "number"), ("discount", "number"),
      ("profit", "number"), ("persone", "text"), ("returned", "text")]
 )
+
+# Transitive closure over ids sharing a name; fine for a check, quadratic in group size.
+CUSTOMER_IDENTITY_GROUPS_SQL = """
+with recursive p as (select distinct customer_id as id, customer_name as nm from staged_orders),
+e as (select distinct a.id as x, b.id as y from p a join p b on a.nm = b.nm),
+reach(x, y) as (select x, y from e union select r.x, e.y from reach r join e on r.y = e.x)
+select x as customer_id, min(y) as group_id, count(distinct y) as group_size from reach group by x
+"""
