@@ -41,7 +41,9 @@ def number_rows(
     """Add a gap-free ``key`` column (bigint) numbering the rows from ``start``.
 
     ``order_by``: number in this order (nulls last for ascending columns);
-    without it the assignment follows the current layout.  ``stable=True``
+    without it the assignment follows the current layout.  ``partitions``
+    fixes the number of range partitions; by default the session's shuffle
+    partitions apply and AQE may merge small ones.  ``stable=True``
     skips the checkpoint when the caller guarantees ``df`` is recomputed
     identically (for example a file scan followed only by narrow
     operations and broadcast joins).  ``count_source``: a cheaper plan with
@@ -52,8 +54,14 @@ def number_rows(
     spark = df.sparkSession
     if order_by:
         ordering = [F.col(c).asc_nulls_last() if isinstance(c, str) else c for c in order_by]
-        n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        df = df.repartitionByRange(n, *ordering).sortWithinPartitions(*ordering)
+        # without an explicit count AQE may merge adjacent range partitions (order is
+        # kept), so a small member set does not become thousands of tiny files
+        ranged = (
+            df.repartitionByRange(partitions, *ordering)
+            if partitions
+            else df.repartitionByRange(*ordering)
+        )
+        df = ranged.sortWithinPartitions(*ordering)
         stable = False
     if not stable:
         shared_scratch(spark)
