@@ -314,6 +314,7 @@ def load_returns(returns_rows: DataFrame, target_columns: DataFrame, warehouse:
 
 
 PEOPLE_BROADCAST_ROWS = 1_000_000
+RETURNS_BROADCAST_ROWS = 10_000_000
 
 
 def enrich_person_returned(orders: DataFrame, people: DataFrame, returns: DataFrame) -> DataFrame:
@@ -323,10 +324,13 @@ def enrich_person_returned(orders: DataFrame, people: DataFrame, returns: DataFr
     )
     n = managers.count()
     managers = F.broadcast(managers) if n <= PEOPLE_BROADCAST_ROWS else managers
+    flags = returns.select("order_id", "returned")
+    # returned orders are usually far fewer than lines: broadcast them when counted small
+    flags = F.broadcast(flags) if flags.count() <= RETURNS_BROADCAST_ROWS else flags
     lines = orders.select("row_id", "region", "order_id")
     return (
         lines.join(managers, "region", "left")
-        .join(returns.select("order_id", "returned"), "order_id", "left")
+        .join(flags, "order_id", "left")
         .select("row_id", "persone", "returned")
     )
 
