@@ -89,18 +89,22 @@ def run_run_log_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_run_status_json(spark: SparkSession, folder: str) -> DataFrame:
+    """Status JSON of every run in the folder's audit events."""
     return audit.run_status_json(_events(spark, folder))
 
 
 def run_run_error_events(spark: SparkSession, folder: str) -> DataFrame:
+    """An error audit entry for every failed run in the folder's audit events."""
     return audit.run_error_events(_events(spark, folder))
 
 
 def run_run_duration_stats(spark: SparkSession, folder: str) -> DataFrame:
+    """Recorded durations per job and step over the folder's audit events."""
     return audit.run_duration_stats(_events(spark, folder))
 
 
 def run_job_lookup(spark: SparkSession, folder: str) -> DataFrame:
+    """The audit events of the Orders load (job 1001), each once."""
     return audit.job_events(_events(spark, folder), 1001)
 
 

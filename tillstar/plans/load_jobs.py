@@ -38,6 +38,7 @@ def orders_load(
 
 # ----------------------------------------------------- header and cells
 def run_normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
+    """Column names and validity of every Orders sheet header."""
     headers, tc = _inputs(spark, folder, "sheet_headers", "target_columns")
     return validate.header_names(headers, loads.orders_columns(tc)).select(
         "source_file", "col_pos", "header", "column_name", "valid"
@@ -45,6 +46,7 @@ def run_normalize_headers(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_impute_postal_code(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows with the Burlington postal code filled where missing."""
     (rows,) = _inputs(spark, folder, "sheet_orders")
     return clean.impute_postal_code(loads.distinct_rows(rows)).select(
         "source_file", "sheet_row", "city", "postal_code"
@@ -52,6 +54,7 @@ def run_impute_postal_code(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_dates_to_iso(spark: SparkSession, folder: str) -> DataFrame:
+    """Order and ship dates of the sheet rows as ISO day text."""
     (rows,) = _inputs(spark, folder, "sheet_orders")
     return clean.dates_to_iso(
         loads.distinct_rows(rows).select("source_file", "sheet_row", "order_date", "ship_date")
@@ -59,16 +62,19 @@ def run_dates_to_iso(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_conform_schema(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows cast to the staging types by name, undeclared columns null."""
     (rows,) = _inputs(spark, folder, "sheet_orders")
     return loads.conform_sheet_rows(rows).drop("exported_at")
 
 
 def run_constraint_check(spark: SparkSession, folder: str) -> DataFrame:
+    """Per Orders workbook: header check, violation counts and acceptance."""
     rows, headers, tc = _inputs(spark, folder, "sheet_orders", "sheet_headers", "target_columns")
     return loads.order_verdicts(rows, headers, tc)
 
 
 def run_rejected_order_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """Every bad header and cell of the Orders sheets, written to a quarantine table."""
     rows, headers, tc = _inputs(spark, folder, "sheet_orders", "sheet_headers", "target_columns")
     w = Warehouse.fresh(spark, "quarantine")
     w.replace(loads.QUARANTINE_TABLE, loads.order_violations(rows, headers, tc))
@@ -77,6 +83,7 @@ def run_rejected_order_rows(spark: SparkSession, folder: str) -> DataFrame:
 
 # ----------------------------------------------------------------- loads
 def run_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after a keyed append of every converted sheet row, without validation."""
     (rows,) = _inputs(spark, folder, "sheet_orders")
     w = _warehouse(spark, folder, "insert_if_absent")
     loads.insert_sheet_rows(rows, w)
@@ -84,27 +91,32 @@ def run_insert_if_absent(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_load_sheet(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after the Orders load without imputation or audit."""
     _, result = orders_load(spark, folder, "load_sheet", impute=False, audit=False)
     return result.staging
 
 
 def run_ingest_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging after the Orders load (job 1001) with cleaning, validation and audit."""
     _, result = orders_load(spark, folder, "ingest_orders")
     return result.staging
 
 
 def run_load_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows read, acceptance and rows inserted or skipped per Orders workbook."""
     (rows,) = _inputs(spark, folder, "sheet_orders")
     _, result = orders_load(spark, folder, "load_counts")
     return loads.load_counts(rows, result)
 
 
 def run_conflicting_reloads(spark: SparkSession, folder: str) -> DataFrame:
+    """Sheet rows repeating a known row_id with different values."""
     rows, staged = _inputs(spark, folder, "sheet_orders", "staged_orders")
     return loads.conflicting_reloads(rows, staged)
 
 
 def run_late_order_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Order months touched by new lines dated long before their workbook."""
     rows, staged = _inputs(spark, folder, "sheet_orders", "staged_orders")
     return loads.late_order_lines(rows, staged)
 
@@ -120,20 +132,24 @@ def _returns(spark: SparkSession, folder: str, w: Warehouse) -> DataFrame:
 
 
 def run_load_people(spark: SparkSession, folder: str) -> DataFrame:
+    """The People table after loading the People sheets by their declared key."""
     return _people(spark, folder, Warehouse.fresh(spark, "load_people"))
 
 
 def run_load_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """The Returns table after loading the Returns sheets by their declared key."""
     return _returns(spark, folder, Warehouse.fresh(spark, "load_returns")).select("order_id", "returned")
 
 
 def run_enrich_person_returned(spark: SparkSession, folder: str) -> DataFrame:
+    """Regional managers and the returned flag of every staging line."""
     w = Warehouse.fresh(spark, "enrich")
     (orders,) = _inputs(spark, folder, "staged_orders")
     return loads.enrich_person_returned(orders, _people(spark, folder, w), _returns(spark, folder, w))
 
 
 def run_sales_by_manager(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales of each loaded manager's region."""
     w = Warehouse.fresh(spark, "managers")
     (orders,) = _inputs(spark, folder, "staged_orders")
     return loads.sales_by_manager(orders, _people(spark, folder, w))
@@ -141,6 +157,7 @@ def run_sales_by_manager(spark: SparkSession, folder: str) -> DataFrame:
 
 # ---------------------------------------------------- merges after a load
 def run_monthly_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """A monthly summary of staging after merging in one Orders load."""
     (staged,) = _inputs(spark, folder, "staged_orders")
     w, result = orders_load(spark, folder, "monthly_upsert")
     path = f"{w.location(loads.SUMMARY_TABLE)}/data"
@@ -150,6 +167,7 @@ def run_monthly_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_incremental_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
+    """The customer dimension after adding the customers one Orders load brings."""
     (staged,) = _inputs(spark, folder, "staged_orders")
     w, result = orders_load(spark, folder, "dim_merge")
     table = STAR_TABLES["customer_dim"]
@@ -179,10 +197,12 @@ def table_row_counts(tables: dict[str, DataFrame]) -> DataFrame:
 
 
 def run_table_row_count(spark: SparkSession, folder: str) -> DataFrame:
+    """Row counts of the input tables."""
     return table_row_counts({n: read_input(spark, folder, n) for n in AUDITED_TABLES})
 
 
 def run_load_by_declared_key(spark: SparkSession, folder: str) -> DataFrame:
+    """Key columns of every table that declares one by comment."""
     (tc,) = _inputs(spark, folder, "target_columns")
     return declared_keys(tc)
 

@@ -226,46 +226,57 @@ def returned_sales_by_category(orders: DataFrame, returns_sheet: DataFrame) -> D
 
 # ------------------------------------------------------------- entries
 def run_customer_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids with several names and names with several ids."""
     return customer_name_conflicts(staged_orders(spark, folder))
 
 
 def run_product_name_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Product ids with more than one name, category or subcategory."""
     return product_name_conflicts(staged_orders(spark, folder))
 
 
 def run_customer_identity_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer ids grouped through shared names."""
     return customer_identity_groups(staged_orders(spark, folder))
 
 
 def run_staging_profile(spark: SparkSession, folder: str) -> DataFrame:
+    """Profile of every staging column."""
     return staging_profile(staged_orders(spark, folder))
 
 
 def run_ship_delay_by_mode(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping delay statistics per ship mode."""
     return ship_delay_by_mode(staged_orders(spark, folder))
 
 
 def run_approx_distinct_customers_by_month(spark: SparkSession, folder: str) -> DataFrame:
+    """Estimated distinct customers per order month."""
     return approx_distinct_customers_by_month(staged_orders(spark, folder))
 
 
 def run_sales_quantiles_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate sales quantiles per segment."""
     return sales_quantiles_by_segment(staged_orders(spark, folder))
 
 
 def run_lines_without_geo_match(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging lines without a postal code, per place."""
     return lines_without_geo_match(staged_orders(spark, folder))
 
 
 def run_surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging lines numbered gap-free from 101 in row_id order."""
     return surrogate_keys(staged_orders(spark, folder))
 
 
 def run_distinct_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct places named by the staging lines."""
     return distinct_places(staged_orders(spark, folder))
 
 
 def run_returned_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Returned lines and sales per category."""
     from tillstar.sources.tables import read_input
 
     return returned_sales_by_category(
@@ -274,6 +285,7 @@ def run_returned_sales_by_category(spark: SparkSession, folder: str) -> DataFram
 
 
 def run_return_rate_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Share of orders returned per segment."""
     from tillstar.sources.tables import read_input
 
     return return_rate_by_segment(

@@ -170,40 +170,50 @@ from staged_orders group by region
 
 # ------------------------------------------------------------- entries
 def run_profit_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit per segment."""
     return profit_by_segment(staged_orders(spark, folder))
 
 
 def run_margin_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit margin per segment."""
     return margin_by_segment(staged_orders(spark, folder))
 
 
 def run_margin_by_order(spark: SparkSession, folder: str) -> DataFrame:
+    """Profit margin per order."""
     return margin_by_order(staged_orders(spark, folder))
 
 
 def run_sales_by_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per customer name."""
     return sales_by_customer(staged_orders(spark, folder))
 
 
 def run_customer_sales_profit(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded sales and profit per customer name."""
     return customer_sales_profit(staged_orders(spark, folder))
 
 
 def run_customer_ranking(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer names ranked by rounded sales and by rounded profit."""
     return customer_ranking(staged_orders(spark, folder))
 
 
 def run_monthly_sales_by_segment(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per order month and segment."""
     return monthly_sales_by_segment(staged_orders(spark, folder))
 
 
 def run_monthly_sales_by_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales per order month and product name."""
     return monthly_sales_by_product(staged_orders(spark, folder))
 
 
 def run_sales_by_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded sales per category."""
     return sales_by_category(staged_orders(spark, folder))
 
 
 def run_sales_by_region(spark: SparkSession, folder: str) -> DataFrame:
+    """Rounded sales per region."""
     return sales_by_region(staged_orders(spark, folder))

@@ -84,4 +84,5 @@ def return_risk(orders: DataFrame, returns_sheet: DataFrame, cutoff: str = CUTOF
 
 
 def run_return_risk_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Return risk of recent orders from a model trained on older ones."""
     return return_risk(staged_orders(spark, folder), read_input(spark, folder, "returns_sheet"))

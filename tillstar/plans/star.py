@@ -400,27 +400,33 @@ def _dim_only(spark: SparkSession, folder: str, name: str, build) -> DataFrame:
 
 
 def run_customer_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer dimension built from the folder's staging lines and published."""
     return _dim_only(spark, folder, "customer_dim", customer_dim)
 
 
 def run_shipping_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Shipping dimension built from the folder's staging lines and published."""
     return _dim_only(spark, folder, "shipping_dim", shipping_dim)
 
 
 def run_geo_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Geography dimension built from the folder's staging lines and published."""
     return _dim_only(spark, folder, "geo_dim", geo_dim)
 
 
 def run_product_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """Product dimension built from the folder's staging lines and published."""
     return _dim_only(spark, folder, "product_dim", product_dim)
 
 
 def run_sales_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact of a full star rebuild from the folder's staging lines."""
     _, warehouse = _fresh_star(spark, folder, "sales_fact")
     return warehouse.read(STAR_TABLES["sales_fact"])
 
 
 def run_refresh_star(spark: SparkSession, folder: str) -> DataFrame:
+    """Rebuild the star from the folder's staging lines (job 1002); rows per written table."""
     from tillstar.plans.audit_log import RunLog
 
     orders = staged_orders(spark, folder)
@@ -440,12 +446,14 @@ def _dim_lookup(spark: SparkSession, folder: str, name: str, build, attach, cols
 
 
 def run_lookup_customer(spark: SparkSession, folder: str) -> DataFrame:
+    """Customer key of every staging line, from a freshly built customer dimension."""
     return _dim_lookup(
         spark, folder, "customer_dim", customer_dim, lookup_customer, ["row_id", "cust_id"]
     )
 
 
 def run_lookup_shipping(spark: SparkSession, folder: str) -> DataFrame:
+    """Ship-mode key of every staging line, from a freshly built shipping dimension."""
     return _dim_lookup(
         spark, folder, "shipping_dim", shipping_dim, lookup_shipping,
         ["row_id", "ship_mode", "ship_id"],
@@ -453,16 +461,19 @@ def run_lookup_shipping(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def run_lookup_geo(spark: SparkSession, folder: str) -> DataFrame:
+    """Geography key of every staging line, postal codes compared as numbers."""
     return _dim_lookup(spark, folder, "geo_dim", geo_dim, lookup_geo, ["row_id", "geo_id"])
 
 
 def run_lookup_product(spark: SparkSession, folder: str) -> DataFrame:
+    """Product key of every staging line, matched on all five product columns."""
     return _dim_lookup(
         spark, folder, "product_dim", product_dim, lookup_product, ["row_id", "prod_id"]
     )
 
 
 def run_star_sales_by_quarter_category(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and lines per year, quarter and category through a rebuilt star."""
     _, w = _fresh_star(spark, folder, "star_quarter")
     return star_sales_by_quarter_category(
         w.read(STAR_TABLES["sales_fact"]),
@@ -472,11 +483,13 @@ def run_star_sales_by_quarter_category(spark: SparkSession, folder: str) -> Data
 
 
 def run_sales_by_week_day(spark: SparkSession, folder: str) -> DataFrame:
+    """Sales and lines per order weekday through a rebuilt star."""
     _, w = _fresh_star(spark, folder, "star_week_day")
     return sales_by_week_day(w.read(STAR_TABLES["sales_fact"]), w.read(STAR_TABLES["calendar_dim"]))
 
 
 def run_star_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly counts and totals of staging beside those of a rebuilt fact."""
     orders, w = _fresh_star(spark, folder, "star_reconciliation")
     return star_reconciliation(orders, w.read(STAR_TABLES["sales_fact"]))
 
