@@ -23,7 +23,7 @@ from __future__ import annotations
 import time
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -62,12 +62,10 @@ QUARANTINE_SCHEMA = "source_file string, sheet_row bigint, column_name string, r
 def distinct_rows(rows: DataFrame) -> DataFrame:
     """One row per (source_file, sheet_row); repeated deliveries are copies.
 
-    A window over each (file, row) keeps one copy.  Each window partition is
-    one sheet row's deliveries, so it stays small, and the sort it needs is
-    cheaper than ``dropDuplicates``' sort-based aggregate of every column.
+    An aggregate, not a window: copies collapse map-side before the shuffle,
+    so a row delivered a great many times never lands whole in one task.
     """
-    w = Window.partitionBy("source_file", "sheet_row").orderBy("exported_at")
-    return rows.withColumn("_copy", F.row_number().over(w)).where("_copy = 1").drop("_copy")
+    return rows.dropDuplicates(["source_file", "sheet_row"])
 
 
 def orders_columns(target_columns: DataFrame):
