@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,6 +24,21 @@ def new_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_scratch(spark)}/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_file_folder(spark: SparkSession, purpose: str) -> str:
+    """Like ``new_folder``, as a full URI that tasks can open with ``open_filesystem``."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(new_folder(spark, purpose))
+    system = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return system.makeQualified(path).toUri().toString()
+
+
+def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of ``uri`` and the path within it."""
+    if uri.startswith("file:/") and not uri.startswith("file://"):
+        uri = "file://" + uri.removeprefix("file:")
+    return fs.FileSystem.from_uri(uri)
+
+
 def stored(df: DataFrame, purpose: str) -> DataFrame:
     """Write ``df`` to the shared folder and read it back, which cuts its lineage.
 

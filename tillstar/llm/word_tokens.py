@@ -16,6 +16,7 @@ from tokenizers import Tokenizer
 
 KEPT_BYTES = 24 << 20  # of words and ids; the dictionary itself takes about four times that
 TEXTS_AT_ONCE = 64
+ID_BYTES = 4
 
 
 class WordTokenizer:
