@@ -1,13 +1,13 @@
 """Connected components of an undirected graph given as an edge DataFrame.
 
-Min-label propagation with pointer jumping: every node starts labelled with
-itself; each round a node takes the smallest label among itself and its
-neighbours, then the label of its label (labels are always nodes of the same
-component, so the jump is safe and halves the remaining distance along long
-chains).  A round is two joins and one aggregate, so a node with very many
-edges (one name shared by a large share of ids) is reduced by partial
-aggregation instead of being gathered in one task.  Labels are checkpointed
-every round to keep lineage short, and rounds stop when no label changes.
+Alternating large-star and small-star steps: each step links a node's neighbours to the
+smallest of them instead of to the node itself, so distances shrink by a constant factor
+and the number of rounds grows with the logarithm of the longest path.  What ends up is
+one star per component, with the smallest node at its centre.
+
+A step is a ``min`` per node, which is reduced before the shuffle, and a join back to the
+edges.  A node with very many edges is never gathered in one task: Spark splits the join's
+hot partitions.  Edges are checkpointed every round, so lineage stays short.
 """
 
 from __future__ import annotations
@@ -18,44 +18,42 @@ from pyspark.sql import functions as F
 from tillstar.sources.tables import shared_scratch
 
 
-def connected_components(edges: DataFrame, max_rounds: int = 1000) -> DataFrame:
-    """Label every node (``src`` or ``dst``) with the smallest node of its component.
+def _link_to_smallest(edges: DataFrame, which: F.Column) -> DataFrame:
+    """Per node ``src``: link the neighbours that ``which`` picks to the smallest one.
 
-    Returns ``node, component``.  Raises if ``max_rounds`` pass without convergence.
+    ``src`` itself counts as a neighbour.
     """
-    shared_scratch(edges.sparkSession)
-    e = edges.select("src", "dst").where(F.col("src") != F.col("dst")).distinct()
-    und = e.unionByName(e.select(F.col("dst").alias("src"), F.col("src").alias("dst"))).checkpoint()
-    labels = (
-        und.select(F.col("src").alias("node"))
-        .unionByName(edges.select(F.col("src").alias("node")))
+    smallest = edges.groupBy("src").agg(F.min("dst").alias("low"))
+    smallest = smallest.select("src", F.least("src", "low").alias("low"))
+    return (
+        edges.join(smallest, "src")
+        .where(which)
+        .select(F.col("dst").alias("src"), F.col("low").alias("dst"))
+        .unionByName(smallest.select("src", F.col("low").alias("dst")))
+        .where("src != dst")
         .distinct()
-        .withColumn("component", F.col("node"))
-        .checkpoint()
     )
-    for _ in range(max_rounds):
-        neighbour_min = (
-            und.join(labels.withColumnRenamed("node", "dst"), "dst")
-            .groupBy("src")
-            .agg(F.min("component").alias("_nb"))
-        )
-        spread = labels.join(neighbour_min, labels.node == neighbour_min.src, "left").select(
-            "node",
-            F.col("component").alias("_old"),
-            F.least("component", F.coalesce("_nb", "component")).alias("_mid"),
-        )
-        jump = labels.select(F.col("node").alias("_mid"), F.col("component").alias("_jump"))
-        step = (
-            spread.join(jump, "_mid", "left")
-            .select(
-                "node",
-                "_old",
-                F.least("_mid", F.coalesce("_jump", "_mid")).alias("component"),
-            )
-            .checkpoint()
-        )
-        changed = step.where(F.col("_old") != F.col("component")).limit(1).count()
-        labels = step.select("node", "component")
-        if changed == 0:
-            return labels
-    raise RuntimeError(f"connected components did not converge in {max_rounds} rounds")
+
+
+def connected_components(edges: DataFrame) -> DataFrame:
+    """Label every node (``src`` or ``dst``) with the smallest node of its component.
+
+    Returns ``node, component``.  Edges may repeat, point both ways or join a node to
+    itself; edges with a null end are left out.
+    """
+    shared_scratch(edges.sparkSession)
+    edges = edges.select("src", "dst").dropna().checkpoint()
+    back = F.col("dst").alias("src"), F.col("src").alias("dst")
+    stars, state = edges.where("src != dst").distinct(), None
+    while True:
+        both = stars.unionByName(stars.select(*back)).distinct()
+        large = _link_to_smallest(both, F.col("dst") > F.col("src"))
+        downward = large.select(F.greatest("src", "dst").alias("src"), F.least("src", "dst").alias("dst"))
+        stars = _link_to_smallest(downward.distinct(), F.lit(True)).checkpoint()
+        now = stars.agg(F.count("*"), F.bit_xor(F.xxhash64("src", "dst"))).first()
+        if now == state:
+            break
+        state = now
+    nodes = edges.select(F.explode(F.array("src", "dst")).alias("node")).distinct()
+    found = stars.select(F.col("src").alias("node"), F.col("dst").alias("low"))
+    return nodes.join(found, "node", "left").select("node", F.coalesce("low", "node").alias("component"))
