@@ -98,13 +98,16 @@ def near_links(groups: DataFrame, distance: int = DISTANCE, block_rows: int = BL
     ``groups`` has a ``node`` (long) for each different ``fingerprint``.
     """
     blocks = stored(_gray_blocks(groups.select("fingerprint", "node"), block_rows), "gray-blocks")
-    here, there = blocks.select("block", "mask", "pattern"), blocks.select(
+    last = blocks.agg(F.max("block")).first()[0] or 0
+    later = F.explode(F.sequence("block", F.lit(last).cast("long"))).alias("other")
+    there = blocks.select(
         F.col("block").alias("other"), F.col("mask").alias("other_mask"), F.col("pattern").alias("other_pattern")
     )
-    # a row per block: far fewer than fingerprints
+    # a row per block and later block: far fewer than fingerprints
+    cells = blocks.select("block", "mask", "pattern", later).join(there, "other")
     shared = F.col("mask").bitwiseAND(F.col("other_mask"))
     differing = F.bit_count(F.col("pattern").bitwiseXOR(F.col("other_pattern")).bitwiseAND(shared))
-    cells = here.join(there, (F.col("block") <= F.col("other")) & (differing <= distance))
+    cells = cells.where(differing <= distance)
     cells = cells.select(
         F.struct("block", "other").alias("cell"), F.explode(F.array_distinct(F.array("block", "other"))).alias("block")
     )
