@@ -309,13 +309,19 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
         "first-texts",
     )
     chosen = firsts.select("file", "row", "doc_id")
+    # a task per file: the rows are few, but the texts they stand for are not
+    files = max(1, chosen.select("file").distinct().count())
+
+    def by_file(rows: DataFrame):
+        return rows.repartition(files, "file").groupBy("file")
+
     buckets = -(-(firsts.agg(F.sum("n_bytes")).first()[0] or 0) // BYTES_PER_BUCKET) or 1
     verdicts = spark.createDataFrame([], PACKS)
     for number in (1, 2, 3):
-        asked = chosen.groupBy("file").cogroup(verdicts.groupBy("file")).applyInArrow(_ask(number, buckets, length), PACKS)
+        asked = by_file(chosen).cogroup(by_file(verdicts)).applyInArrow(_ask(number, buckets, length), PACKS)
         told = asked.groupBy("bucket").applyInArrow(_sort, PACKS)
         verdicts = verdicts.unionByName(stored(told, "verdicts"))
-    cut_firsts = chosen.groupBy("file").cogroup(verdicts.groupBy("file")).applyInArrow(_cut_texts(length, with_text), RESULT)
+    cut_firsts = by_file(chosen).cogroup(by_file(verdicts)).applyInArrow(_cut_texts(length, with_text), RESULT)
     result = stored(cut_firsts.join(firsts, ["file", "row"]).drop("file", "row"), "cut-texts")
 
     later = (F.col("_doc") > F.col("doc_id")) & (F.col("n_bytes") >= length)
