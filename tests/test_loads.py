@@ -51,8 +51,11 @@ def test_second_load_adds_nothing_and_resume_equals_one_run(spark, sf001):
     n = first.staging.count()
     again = loads.load_orders(rows, headers, tc, w)
     assert again.staging.count() == n and again.inserted.count() == 0
-    resumed = _sorted(load_jobs.run_resume_ingest_after_stop(spark, sf001).collect())
-    assert resumed == _sorted(first.staging.collect())
+    w = load_jobs._warehouse(spark, sf001, "resumed")
+    older = rows.orderBy("exported_at").first().exported_at
+    loads.load_orders(rows.where(rows.exported_at == older), headers, tc, w)
+    resumed = loads.load_orders(rows, headers, tc, w)
+    assert _sorted(resumed.staging.collect()) == _sorted(first.staging.collect())
 
 
 def test_load_counts_add_up(spark, sf001):

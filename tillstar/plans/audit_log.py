@@ -64,10 +64,10 @@ class RunLog:
         )
 
     def recorder(self, job_id: int, command: str):
-        """Callback ``(steps, rows_count, error)`` for jobs that time their steps."""
+        """Callback ``(steps, rows_count, error, failed_step)`` for jobs that time their steps."""
 
-        def _record(steps, rows_count, error):
-            self.record(job_id, command, steps, rows_count, error)
+        def _record(steps, rows_count, error, failed_step):
+            self.record(job_id, command, steps, rows_count, error, failed_step)
 
         return _record
 

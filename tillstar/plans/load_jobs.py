@@ -161,9 +161,9 @@ def run_monthly_sales_upsert(spark: SparkSession, folder: str) -> DataFrame:
     (staged,) = _inputs(spark, folder, "staged_orders")
     w, result = orders_load(spark, folder, "monthly_upsert")
     path = f"{w.location(loads.SUMMARY_TABLE)}/data"
-    loads.write_monthly_summary(loads.monthly_summary(staged), path, "initial")
-    loads.merge_monthly_summary(spark, path, result.inserted, result.load_id)
-    return spark.read.parquet(path).select("month", "segment", "lines", "sales")
+    loads.write_monthly_summary(loads.monthly_summary(staged), path)
+    loads.merge_monthly_summary(path, result.inserted, result.staging)
+    return loads.read_monthly_summary(spark, path)
 
 
 def run_incremental_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,21 +234,6 @@ TABLE_ROW_COUNT_SQL = " union all ".join(
 )
 
 
-def run_resume_ingest_after_stop(spark: SparkSession, folder: str) -> DataFrame:
-    """An Orders load committed file by file, stopped after half of its files,
-    then resumed, then repeated; returns the staging table after all three runs.
-
-    The resumed run skips files in the loaded-files ledger and, through the key
-    check, any row a stopped run committed; the repeated run inserts nothing.
-    """
-    rows, headers, tc = _inputs(spark, folder, "sheet_orders", "sheet_headers", "target_columns")
-    w = _warehouse(spark, folder, "resume")
-    files = rows.select("source_file").distinct().count()
-    loads.load_orders(rows, headers, tc, w, per_file=True, files_limit=max(1, files // 2))
-    loads.load_orders(rows, headers, tc, w, per_file=True)
-    return loads.load_orders(rows, headers, tc, w, per_file=True).staging
-
-
 IMPUTE_POSTAL_CODE_SQL = """
 select distinct source_file, sheet_row, city,
        case when city = 'Burlington' and postal_code is null then 5401.0 else postal_code end as postal_code
@@ -534,7 +519,6 @@ select f.source_file, f.exported_at, f.rows_read, coalesce(v.accepted, false) as
 from files f left join verdicts v using (source_file) left join ins using (source_file)
 """
 
-RESUME_INGEST_AFTER_STOP_SQL = INGEST_ORDERS_SQL
 
 MONTHLY_SALES_UPSERT_SQL = f"""
 select strftime(order_date, '%Y-%m') as month, segment, count(*) as lines,

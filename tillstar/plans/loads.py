@@ -20,7 +20,6 @@ resuming one that stopped, inserts nothing twice.
 
 from __future__ import annotations
 
-import time
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -31,6 +30,7 @@ from tillstar.functions import month_label
 from tillstar.operators import clean, validate
 from tillstar.operators.keyed_load import first_per_key, rows_to_insert, stored_keys_among
 from tillstar.operators.keys import number_rows
+from tillstar.plans.steps import JobSteps
 from tillstar.schemas import SHEET_FIELDS, SOURCE_ORDER, STAGING_SCHEMA
 from tillstar.sources.catalog import declared_columns, declared_schema, key_of
 from tillstar.sources.tables import Warehouse, new_version
@@ -125,90 +125,53 @@ def load_orders(
     target_columns: DataFrame,
     warehouse: Warehouse,
     impute: bool = True,
-    per_file: bool = False,
-    files_limit: int | None = None,
     audit=None,
 ) -> OrdersLoad:
     """Load Orders sheet rows into ``staging.orders`` of ``warehouse``.
 
-    ``per_file``: commit every accepted file as its own append, in
-    (exported_at, source_file) order, and record it in the loaded-files
-    ledger; a restarted load skips ledger files and, through the key check,
-    any rows a stopped run already committed.  Otherwise the whole batch is
-    one atomic append.  ``files_limit`` bounds how many new files one run
-    takes (for catch-up in slices); the rest wait for the next run.
-    ``audit`` receives ``(steps, rows_count, error)``.
+    All files of a load are committed together, so readers never see part of a workbook,
+    and then recorded in the loaded-files ledger.  A restarted load skips files in the
+    ledger and, through the key check, rows that a stopped run already committed.
+    ``audit`` receives ``(steps, rows_count, error, failed_step)``.
 
     The batch's distinct rows are materialised once (a checkpoint in the
     shared folder); validation, the quarantine report and the append all
     read that copy instead of re-reading and re-cleaning the sheets.
     """
-    spark = rows.sparkSession
     load_id = new_version()
-    steps: list = []
-    try:
-        t = time.time()
-        cols = orders_columns(target_columns)
-        keys = key_of(cols, "staging.orders")
-        steps.append(("check_pk", time.time() - t))
-
-        t = time.time()
-        batch = distinct_rows(rows)
-        if impute:
-            batch = clean.impute_postal_code(batch)
-        batch = batch.checkpoint()
-        batch_headers = headers.join(batch.select("source_file").distinct(), "source_file", "left_semi")
-        violations = validate.header_violations(batch_headers, cols).unionByName(
-            validate.cell_violations(batch, cols)
-        )
-        warehouse.append(QUARANTINE_TABLE, violations.withColumn("load_id", F.lit(load_id)))
-        found = warehouse.read_appended(QUARANTINE_TABLE).where(F.col("load_id") == load_id)
-        verdicts = verdicts_from_violations(batch, found).checkpoint()
-        done = warehouse.read_appended(LOADED_FILES_TABLE).select("source_file")
-        warehouse.append(
-            VERDICTS_TABLE,
-            verdicts.join(done, "source_file", "left_anti").withColumn("load_id", F.lit(load_id)),
-        )
-        pending = (
-            verdicts.where("accepted")
-            .join(done, "source_file", "left_anti")
-            .join(batch.groupBy("source_file").agg(F.min("exported_at").alias("exported_at")), "source_file")
-        )
-        cleaned = clean.conform(clean.cut_text(batch, cols), SOURCED_STAGING)
-        steps.append(("extracting_data", time.time() - t))
-
-        t = time.time()
-        # one row per workbook: a short driver-side list of file names
-        files = [r["source_file"] for r in pending.orderBy("exported_at", "source_file").collect()]
-        if files_limit is not None:
-            files = files[:files_limit]
-        units = [[f] for f in files] if per_file else ([files] if files else [])
-        inserted_parts = []
-        for unit in units:
-            part = cleaned.where(F.col("source_file").isin(unit))
-            staged = warehouse.read_appended(ORDERS_TABLE)
-            new = rows_to_insert(part, staged, keys, SOURCE_ORDER).checkpoint()
-            warehouse.append(ORDERS_TABLE, new.select(*STAGING_SCHEMA.names))
-            warehouse.append(
-                LOADED_FILES_TABLE,
-                spark.createDataFrame([(f, load_id) for f in unit], LOADED_FILES_SCHEMA),
+    job = JobSteps(audit)
+    with job.reported():
+        with job.step("check_pk"):
+            cols = orders_columns(target_columns)
+            keys = key_of(cols, "staging.orders")
+
+        with job.step("extracting_data"):
+            batch = distinct_rows(rows)
+            if impute:
+                batch = clean.impute_postal_code(batch)
+            batch = batch.checkpoint()
+            batch_headers = headers.join(batch.select("source_file").distinct(), "source_file", "left_semi")
+            violations = validate.header_violations(batch_headers, cols).unionByName(
+                validate.cell_violations(batch, cols)
             )
-            inserted_parts.append(new)
-        steps.append(("insert_data", time.time() - t))
+            warehouse.append(QUARANTINE_TABLE, violations.withColumn("load_id", F.lit(load_id)))
+            found = warehouse.read_appended(QUARANTINE_TABLE).where(F.col("load_id") == load_id)
+            verdicts = verdicts_from_violations(batch, found).checkpoint()
+            done = warehouse.read_appended(LOADED_FILES_TABLE).select("source_file")
+            pending = verdicts.join(done, "source_file", "left_anti").checkpoint()
+            warehouse.append(VERDICTS_TABLE, pending.withColumn("load_id", F.lit(load_id)))
+            accepted = pending.where("accepted").select("source_file")
+            cleaned = clean.conform(clean.cut_text(batch, cols), SOURCED_STAGING)
+
+        with job.step("insert_data"):
+            part = cleaned.join(accepted, "source_file", "left_semi").select(*cleaned.columns)
+            staged = warehouse.read_appended(ORDERS_TABLE)
+            inserted = rows_to_insert(part, staged, keys, SOURCE_ORDER).checkpoint()
+            warehouse.append(ORDERS_TABLE, inserted.select(*STAGING_SCHEMA.names))
+            warehouse.append(LOADED_FILES_TABLE, accepted.withColumn("load_id", F.lit(load_id)))
 
         staging = warehouse.read_appended(ORDERS_TABLE)
-        rows_count = staging.count()
-    except Exception as exc:
-        if audit is not None:
-            audit(steps, None, exc)
-        raise
-    if audit is not None:
-        audit(steps, rows_count, None)
-    inserted = (
-        _union_all(inserted_parts)
-        if inserted_parts
-        else spark.createDataFrame([], SOURCED_STAGING)
-    )
+        job.rows_count = staging.count()
     return OrdersLoad(load_id, staging, inserted, verdicts)
 
 
@@ -238,13 +201,6 @@ def verdicts_from_violations(batch: DataFrame, violations: DataFrame) -> DataFra
     )
 
 
-def _union_all(parts: list[DataFrame]) -> DataFrame:
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
-
-
 def insert_sheet_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append converted sheet rows with new keys, no cleaning or validation."""
     batch = conform_sheet_rows(rows)
@@ -410,39 +366,32 @@ def monthly_summary(lines: DataFrame) -> DataFrame:
     )
 
 
-def write_monthly_summary(summary: DataFrame, path: str, load_id: str) -> None:
-    """Write summary rows partitioned by month, replacing only the months present."""
+def write_monthly_summary(summary: DataFrame, path: str) -> None:
+    """Write summary rows, replacing only the files of the (month, segment) groups present."""
     (
-        summary.withColumn("last_load", F.lit(load_id))
+        summary.withColumns({"of_month": F.col("month"), "of_segment": F.col("segment")})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("month")
+        .partitionBy("of_month", "of_segment")
         .parquet(path)
     )
 
 
-def merge_monthly_summary(
-    spark: SparkSession, path: str, inserted: DataFrame, load_id: str
-) -> None:
-    """Merge a load's inserted lines into the summary, rewriting only touched months.
+def read_monthly_summary(spark: SparkSession, path: str) -> DataFrame:
+    return spark.read.parquet(path).select("month", "segment", "lines", "sales")
 
-    Each month partition records the last load merged into it; a month that
-    already carries ``load_id`` is skipped, so repeating a merge changes nothing.
+
+def merge_monthly_summary(path: str, inserted: DataFrame, staging: DataFrame) -> None:
+    """Bring the summary up to date after a load, rewriting only the groups it touched.
+
+    Touched groups are computed anew from ``staging``, which holds the load's lines already,
+    so merging any load again changes nothing.
     """
-    delta = monthly_summary(inserted)
-    stored = spark.read.parquet(path)
-    touched = delta.select("month").distinct().join(
-        stored.where(F.col("last_load") == load_id).select("month").distinct(), "month", "left_anti"
-    )
-    old = stored.join(touched, "month", "left_semi").select("month", "segment", "lines", "sales")
-    new = delta.join(touched, "month", "left_semi")
-    merged = (
-        old.unionByName(new)
-        .groupBy("month", "segment")
-        .agg(F.sum("lines").alias("lines"), F.sum("sales").cast("decimal(38,4)").alias("sales"))
-        .checkpoint()
-    )
-    write_monthly_summary(merged, path, load_id)
+    keys = [month_label("order_date").alias("_month"), F.col("segment").alias("_segment")]
+    touched = inserted.select(*keys).distinct()
+    lines = staging.select("order_date", "segment", "sales", keys[0])
+    same = lines["_month"].eqNullSafe(touched["_month"]) & lines["segment"].eqNullSafe(touched["_segment"])
+    write_monthly_summary(monthly_summary(lines.join(touched, same, "left_semi")), path)
 
 
 def merge_customer_dim(stored: DataFrame, inserted: DataFrame) -> DataFrame:

@@ -31,6 +31,7 @@ from pyspark.sql import functions as F
 from tillstar.functions import date_key, month_label, week_day_name
 from tillstar.operators.keys import distinct_members, number_rows
 from tillstar.plans.reports import staged_orders
+from tillstar.plans.steps import JobSteps
 from tillstar.sources.tables import Warehouse
 
 # Largest dimension (in rows) that is broadcast to every task of the fact build.
@@ -259,10 +260,6 @@ def sales_fact(
 
 
 # -------------------------------------------------------------- rebuild
-def _step(events: list, name: str, started: float) -> None:
-    events.append((name, time.time() - started))
-
-
 def refresh_star(
     orders: DataFrame,
     warehouse: Warehouse,
@@ -276,12 +273,12 @@ def refresh_star(
     The five dimensions are independent and are built as concurrent Spark
     jobs (``parallel`` at a time).  Returns ``(table_name, rows)`` for every
     written table.  ``audit`` is an optional callable receiving
-    ``(steps, fact_rows, error)`` for the run log.  ``stable_input`` as for
+    ``(steps, fact_rows, error, failed_step)`` for the run log.  ``stable_input`` as for
     ``sales_fact``.
     """
     spark = orders.sparkSession
-    steps: list = []
-    try:
+    job = JobSteps(audit)
+    with job.reported():
         builders = {
             "customer_dim": lambda: customer_dim(orders),
             "shipping_dim": lambda: shipping_dim(orders),
@@ -293,42 +290,35 @@ def refresh_star(
         def build(name: str):
             started = time.time()
             version, count = warehouse.write_version(STAR_TABLES[name], builders[name]())
-            return name, version, count, time.time() - started
+            return version, count, time.time() - started
 
-        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
-            built = list(pool.map(build, builders))
         versions: dict[str, str] = {}
         written: dict[str, DataFrame] = {}
         rows: dict[str, int] = {}
-        for name, version, count, seconds in built:
-            table = STAR_TABLES[name]
-            versions[table] = version
-            written[name] = spark.read.parquet(warehouse.version_path(table, version))
-            rows[name] = count
-            steps.append((f"create_{name}", seconds))
-
-        t = time.time()
-        fact = sales_fact(
-            orders,
-            written["customer_dim"],
-            written["shipping_dim"],
-            written["geo_dim"],
-            written["product_dim"],
-            dim_rows=rows,
-            null_safe=null_safe,
-            stable_input=stable_input,
-        )
-        table = STAR_TABLES["sales_fact"]
-        versions[table], rows["sales_fact"] = warehouse.write_version(table, fact)
-        _step(steps, "create_sales_fact", t)
-
-        warehouse.publish(versions)
-    except Exception as exc:
-        if audit is not None:
-            audit(steps, None, exc)
-        raise
-    if audit is not None:
-        audit(steps, rows["sales_fact"], None)
+        with ThreadPoolExecutor(max_workers=max(1, parallel)) as pool:
+            building = {name: pool.submit(build, name) for name in builders}
+            for name, built in building.items():
+                table = STAR_TABLES[name]
+                job.current = f"create_{name}"
+                versions[table], rows[name], seconds = built.result()
+                job.done.append((f"create_{name}", seconds))
+                written[name] = spark.read.parquet(warehouse.version_path(table, versions[table]))
+
+        with job.step("create_sales_fact"):
+            fact = sales_fact(
+                orders,
+                written["customer_dim"],
+                written["shipping_dim"],
+                written["geo_dim"],
+                written["product_dim"],
+                dim_rows=rows,
+                null_safe=null_safe,
+                stable_input=stable_input,
+            )
+            table = STAR_TABLES["sales_fact"]
+            versions[table], rows["sales_fact"] = warehouse.write_version(table, fact)
+            warehouse.publish(versions)
+        job.rows_count = rows["sales_fact"]
     return spark.createDataFrame(
         [(name, rows[name]) for name in STAR_TABLES], "table_name string, rows bigint"
     )

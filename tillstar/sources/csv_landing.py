@@ -8,8 +8,8 @@ or a line break, with quotes doubled, and spaces kept.
 Reading binds fields **by each file's own header**, so files whose columns
 come in different orders load correctly: every file is read positionally as
 text, its header line is recognised as the line whose values are exactly the
-expected column names, and a small per-file header table (one row per file,
-broadcast) maps positions to names.
+expected column names, and a small per-file header table maps positions to names.
+A file without such a line stops the read with an error that names it.
 """
 
 from __future__ import annotations
@@ -61,7 +61,9 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     is_header = F.array_sort(F.col("_v")) == expected
     headers = raw.where(is_header).select("_file", F.col("_v").alias("_h")).dropDuplicates(["_file"])
     data = raw.where(~is_header | F.exists("_v", lambda v: v.isNull()))
-    bound = data.join(F.broadcast(headers), "_file")
+    unknown = F.concat(F.lit("no header line with the expected columns in "), F.col("_file"))
+    header = F.when(F.col("_h").isNull(), F.raise_error(unknown)).otherwise(F.col("_h"))
+    bound = data.join(headers, "_file", "left").withColumn("_h", header)
     cols = []
     for f in schema.fields:
         text = F.element_at("_v", F.array_position("_h", F.lit(f.name)).cast("int"))

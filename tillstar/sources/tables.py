@@ -24,6 +24,7 @@ from __future__ import annotations
 import datetime as _dt
 import uuid
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -64,6 +65,9 @@ def new_version() -> str:
     return f"{stamp}-{uuid.uuid4().hex[:8]}"
 
 
+MARK_SCHEMA = "versions map<string, string>"
+
+
 class Warehouse:
     """Tables named ``schema.table`` stored under one root folder."""
 
@@ -91,17 +95,31 @@ class Warehouse:
         empty.write.mode("ignore").parquet(f"{self.location(table)}/data")
 
     def append(self, table: str, rows: DataFrame) -> None:
-        """Append rows; files already stored are never touched."""
+        """Append rows; files already stored are never touched.
+
+        The new files are written aside and moved in as one folder, so readers see all of
+        the rows or none, also after a stop half way.
+        """
         schema = self._schemas.get(table)
         if schema is not None:
             rows = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        rows.write.mode("append").parquet(f"{self.location(table)}/data")
+        version = new_version()
+        incoming = f"{self.location(table)}/_incoming/{version}"
+        rows.write.parquet(incoming)
+        context = self.spark.sparkContext
+        source, folder = (
+            context._jvm.org.apache.hadoop.fs.Path(path) for path in (incoming, f"{self.location(table)}/data")
+        )
+        files = source.getFileSystem(context._jsc.hadoopConfiguration())
+        files.mkdirs(folder)
+        if not files.rename(source, context._jvm.org.apache.hadoop.fs.Path(folder, version)):
+            raise OSError(f"could not move {incoming} into {folder}")
 
     def read_appended(self, table: str) -> DataFrame:
         """Current contents of an append table: its bases plus appended files."""
         schema = self._schemas.get(table)
         paths = self._bases.get(table, []) + [f"{self.location(table)}/data"]
-        reader = self.spark.read
+        reader = self.spark.read.option("recursiveFileLookup", "true")
         if schema is not None:
             reader = reader.schema(schema)
         return reader.parquet(*paths)
@@ -124,13 +142,10 @@ class Warehouse:
     def publish(self, versions: dict[str, str]) -> None:
         """Make written versions current, all tables in one atomic append to the publish log.
 
-        The log is partitioned by table, so a reader resolving one table
-        prunes to that table's entries.
+        One row in one file holds all versions, so a stop never leaves some published.
         """
-        marks = self.spark.createDataFrame(
-            [(t, v) for t, v in versions.items()], "table string, version string"
-        )
-        marks.coalesce(1).write.mode("append").partitionBy("table").json(f"{self.root}/_published")
+        mark = self.spark.createDataFrame([(versions,)], MARK_SCHEMA)
+        mark.coalesce(1).write.mode("append").json(f"{self.root}/_published")
 
     def replace(self, table: str, contents: DataFrame) -> str:
         """Write a complete new version, then publish it; returns the version."""
@@ -141,13 +156,12 @@ class Warehouse:
     def current_version(self, table: str) -> str | None:
         """Newest published version, or None when the table was never published."""
         try:
-            marks = self.spark.read.schema("version string, table string").json(
-                f"{self.root}/_published"
-            )
-            row = marks.where(F.col("table") == table).agg(F.max("version").alias("v")).first()
-        except Exception:
+            marks = self.spark.read.schema(MARK_SCHEMA).json(f"{self.root}/_published")
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
-        return row["v"] if row else None
+        return marks.agg(F.max(F.col("versions")[table])).first()[0]
 
     def read(self, table: str) -> DataFrame:
         """Current contents of a snapshot table (or of an append table)."""

@@ -2,8 +2,9 @@
 
 Each micro-batch appends the events whose ``event_id`` is not yet in the
 history table (so a repeated delivery or a replayed batch adds nothing),
-then recomputes the latest-run row of only the jobs the batch touched, from
-their history, and republishes the small per-job table.  A late event
+then recomputes the latest-run row of only the jobs the batch names, from
+their history, and republishes the small per-job table.  A batch that was stopped
+after its append is replayed with the same jobs, so their rows still get published.  A late event
 therefore changes a job's row when it belongs to the latest run or starts
 a later one, exactly as the batch fold over all events would.
 """
@@ -47,7 +48,7 @@ def start_run_log_stream(
         held = stored_keys_among(history, events, ["event_id"])
         new = events.join(held, "event_id", "left_anti").checkpoint()
         warehouse.append(HISTORY_TABLE, new)
-        touched = new.select("job_id").distinct()
+        touched = events.select("job_id").distinct()
         history = warehouse.read_appended(HISTORY_TABLE)
         fresh = latest_run_rows(history.join(touched, "job_id", "left_semi"))
         if warehouse.current_version(LATEST_TABLE) is None:
