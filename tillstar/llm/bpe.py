@@ -12,6 +12,7 @@ Null texts count as empty.  An empty text has no tokens.
 from __future__ import annotations
 
 import codecs
+import functools
 import hashlib
 import itertools
 import json
@@ -33,7 +34,7 @@ PIECES = regex.compile(
 # From here on, character classes differ between Unicode versions of the two libraries.
 RARE_CHARACTER = regex.compile("[԰-\U0010ffff]")
 WINDOW_BYTES = 256
-KEPT_PIECES = 1 << 18
+KEPT_PIECES = 1 << 20
 BLOCK = 1 << 16
 
 
@@ -93,7 +94,7 @@ class BytePairCodec:
         """Apply the merge list to ``tokens`` in place: lowest rank first, then leftmost."""
         never = len(self.merged)
         rank = self.rank.get
-        ranks = [rank(pair, never) for pair in zip(tokens, tokens[1:])]
+        ranks = list(map(rank, zip(tokens, tokens[1:]), itertools.repeat(never)))
         while ranks and (best := min(ranks)) < never:
             i = ranks.index(best)
             tokens[i : i + 2] = [self.merged[best]]
@@ -121,7 +122,11 @@ class BytePairCodec:
             waiting = waiting[end:]
 
     def _piece(self, piece: str) -> bytes:
-        ids = np.fromiter(self.transduce(piece.encode()), np.uint32).tobytes()
+        data = piece.encode()
+        # a piece that fits the window is stable as a whole
+        short = len(data) <= WINDOW_BYTES
+        tokens = self.merge([self.byte_ids[b] for b in data]) if short else list(self.transduce(data))
+        ids = np.array(tokens, np.uint32).tobytes()
         if len(piece) <= 32:
             if len(self.kept) >= KEPT_PIECES:
                 self.kept.clear()
@@ -158,6 +163,12 @@ class BytePairCodec:
         yield machine.decode(b"", final=True)
 
 
+@functools.cache
+def byte_pair_codec(path: str) -> BytePairCodec:
+    """This process's codec for ``path``, with the pieces it has kept from task to task."""
+    return BytePairCodec(path)
+
+
 def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFrame:
     """Add ``token_ids`` (array of int) to every row of ``docs``.
 
@@ -166,7 +177,7 @@ def encode_texts(docs: DataFrame, tokenizer: str, text: str = "text") -> DataFra
     kept = [c for c in docs.columns if c != "token_ids"]
 
     def encode(batches):
-        codec = BytePairCodec(tokenizer)
+        codec = byte_pair_codec(tokenizer)
         for batch in batches:
             ids = [
                 np.concatenate([np.empty(0, np.uint32), *codec.encode(t)]).astype(np.int32)
@@ -185,7 +196,7 @@ def decode_texts(tokens: DataFrame, tokenizer: str, text: str = "text") -> DataF
     kept = [c for c in tokens.columns if c not in ("token_ids", text)]
 
     def decode(batches):
-        codec = BytePairCodec(tokenizer)
+        codec = byte_pair_codec(tokenizer)
         for batch in batches:
             texts = [
                 "".join(codec.decode([np.array(ids or [], np.int64)]))
@@ -207,7 +218,7 @@ def round_trip_digests(docs: DataFrame, tokenizer: str) -> DataFrame:
     """
 
     def digests(batches):
-        codec = BytePairCodec(tokenizer)
+        codec = byte_pair_codec(tokenizer)
         for batch in batches:
             rows = []
             for text in batch.column("text").to_pylist():

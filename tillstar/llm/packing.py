@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tillstar.llm.tables import read, stored, tokenizer_file
-from tillstar.llm.word_tokens import WordTokenizer
+from tillstar.llm.word_tokens import word_tokenizer
 
 CAPACITY = 4096
 END_OF_TEXT = 1
@@ -39,7 +39,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
     """
 
     def cut(batches):
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         step = capacity * len(end)
         for batch in batches:

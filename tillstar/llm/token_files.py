@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.llm.tables import new_file_folder, open_filesystem, read, stored, tokenizer_file
-from tillstar.llm.word_tokens import ID_BYTES, WordTokenizer
+from tillstar.llm.word_tokens import ID_BYTES, word_tokenizer
 
 END_OF_TEXT = 1
 FRAME_BYTES = 1 << 20  # of ids; a longer document fills a frame of its own
@@ -159,7 +159,7 @@ def write_token_files(docs: DataFrame, tokenizer: str, folder: str) -> DataFrame
 
     def write(batches):
         writer, path, first = None, None, None
-        words = WordTokenizer(tokenizer)
+        words = word_tokenizer(tokenizer)
         id_type = "<u2" if words.library.get_vocab_size() <= 1 << 16 else "<u4"
         end = np.array([END_OF_TEXT], "<u4").tobytes()
         for batch in batches:

@@ -1,12 +1,13 @@
 """Fast token ids for tokenizers that drop white space.
 
 Such a tokenizer treats every white-space separated word on its own, so the ids of a text
-are those of its words, joined.  Words repeat, so each task keeps the ids of words it has
-seen and asks the tokenizers library only for new ones, in batches.
+are those of its words, joined.  Words repeat, so each Python worker keeps the ids of words it
+has seen, from task to task, and asks the tokenizers library only for new ones, in batches.
 """
 
 from __future__ import annotations
 
+import functools
 import itertools
 import os
 from collections.abc import Iterable, Iterator
@@ -14,7 +15,7 @@ from collections.abc import Iterable, Iterator
 import numpy as np
 from tokenizers import Tokenizer
 
-KEPT_BYTES = 24 << 20  # of words and ids; the dictionary itself takes about four times that
+KEPT_BYTES = 32 << 20  # of words and ids; the dictionary itself takes about four times that
 TEXTS_AT_ONCE = 64
 ID_BYTES = 4
 
@@ -47,3 +48,9 @@ class WordTokenizer:
             self._learn(set().union(*split).difference(self.kept))
             for words in split:
                 yield b"".join(map(self.kept.__getitem__, words))
+
+
+@functools.cache
+def word_tokenizer(path: str) -> WordTokenizer:
+    """This process's tokenizer for ``path``, with the words it has kept."""
+    return WordTokenizer(path)
