@@ -322,19 +322,29 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
         told = asked.groupBy("bucket").applyInArrow(_sort, PACKS)
         verdicts = verdicts.unionByName(stored(told, "verdicts"))
     cut_firsts = by_file(chosen).cogroup(by_file(verdicts)).applyInArrow(_cut_texts(length, with_text), RESULT)
-    result = stored(cut_firsts.join(firsts, ["file", "row"]).drop("file", "row"), "cut-texts")
+    cut_texts = stored(cut_firsts, "cut-texts")
+    result = cut_texts.drop("kept_text").join(firsts, ["file", "row"])
 
     later = (F.col("_doc") > F.col("doc_id")) & (F.col("n_bytes") >= length)
     by_row = index.join(result, ["_digest", "n_bytes"]).select(
         "_file",
         "_row",
+        F.col("file").alias("_first_file"),
+        F.col("row").alias("_first_row"),
+        later.alias("_later"),
         "n_bytes",
         F.when(later, F.col("n_bytes")).otherwise(F.col("n_removed")).alias("n_removed"),
         F.when(later, F.lit(1)).otherwise(F.col("n_spans")).cast("long").alias("n_spans"),
         F.when(later, F.sha2(F.lit(""), 256)).otherwise(F.col("kept_sha256")).alias("kept_sha256"),
-        F.when(later, F.lit("")).otherwise(F.col("kept_text")).alias("kept_text"),
     )
-    return texts.select(*kept, "_file", "_row").join(by_row, ["_file", "_row"]).select(*kept, *added)
+    found = texts.select(*kept, "_file", "_row").join(by_row, ["_file", "_row"])
+    if with_text:  # texts move once, after everything else is known
+        text = cut_texts.select(
+            F.col("file").alias("_first_file"), F.col("row").alias("_first_row"), F.col("kept_text").alias("_kept_text")
+        )
+        shown = F.when(F.col("_later"), F.lit("")).otherwise(F.col("_kept_text"))
+        found = found.join(text, ["_first_file", "_first_row"]).withColumn("kept_text", shown)
+    return found.select(*kept, *added)
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
