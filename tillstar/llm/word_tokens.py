@@ -1,23 +1,31 @@
-"""Fast token ids for tokenizers that drop white space.
+"""Fast token ids for byte-pair tokenizers that lower-case texts and drop white space.
 
 Such a tokenizer treats every white-space separated word on its own, so the ids of a text
-are those of its words, joined.  Words repeat, so each Python worker keeps the ids of words it
-has seen, from task to task, and asks the tokenizers library only for new ones, in batches.
+are those of its words, joined.  A word in turn is split into pieces (letters, digits,
+punctuation) by the pattern in the tokenizer's file, and merges never cross pieces.  Words
+and pieces repeat, so each Python worker keeps the ids of those it has seen, from task to
+task, and applies the merge list only to new pieces.
 """
 
 from __future__ import annotations
 
 import functools
 import itertools
+import json
 import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import regex
+
+from tillstar.llm.bpe import byte_symbols
 from tokenizers import Tokenizer
 
-KEPT_BYTES = 32 << 20  # of words and ids; the dictionary itself takes about four times that
+KEPT_BYTES = 32 << 20  # of words, pieces and ids; the dictionaries take about four times that
 TEXTS_AT_ONCE = 64
 ID_BYTES = 4
+# Outside these ranges, normal forms and character classes may need the library's own rules.
+PLAIN_CHARACTERS = r"!-~\xa1-˿"
 
 
 class WordTokenizer:
@@ -28,14 +36,34 @@ class WordTokenizer:
         self.library = Tokenizer.from_file(path)
         self.library.no_truncation()
         self.library.no_padding()
+        self.model = self.library.model
+        spec = json.loads(self.library.to_str())
+        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        special = [regex.escape(token["content"]) for token in spec["added_tokens"]]
+        self.unusual = regex.compile("|".join([f"[^{PLAIN_CHARACTERS}]", *special]))
+        self.symbols = dict(enumerate(byte_symbols()))
+        self.id_bytes = [i.to_bytes(ID_BYTES, "little") for i in range(self.library.get_vocab_size())]
         self.kept: dict[bytes, bytes] = {}
+        self.kept_pieces: dict[str, bytes] = {}
         self.kept_bytes = 0
 
+    def _piece(self, piece: str) -> bytes:
+        ids = self.kept_pieces.get(piece)
+        if ids is None:
+            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
+            ids = b"".join([self.id_bytes[token.id] for token in tokens])
+            self.kept_pieces[piece] = ids
+            self.kept_bytes += len(piece) + len(ids)
+        return ids
+
+    def _word(self, word: str) -> bytes:
+        if self.unusual.search(word):
+            return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        return b"".join(map(self._piece, self.pieces.findall(word.lower())))
+
     def _learn(self, words: set[bytes]) -> None:
-        new = list(words)
-        encoded = self.library.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-        for word, encoding in zip(new, encoded):
-            self.kept[word] = ids = np.array(encoding.ids, "<u4").tobytes()
+        for word in words:
+            self.kept[word] = ids = self._word(word.decode())
             self.kept_bytes += len(word) + len(ids)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
@@ -44,6 +72,7 @@ class WordTokenizer:
             split = [(text or "").encode().split() for text in group]
             if self.kept_bytes > KEPT_BYTES:
                 self.kept.clear()
+                self.kept_pieces.clear()
                 self.kept_bytes = 0
             self._learn(set().union(*split).difference(self.kept))
             for words in split:
