@@ -130,6 +130,43 @@ def test_lookups_attach_one_key_per_line(spark, sf001):
         assert df.where(F.col(key).isNull()).count() == 0
 
 
+MEMBER_COLUMNS = {
+    "customer_dim": ("cust_id", ["customer_id", "customer_name"]),
+    "shipping_dim": ("ship_id", ["ship_mode"]),
+    "product_dim": ("prod_id", ["product_id", "product_name", "category", "subcategory", "segment"]),
+    "geo_dim": ("geo_id", ["country", "city", "state"]),
+}
+
+
+def _member(w, name):
+    """A written dimension with its columns named as in staging."""
+    key, columns = MEMBER_COLUMNS[name]
+    dim = w.read(star.STAR_TABLES[name]).withColumnsRenamed({"shipping_mode": "ship_mode", "sub_category": "subcategory"})
+    return dim.select(key, *columns)
+
+
+@pytest.mark.parametrize("name", MEMBER_COLUMNS)
+def test_looked_up_keys_belong_to_the_lines_own_members(built, name):
+    orders, w, _ = built
+    key, columns = MEMBER_COLUMNS[name]
+    lookup = getattr(star, "lookup_" + name.removesuffix("_dim"))
+    found = lookup(orders, w.read(star.STAR_TABLES[name])).select("row_id", key).join(_member(w, name), key)
+    lines = orders.select("row_id", *columns)
+    assert found.select("row_id", *columns).exceptAll(lines).count() == 0
+    assert found.count() == lines.count()
+
+
+def test_fact_keys_belong_to_the_lines_own_members(built):
+    orders, w, _ = built
+    fact = w.read(star.STAR_TABLES["sales_fact"])
+    columns = ["order_id"]
+    for name, (key, own) in MEMBER_COLUMNS.items():
+        fact = fact.join(_member(w, name), key)
+        columns += own
+    assert fact.select(*columns).exceptAll(orders.select(*columns)).count() == 0
+    assert fact.count() == orders.count()
+
+
 def test_fact_numbering_for_shuffled_input(spark, sf0001):
     orders = staged_orders(spark, sf0001).repartition(5, "customer_id")
     w = Warehouse.fresh(spark, "shuffled_star")

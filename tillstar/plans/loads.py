@@ -249,7 +249,7 @@ def load_keyed_sheet(
     warehouse.declare(target, declared_schema(cols))
     r = distinct_rows(rows)
     verdicts = validate.file_verdicts(r, cols)
-    accepted = r.join(F.broadcast(verdicts.where("accepted").select("source_file")), "source_file", "left_semi")
+    accepted = r.join(verdicts.where("accepted").select("source_file"), "source_file", "left_semi")
     typed = clean.conform(
         clean.cut_text(accepted, cols),
         T.StructType(_SOURCE.fields + [T.StructField(c.name, T.DataType.fromDDL(c.spark_type)) for c in cols]),
@@ -267,20 +267,12 @@ def load_returns(returns_rows: DataFrame, target_columns: DataFrame, warehouse:
     return load_keyed_sheet(returns_rows, target_columns, "staging", "returns", warehouse)
 
 
-PEOPLE_BROADCAST_ROWS = 1_000_000
-RETURNS_BROADCAST_ROWS = 10_000_000
-
-
 def enrich_person_returned(orders: DataFrame, people: DataFrame, returns: DataFrame) -> DataFrame:
     """Fill ``persone`` (the region's managers, sorted, ', '-joined) and ``returned``."""
     managers = people.groupBy("region").agg(
         F.array_join(F.array_sort(F.collect_set("person")), ", ").alias("persone")
     )
-    n = managers.count()
-    managers = F.broadcast(managers) if n <= PEOPLE_BROADCAST_ROWS else managers
     flags = returns.select("order_id", "returned")
-    # returned orders are usually far fewer than lines: broadcast them when counted small
-    flags = F.broadcast(flags) if flags.count() <= RETURNS_BROADCAST_ROWS else flags
     lines = orders.select("row_id", "region", "order_id")
     return (
         lines.join(managers, "region", "left")

@@ -15,10 +15,6 @@ from tillstar.operators.keys import distinct_members, number_rows
 from tillstar.plans.reports import staged_orders
 
 
-# Most returned order ids broadcast into a join with the order lines.
-RETURNED_BROADCAST_ROWS = 10_000_000
-
-
 # ----------------------------------------------------------- conflicts
 def customer_name_conflicts(orders: DataFrame) -> DataFrame:
     """Ids with several names ('id_names') and names with several ids ('name_ids')."""
@@ -198,8 +194,6 @@ def return_rate_by_segment(orders: DataFrame, returns_sheet: DataFrame) -> DataF
     """Share of distinct orders returned per segment."""
     seg_orders = distinct_members(orders, ["segment", "order_id"])
     flags = returned_orders(returns_sheet).withColumn("_ret", F.lit(1))
-    # returned orders are usually far fewer than orders: broadcast them when counted small
-    flags = F.broadcast(flags) if flags.count() <= RETURNED_BROADCAST_ROWS else flags
     flagged = seg_orders.join(flags, "order_id", "left")
     return (
         flagged.groupBy("segment")
