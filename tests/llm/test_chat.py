@@ -54,3 +54,26 @@ def test_marks_stand_only_where_turns_do(spark):
     row = chat.format_turns(frame).select("formatted", chat.read_turns(chat.F.col("formatted")).alias("back"), "turns").first()
     assert [row.formatted.count(mark) for mark in (chat.ROLE_START, chat.ROLE_END, chat.TURN_END)] == [2, 2, 2]
     assert row.back == row.turns
+
+
+def test_outline_keeps_the_shape(spark):
+    # made up, with faults put in on purpose
+    broken = ['{"messages": [{"role": "\\q"}]}', '{"prompt": 01, "response": ""}', '{"prompt": "a\nb", "response": ""}', '{"a": nul}']
+    texts = [json.dumps(r, ensure_ascii=e, indent=i) for r in RECORDS.values() for e in (True, False) for i in (None, 1)]
+    many = json.dumps({"turns": [{"turn": -k / 7, "role": None if k % 2 else "user", "text": "\\\"{"} for k in range(999)]})
+    frame = spark.createDataFrame([(t,) for t in [*texts, many, *broken]], "record string")
+    short = chat.outline(chat.F.col("record"))
+    rows = frame.select("record", short.alias("short"), chat.record_shape(chat.F.col("record")), chat.record_shape(short)).collect()
+    assert all(r[2] == r[3] for r in rows)
+    assert [r.record for r in rows if r[2] is None] == broken
+    assert {r.record: r.short for r in rows}[many] == '{"turns": [{"turn": "", "role": "", "text": ""}]}'
+
+
+def test_long_texts_are_read_whole(spark):
+    n = 20_100_000
+    text = chat.F.expr(f"repeat('x', {n})")
+    turn = chat.F.struct(chat.F.lit("assistant").alias("role"), text.alias("content"))
+    record = chat.F.to_json(chat.F.struct(chat.F.array(turn).alias("messages")))
+    row = chat.format_digests(spark.range(1).select("id", record.alias("record")), "id").first()
+    assert (row.n_turns, row.loss_chars) == (1, n)
+    assert row.loss_sha256 == hashlib.sha256(b"x" * n).hexdigest()

@@ -23,6 +23,11 @@ CONTROL = r"(</s|\[/?INST)(\\*)([>\]])"
 ESCAPED = r"(</s|\[/?INST)(\\*)\\([>\]])"
 TRAINED_ROLE = "assistant"
 TURNS = "array<struct<role: string, text: string>>"
+LONG_RECORD = 10_000_000  # bytes; well below what Spark's variant type can hold
+JSON_STRING = r'"(?:[^"\\\x00-\x1F]++|\\(?:["\\/bfnrt]|u[0-9A-Fa-f]{4}))*+"'
+JSON_PLAIN = r"(?:-?+(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?+(?:[eE][+-]?+[0-9]++)?+|true|false|null)(?=[\s,}\]])"
+BEFORE_VALUE = rf'[^"\w-]*+(?:{JSON_STRING}\s*+:[^"\w-]*+)*+'
+WHOLE_TEXTS = "map('maxStringLen', '2147483647')"  # by default a longer text makes a record null
 
 
 @dataclass(frozen=True)
@@ -89,9 +94,23 @@ def shape(example: object) -> str:
     return ""
 
 
+def outline(record: Column) -> Column:
+    """A short JSON text of the same shape: empty plain values, equal neighbours only once.
+
+    From the first fault on, a broken text stays as it is, and so stays broken.
+    """
+    emptied = F.regexp_replace(record, rf"\G({BEFORE_VALUE})(?:{JSON_STRING}|{JSON_PLAIN})", '$1""')
+    return F.regexp_replace(emptied, r'(\{"[^{}\[\]]*+\})(?:\s*+,\s*+\1)++', "$1")
+
+
 def record_shape(record: Column) -> Column:
-    """The shape of a JSON text: its schema without the types of plain values."""
-    schema = F.schema_of_variant(F.try_parse_json(record))
+    """The shape of a JSON text: its schema without the types of plain values.
+
+    Spark's variant type holds neither very long texts nor very long records, so those are
+    known by their outline.
+    """
+    short = F.when(F.octet_length(record) > LONG_RECORD, outline(record)).otherwise(record)
+    schema = F.schema_of_variant(F.try_parse_json(short))
     return F.regexp_replace(schema, r"(?<=[:<] ?)(?!OBJECT|ARRAY)[A-Z_]+(\(\d+, ?\d+\))?(?=[,>])", "")
 
 
@@ -105,7 +124,7 @@ def canonical_turns(records: DataFrame, record: str = "record", layouts: list[La
     fingerprint, layout, turns = F.col("_fingerprint"), F.lit(None), F.lit(None).cast(TURNS)
     for known in layouts:
         own = fingerprint == F.xxhash64(F.lit(shape(known.example)))
-        read = F.expr(f"transform(array(from_json({record}, '{known.schema}')), r -> {known.turns})[0]")
+        read = F.expr(f"transform(array(from_json({record}, '{known.schema}', {WHOLE_TEXTS})), r -> {known.turns})[0]")
         layout, turns = F.when(own, F.lit(known.name)).otherwise(layout), F.when(own, read).otherwise(turns)
     filled = F.transform(turns, lambda t: F.struct(_filled(t.role).alias("role"), _filled(t.text).alias("text")))
     marked = records.withColumn("_fingerprint", F.xxhash64(record_shape(F.col(record))))
