@@ -4,6 +4,7 @@ import zlib
 from collections import defaultdict
 
 import numpy as np
+import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
@@ -68,3 +69,35 @@ def test_few_sequences_over_several_rounds(spark):
 
 def test_best_fit_takes_the_fullest_bin():
     assert packing.best_fit(np.array([6, 5, 4, 5, 3]), 10) == [[0, 2], [1, 3], [4]]
+
+
+def test_best_fit_by_count_opens_as_many_bins():
+    rng = np.random.default_rng(5)
+    for capacity, top in ((10, 10), (97, 60), (97, 97), (4096, 3000)):
+        lengths = np.sort(rng.integers(1, top + 1, 3000))[::-1]
+        counts = dict(zip(*(a.tolist() for a in np.unique(lengths, return_counts=True))))
+        places = packing.best_fit_by_count(counts, capacity)
+        spans = defaultdict(list)
+        for (item, first, each, offset), end in zip(places.tolist(), [*places[1:, 0].tolist(), len(lengths)]):
+            for k in range(end - item):
+                spans[first + k // each].append((offset + k % each * lengths[item], lengths[item + k]))
+        for places_of_bin in spans.values():
+            ends = np.cumsum([n for _, n in sorted(places_of_bin)])
+            assert [at for at, _ in sorted(places_of_bin)] == [0, *ends[:-1]] and ends[-1] <= capacity
+        assert len(spans) == len(packing.best_fit(lengths, capacity))
+    assert len(packing.best_fit_by_count({2500: 10**12, 1500: 10**11, 7: 10**13}, 4096)) < 20
+
+
+def test_bins_that_nothing_fills_are_not_gathered(spark):
+    pieces = spark.range(3000).selectExpr("id AS doc_id", "if(id % 10 = 0, 1500, 2500) AS length")
+    setting = "spark.sql.files.maxPartitionBytes"
+    before = spark.conf.get(setting)
+    spark.conf.set(setting, "1k")  # a task for every file, on any number of cores
+    try:
+        packed = packing.pack_pieces(pieces, items_per_partition=100)
+        rows = packed.collect()
+    finally:
+        spark.conf.set(setting, before)
+    assert sorted(r.doc_id for r in rows) == list(range(3000))
+    assert check_sequences(rows, 4096) == 2700
+    assert max(pq.read_metadata(f.removeprefix("file://")).num_rows for f in packed.inputFiles()) < 1000

@@ -2,9 +2,12 @@
 
 Hierarchical residual packing: every partition packs its pieces best-fit, longest first.
 Bins that are full, or nearly so, are finished.  The underfull ones travel on as items, a
-few partitions' worth to one, where they are packed best-fit again, until one partition is
-left.  Only lengths and ids move; the rows that meet in the last round are the few bins
-that no earlier round could fill.
+few partitions' worth to one, where they are packed best-fit again.  Rounds end when one
+partition is left, or when more bins stay underfull than the next partitions should hold.
+
+The last round packs all that is left, however much: items of one length are interchangeable,
+so best fit needs only their number.  Items are numbered where they are and look up their
+places by number.  Only lengths and ids move.
 """
 
 from __future__ import annotations
@@ -16,7 +19,7 @@ from collections import defaultdict
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -89,6 +92,48 @@ def best_fit(lengths: np.ndarray, capacity: int) -> list[list[int]]:
     return bins
 
 
+def best_fit_by_count(counts: dict[int, int], capacity: int) -> np.ndarray:
+    """Pack as ``best_fit`` does, from the number of items of each length.
+
+    Items are numbered from 0, longest first.  Returns rows of ``item, bin, each, offset``:
+    from ``item`` on, up to the next row's, items go into bins from ``bin`` on, ``each`` into
+    one, beginning at ``offset``.  Bins with equal room are kept as ranges, so there are a few
+    rows for each length.
+    """
+    places: list[tuple[int, int, int, int]] = []
+    by_room: dict[int, list[tuple[int, int]]] = defaultdict(list)
+    rooms = item = opened = 0
+
+    def keep(first: int, bins: int, room: int) -> None:
+        nonlocal rooms
+        if bins and room:
+            by_room[room].append((first, bins))
+            rooms |= 1 << room
+
+    for length in sorted(counts, reverse=True):
+        left = counts[length]
+        while left:
+            fitting = rooms >> length
+            if fitting:
+                room = length + (fitting & -fitting).bit_length() - 1
+                first, bins = by_room[room].pop()
+                if not by_room[room]:
+                    rooms ^= 1 << room
+            else:
+                room, first, bins = capacity, opened, -(-left // (capacity // length))
+                opened += bins
+            # a bin that has just got an item is the fullest with room, so it gets all it can hold
+            each = room // length
+            for filled, n in ((min(bins, left // each), each), (1, left % each)):
+                if filled and n and bins:
+                    places.append((item, first, n, capacity - room))
+                    keep(first, filled, room - n * length)
+                    item, left = item + filled * n, left - filled * n
+                    first, bins = first + filled, bins - filled
+            keep(first, bins, room)
+    return np.array(places, np.int64).reshape(-1, 4)
+
+
 def _pack_round(items: DataFrame, capacity: int, full: float, level: int) -> DataFrame:
     """Merge the items of each partition into bins of at most ``capacity`` tokens."""
 
@@ -123,6 +168,49 @@ def _pack_round(items: DataFrame, capacity: int, full: float, level: int) -> Dat
     return items.mapInArrow(pack, schema.add("sequence_id", "long").add("done", "boolean"))
 
 
+def _numbered(items: DataFrame, capacity: int) -> DataFrame:
+    """Number the items of each length within their partition, ``part``, from 0."""
+
+    def number(batches):
+        part, seen = TaskContext.get().partitionId(), np.zeros(capacity + 1, np.int64)
+        for batch in batches:
+            used = batch.column("used").to_numpy()
+            order = np.argsort(used, kind="stable")
+            ordered = used[order]
+            nth = np.empty(len(used), np.int64)
+            nth[order] = seen[ordered] + np.arange(len(used)) - np.searchsorted(ordered, ordered)
+            seen += np.bincount(used, minlength=capacity + 1)
+            columns = [*batch.columns, pa.array(np.full(len(used), part, np.int32)), pa.array(nth)]
+            yield pa.RecordBatch.from_arrays(columns, [*batch.schema.names, "part", "nth"])
+
+    return items.mapInArrow(number, T.StructType([*items.schema]).add("part", "integer").add("nth", "long"))
+
+
+def _pack_rest(items: DataFrame, capacity: int, first_id: int) -> DataFrame:
+    """Pack all items without gathering them: add ``sequence_id`` and ``shift``, their place."""
+    numbered = stored(_numbered(items, capacity), "numbered")
+    counts = {r["used"]: r["count"] for r in numbered.groupBy("used").count().collect()}
+    places = best_fit_by_count(counts, capacity)
+    first_item, at = np.zeros(capacity + 1, np.int64), 0
+    for length in sorted(counts, reverse=True):
+        first_item[length], at = at, at + counts[length]
+
+    def place(batches):
+        for batch in batches:
+            used = batch.column("used").to_numpy()
+            item = first_item[used] + batch.column("nth").to_numpy() + batch.column("before").to_numpy()
+            start, first, each, offset = places[np.searchsorted(places[:, 0], item, "right") - 1].T
+            bins, nth = np.divmod(item - start, each)
+            columns = [batch.column("members"), pa.array(first_id + first + bins), pa.array(offset + nth * used)]
+            yield pa.RecordBatch.from_arrays(columns, ["members", "sequence_id", "shift"])
+
+    earlier = Window.partitionBy("used").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    per_part = numbered.groupBy("part", "used").agg(F.count("*").alias("n"))
+    before = per_part.select("part", "used", F.coalesce(F.sum("n").over(earlier), F.lit(0)).alias("before"))
+    schema = T.StructType([items.schema["members"]]).add("sequence_id", "long").add("shift", "long")
+    return numbered.join(before, ["part", "used"]).mapInArrow(place, schema)
+
+
 def pack_pieces(
     pieces: DataFrame,
     capacity: int = CAPACITY,
@@ -141,21 +229,20 @@ def pack_pieces(
     item = F.struct(*kept, F.lit(0).alias("offset"))
     items = pieces.select(F.col("length").cast("int").alias("used"), F.array(item).alias("members"))
     finished: list[DataFrame] = []
-    while True:
-        last = partitions == 1
+    while partitions > 1:
         # dealt by what an item holds, so that a repeated task gets the same rows
         dealt = items.repartition(partitions, F.xxhash64("members"))
-        packed = stored(
-            _pack_round(dealt, capacity, 0 if last else nearly_full * capacity, len(finished)), "packed"
-        )
-        finished.append(packed.where("done"))
-        if last:
-            break
+        packed = stored(_pack_round(dealt, capacity, nearly_full * capacity, len(finished)), "packed")
+        finished.append(packed.where("done").select("members", "sequence_id", F.lit(0).cast("long").alias("shift")))
         items = packed.where("NOT done").select("used", "members")
         partitions = -(-partitions // partitions_per_merge)
-    sequences = functools.reduce(DataFrame.unionByName, finished)
-    placed = sequences.select("sequence_id", F.explode("members").alias("m"))
-    return placed.select(*[F.col("m").getField(c).alias(c) for c in kept], "sequence_id", "m.offset")
+        if items.count() > partitions * items_per_partition:
+            break
+    rest = stored(_pack_rest(items, capacity, len(finished) << 56), "packed")
+    sequences = functools.reduce(DataFrame.unionByName, finished, rest)
+    placed = sequences.select("sequence_id", "shift", F.explode("members").alias("m"))
+    offset = (F.col("m.offset") + F.col("shift")).cast("int").alias("offset")
+    return placed.select(*[F.col("m").getField(c).alias(c) for c in kept], "sequence_id", offset)
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> DataFrame:
