@@ -1,6 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
-Every stage takes all documents that the one before it kept.  Between stages the documents
+Every stage takes all documents that the one before it kept.  Documents without a
+``doc_id`` come neither before nor after others, so the stages that remove copies leave them
+as they are.  Between stages the documents
 are written as Parquet to the shared checkpoint folder and read again, so a lost executor
 never costs more than the stage at work.
 """
@@ -28,16 +30,20 @@ def accept_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFr
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies."""
-    first = simhash.near_copies(docs).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    known = docs.where("doc_id IS NOT NULL")
+    first = simhash.near_copies(known).where("doc_id = component_id").select("doc_id").distinct()
+    kept = known.join(first, "doc_id", "left_semi").select(docs.columns)
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents with nothing else left go."""
-    cut = repeats.remove_repeats(docs.withColumn("_had_text", F.length("text") > 0))
+    known = docs.where("doc_id IS NOT NULL")
+    cut = repeats.remove_repeats(known.withColumn("_had_text", F.length("text") > 0))
     left = cut.where(~F.coalesce("_had_text", F.lit(False)) | (F.col("kept_text") != ""))
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
-    return left.withColumns({name: value for name, value in new.items() if name in docs.columns}).select(docs.columns)
+    kept = left.withColumns({name: value for name, value in new.items() if name in docs.columns}).select(docs.columns)
+    return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
 def pack(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -31,3 +31,12 @@ def test_empty_table(spark):
     docs = spark.read.parquet(f"{folder}/documents.parquet").limit(0)
     for _, stage in corpus_pipeline.STAGES:
         assert stage(spark, docs, folder).collect() == []
+
+
+def test_documents_without_id_stay(spark):
+    text = " ".join(f"word{k}" for k in range(60))  # made up
+    docs = spark.createDataFrame([(None, text), (None, "short"), (1, text), (2, text)], "doc_id long, text string")
+    for stage in (corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_repeated_passages):
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "test")
+        assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [(0, "short"), (0, text), (1, text)]
+    assert sorted(r.doc_id or 0 for r in corpus_pipeline.pack(spark, docs, "").collect()) == [0, 0, 1]
