@@ -17,13 +17,12 @@ import zlib
 from collections.abc import Iterable
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.tables import read
+from tillstar.llm.tables import read, texts_of
 
 TOKEN = re.compile(r"[^\W_]+|[^\w\s]+|_+")
 WEIGHTS = 1 << 18
@@ -95,9 +94,9 @@ def fit(examples: DataFrame, parts: int = 1, passes: int = PASSES) -> np.ndarray
     The rows should be a bounded sample: each part's n-grams are held in memory.
     """
 
-    def learn(frames: Iterable[pd.DataFrame]):
+    def learn(batches: Iterable[pa.RecordBatch]):
         hashed = HashedNgrams()
-        rows = [(shares(hashed.positions(t)), y) for f in frames for t, y in zip(f["text"], f["label"])]
+        rows = [(shares(hashed.positions(t)), y) for b in batches for t, y in zip(texts_of(b), b.column("label").to_pylist())]
         if not rows:
             return
         leader, order = FollowTheLeader(), np.random.default_rng(len(rows))
@@ -105,9 +104,10 @@ def fit(examples: DataFrame, parts: int = 1, passes: int = PASSES) -> np.ndarray
             for i in order.permutation(len(rows)):
                 (at, values), label = rows[i]
                 leader.learn(at, values, label)
-        yield pd.DataFrame({"weights": [leader.weights().astype(np.float32).tobytes()], "n": [len(rows)]})
+        weights = leader.weights().astype(np.float32).tobytes()
+        yield pa.RecordBatch.from_arrays([pa.array([weights]), pa.array([len(rows)])], ["weights", "n"])
 
-    learned = examples.select("text", "label").repartition(parts, F.xxhash64("text")).mapInPandas(learn, "weights binary, n long")
+    learned = examples.select("text", "label").repartition(parts, F.xxhash64("text")).mapInArrow(learn, "weights binary, n long")
     total, count = np.zeros(WEIGHTS), 0
     for row in learned.toLocalIterator():  # one row of fixed size per part
         total += row.n * np.frombuffer(row.weights, np.float32)
@@ -128,7 +128,7 @@ def score(docs: DataFrame, weights: np.ndarray, name: str = "score") -> DataFram
         hashed = HashedNgrams()
         for batch in batches:
             scores = []
-            for text in batch.column("text").to_pylist():
+            for text in texts_of(batch):
                 at, values = shares(hashed.positions(text))
                 scores.append(probability(model.value[at] @ values))
             columns = [batch.column(c) for c in kept]

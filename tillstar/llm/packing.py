@@ -2,8 +2,8 @@
 
 Hierarchical residual packing: every partition packs its pieces best-fit, longest first.
 Bins that are full, or nearly so, are finished.  The underfull ones travel on as items, a
-few partitions' worth to one, where they are packed best-fit again.  Rounds end when one
-partition is left, or when more bins stay underfull than the next partitions should hold.
+few partitions' worth to one, where they are packed best-fit again.  Rounds end when the
+bins that are left would not fit into fewer partitions.
 
 The last round packs all that is left, however much: items of one length are interchangeable,
 so best fit needs only their number.  Items are numbered where they are and look up their
@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tillstar.llm.tables import read, stored, tokenizer_file
+from tillstar.llm.tables import read, stored, texts_of, tokenizer_file
 from tillstar.llm.word_tokens import word_tokenizer
 
 CAPACITY = 4096
@@ -48,7 +48,7 @@ def token_pieces(docs: DataFrame, tokenizer: str, capacity: int = CAPACITY) -> D
         for batch in batches:
             rows = []
             doc_ids = batch.column("doc_id").to_pylist()
-            for doc_id, ids in zip(doc_ids, words.encode(batch.column("text").to_pylist())):
+            for doc_id, ids in zip(doc_ids, words.encode(texts_of(batch))):
                 ids += end
                 for k, at in enumerate(range(0, len(ids), step)):
                     part = ids[at : at + step]
@@ -229,15 +229,15 @@ def pack_pieces(
     item = F.struct(*kept, F.lit(0).alias("offset"))
     items = pieces.select(F.col("length").cast("int").alias("used"), F.array(item).alias("members"))
     finished: list[DataFrame] = []
-    while partitions > 1:
+    more = True
+    while more:
         # dealt by what an item holds, so that a repeated task gets the same rows
         dealt = items.repartition(partitions, F.xxhash64("members"))
         packed = stored(_pack_round(dealt, capacity, nearly_full * capacity, len(finished)), "packed")
         finished.append(packed.where("done").select("members", "sequence_id", F.lit(0).cast("long").alias("shift")))
         items = packed.where("NOT done").select("used", "members")
-        partitions = -(-partitions // partitions_per_merge)
-        if items.count() > partitions * items_per_partition:
-            break
+        fewer = max(-(-partitions // partitions_per_merge), -(-items.count() // items_per_partition))
+        more, partitions = fewer < partitions, fewer
     rest = stored(_pack_rest(items, capacity, len(finished) << 56), "packed")
     sequences = functools.reduce(DataFrame.unionByName, finished, rest)
     placed = sequences.select("sequence_id", "shift", F.explode("members").alias("m"))

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm.gray_index import GrayIndex, Groups, gray_rank
-from tillstar.llm.tables import read, stored
+from tillstar.llm.tables import read, stored, texts_of
 from tillstar.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -55,7 +55,7 @@ def fingerprints(docs: DataFrame, shingle_words: int = SHINGLE_WORDS) -> DataFra
 
     def hashed(batches):
         for batch in batches:
-            values = [fingerprint(text, shingle_words) for text in batch.column("text").to_pylist()]
+            values = [fingerprint(text, shingle_words) for text in texts_of(batch)]
             bits = pa.array(np.array(values, np.uint64).view(np.int64))
             yield pa.RecordBatch.from_arrays([batch.column("doc_id"), bits], ["doc_id", "fingerprint"])
 

@@ -4,7 +4,9 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Iterator
 
+import pyarrow as pa
 from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,6 +14,7 @@ from pyspark.sql import functions as F
 from tillstar.sources.tables import shared_scratch
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
+TEXTS_AT_ONCE = 64
 
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
@@ -55,6 +58,20 @@ def text_or_empty(column: str = "text") -> F.Column:
     return F.coalesce(F.col(column), F.lit(""))
 
 
+def texts_of(batch: pa.RecordBatch, column: str = "text") -> Iterator[str | None]:
+    """The texts of a batch, of which only a few at a time are held as Python strings."""
+    for at in range(0, batch.num_rows, TEXTS_AT_ONCE):
+        yield from batch.column(column).slice(at, TEXTS_AT_ONCE).to_pylist()
+
+
+def free_name(docs: DataFrame, name: str) -> str:
+    """``name``, lengthened until no column of ``docs`` has it."""
+    taken = {column.lower() for column in docs.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def tokenizer_file(name: str, folder: str | None = None) -> str:
     """Path of a tokenizer file; ``folder`` defaults to the variable TOKENIZER_DIR."""
     return os.path.join(folder or os.environ["TOKENIZER_DIR"], name)
