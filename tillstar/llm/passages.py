@@ -11,13 +11,15 @@ half-length fingerprints to describe all its bytes.
 
 from __future__ import annotations
 
+import functools
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 
-BLOCK_BYTES = 1 << 20
+BLOCK_BYTES = 1 << 17  # arrays over a block stay in the processor's cache
 BASE = np.uint64(0x9E3779B97F4A7C15)
+INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 BYTE_VALUES = np.random.default_rng(50).integers(0, 2**64, 256, np.uint64)
 
 
@@ -32,23 +34,40 @@ def pair(a: np.ndarray, b: np.ndarray) -> np.ndarray:
     return mix(a * BASE + b)
 
 
+@functools.cache
+def _powers(base: np.uint64, count: int) -> np.ndarray:
+    powers = np.full(count, base)
+    powers[0] = 1
+    return np.multiply.accumulate(powers)
+
+
 @dataclass
 class Block:
-    """Passages of a few texts; all arrays have an entry per run or per passage.
+    """Runs of passages in a few texts; all arrays but ``halves`` have an entry per run.
 
-    ``text`` numbers the texts as they came, ``at`` is a passage's first byte in its text.
+    ``text`` numbers the texts as they came, ``at`` is the first byte of a run in its text.
     """
 
     anchors: np.ndarray
     contents: np.ndarray
-    starts: np.ndarray
-    passages: np.ndarray
     text: np.ndarray
     at: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    halves: np.ndarray
+    rest: int
+
+    def passages(self, chosen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Fingerprint, run and first byte of every passage in the chosen runs."""
+        run = np.repeat(np.flatnonzero(chosen), self.sizes[chosen])
+        within = count_up(self.sizes[chosen])
+        place = self.starts[run] + within
+        return pair(self.halves[place], self.halves[place + self.rest]), run, self.at[run] + within
 
-    def of_runs(self, chosen: np.ndarray) -> np.ndarray:
-        """Which passages lie in the chosen runs."""
-        return np.repeat(chosen, np.diff(np.append(self.starts, len(self.at))))
+
+def count_up(sizes: np.ndarray) -> np.ndarray:
+    """0, 1, ... up to each of the sizes, one after the other."""
+    return np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
 
 
 def blocks(texts: Iterable[bytes], length: int) -> Iterator[Block]:
@@ -73,12 +92,7 @@ def blocks(texts: Iterable[bytes], length: int) -> Iterator[Block]:
 def _block(pieces: list[tuple[int, int, bytes]], length: int) -> Block:
     half = length // 2
     data = np.frombuffer(b"".join(piece for _, _, piece in pieces), np.uint8)
-    powers = np.full(len(data), BASE)
-    powers[0] = 1
-    powers = np.multiply.accumulate(powers)
-    inverse = np.full(len(data), np.uint64(pow(int(BASE), -1, 2**64)))
-    inverse[0] = 1
-    inverse = np.multiply.accumulate(inverse)
+    powers, inverse = (_powers(base, 2 * BLOCK_BYTES + length)[: len(data)] for base in (BASE, INVERSE))
     sums = np.concatenate([np.zeros(1, np.uint64), np.cumsum(BYTE_VALUES[data] * powers)])
     halves = mix((sums[half:] - sums[:-half]) * inverse[: len(data) - half + 1])
 
@@ -88,27 +102,29 @@ def _block(pieces: list[tuple[int, int, bytes]], length: int) -> Block:
         step = min(reach, inside - reach)
         lowest = np.minimum(lowest[:-step], lowest[step:])
         reach += step
-    sizes = np.array([len(piece) - length + 1 for _, _, piece in pieces])
-    first = np.cumsum([0, *(len(piece) for _, _, piece in pieces)])[:-1]
-    within = np.arange(sizes.sum()) - np.repeat(np.cumsum(sizes) - sizes, sizes)
-    place = np.repeat(first, sizes) + within  # of each passage in the joined data
-    anchor = lowest[place]
-
-    fresh = within == 0
-    fresh[1:] |= anchor[1:] != anchor[:-1]
-    order = np.arange(len(place))
-    since = order - np.maximum.accumulate(np.where(fresh, order, 0))
-    starts = np.flatnonzero(since % half == 0)
-    ends = np.append(starts[1:], len(place)) - 1
+    numbers, offsets, lengths = (np.array(column) for column in zip(*((n, at, len(piece)) for n, at, piece in pieces)))
+    first = np.cumsum(lengths) - lengths  # of each piece in the joined data
+    fresh = np.zeros(len(data), bool)
+    fresh[1 : len(lowest)] = lowest[1:] != lowest[:-1]
+    fresh[first] = True
+    starts = np.flatnonzero(fresh)
+    piece = np.searchsorted(first, starts, "right") - 1
+    # passages do not go on from one piece to the next
+    sizes = np.minimum(np.append(starts[1:], len(data)), (first + lengths)[piece] - length + 1) - starts
+    starts, piece, sizes = (values[sizes > 0] for values in (starts, piece, sizes))
+    parts = -(-sizes // half)
+    within = count_up(parts) * half
+    starts, piece, sizes = (np.repeat(values, parts) for values in (starts, piece, sizes))
+    starts, sizes = starts + within, np.minimum(sizes - within, half)
     rest = length - half
-    passages = pair(halves[place], halves[place + rest])
-    contents = pair(passages[starts], pair(halves[place[ends] + rest], (ends - starts).astype(np.uint64)))
-    numbers, offsets = (np.array([piece[k] for piece in pieces]) for k in (0, 1))
+    last = halves[starts + sizes - 1 + rest]
     return Block(
-        anchors=anchor[starts],
-        contents=contents,
+        anchors=lowest[starts],
+        contents=pair(halves[starts], pair(last, sizes.astype(np.uint64))),
+        text=numbers[piece],
+        at=offsets[piece] + starts - first[piece],
         starts=starts,
-        passages=passages,
-        text=np.repeat(numbers, sizes),
-        at=np.repeat(offsets, sizes) + within,
+        sizes=sizes,
+        halves=halves,
+        rest=rest,
     )

@@ -146,8 +146,9 @@ def passes(rules: list[Rule], stats: Mapping[str, Column]) -> Column:
 def keep_good(docs: DataFrame, rules: list[Rule] = BASE_RULES + FURTHER_RULES) -> DataFrame:
     """The documents that pass all rules.  Null and empty texts are too short to pass."""
     ordered = by_rejection_per_cost(docs, rules)
-    prepared = with_words(docs)
-    return prepared.where(passes(ordered, statistics(F.col("_text"), F.col("_words")))).select(docs.columns)
+    # the whole row stays apart, so its columns may have any name
+    prepared = with_words(docs.select(F.struct("*").alias("doc"), "text"))
+    return prepared.where(passes(ordered, statistics(F.col("_text"), F.col("_words")))).select("doc.*")
 
 
 def judge(docs: DataFrame) -> DataFrame:

@@ -12,7 +12,8 @@ would take many times the corpus in shuffled data, so three rounds narrow it dow
 
 Texts are written once and stay where they are.  A round sends packed ranks from each file
 to buckets, where they are sorted, and the verdicts back to the file.  A rank leaves a file
-once, so a passage that a large share of all documents holds does not pile up in a bucket.
+once, with the smallest and largest value that goes with it, so a passage that a large share
+of all documents holds does not pile up in a bucket, whatever surrounds it.
 """
 
 from __future__ import annotations
@@ -26,7 +27,7 @@ import pyarrow.parquet as pq
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.llm.passages import Block, blocks, mix, pair
+from tillstar.llm.passages import Block, blocks, mix
 from tillstar.llm.tables import new_folder, open_filesystem, read, stored, text_or_empty
 
 LENGTH = 50
@@ -35,6 +36,7 @@ ROWS_AT_ONCE = 1000
 RANK_BYTES = 6  # of an anchor; two that differ only beyond are told apart in later rounds
 PACKS = "bucket int, file string, round int, ranks binary, others binary, docs binary, flags binary"
 NOTHING = b""
+ANCHORS, RUNS, PASSAGES, MIXED = 1, 2, 3, 4  # what packs are about
 
 
 def _pack(file: str, number: int, ranks, others=None, docs=None, flags=None, bucket: int = 0) -> dict:
@@ -69,13 +71,13 @@ def _lengthen(packed: np.ndarray) -> np.ndarray:
     return whole.view(np.uint64).ravel()
 
 
-def _deal(file: str, number: int, buckets: int, keys: np.ndarray, columns: dict[str, np.ndarray]) -> pa.Table:
-    """Packs of ``columns``, one for each bucket that the keys fall into."""
-    bucket = (mix(keys) % np.uint64(buckets)).astype(np.int64)
+def _deal(file: str, number: int, buckets: range, keys: np.ndarray, columns: dict[str, np.ndarray]) -> list[dict]:
+    """Packs of ``columns``, one for each of the ``buckets`` that the keys fall into."""
+    bucket = (mix(keys) % np.uint64(len(buckets))).astype(np.int64)
     order = np.argsort(bucket, kind="stable")
-    ends = np.searchsorted(bucket[order], np.arange(buckets + 1))
-    parts = [(b, order[ends[b] : ends[b + 1]]) for b in range(buckets) if ends[b] < ends[b + 1]]
-    return _table([_pack(file, number, bucket=b, **{k: v[at] for k, v in columns.items()}) for b, at in parts])
+    ends = np.searchsorted(bucket[order], np.arange(len(buckets) + 1))
+    parts = [(b, order[i:j]) for b, i, j in zip(buckets, ends, ends[1:]) if i < j]
+    return [_pack(file, number, bucket=b, **{k: v[at] for k, v in columns.items()}) for b, at in parts]
 
 
 class Verdicts:
@@ -84,29 +86,43 @@ class Verdicts:
     def __init__(self, packs: pa.Table, length: int):
         self.length = length
         number = packs.column("round").to_numpy()
-        of = [packs.filter(pa.array(number == k)) for k in range(4)]
-        self.shared = np.sort(_lengthen(_column(of[1], "ranks", np.uint8)))
-        contents = _column(of[2], "ranks", np.uint64)
-        order = np.argsort(contents)
-        self.contents, self.first = contents[order], _column(of[2], "docs", np.int64)[order]
-        self.mixed = _column(of[2], "flags", bool)[order]
-        self.repeated = np.sort(_column(of[3], "ranks", np.uint64))
+        of = {k: packs.filter(pa.array(number == k)) for k in (ANCHORS, RUNS, PASSAGES, MIXED)}
+        self.shared, self.mixed = (np.sort(_lengthen(_column(of[k], "ranks", np.uint8))) for k in (ANCHORS, MIXED))
+        self.runs, self.passages = (self._firsts(of[k]) for k in (RUNS, PASSAGES))
+
+    def _firsts(self, packs: pa.Table) -> tuple[np.ndarray, np.ndarray]:
+        ranks, first = _column(packs, "ranks", np.uint64), _column(packs, "docs", np.int64)
+        order = np.argsort(ranks)
+        return ranks[order], first[order]
 
     def shared_runs(self, block: Block) -> np.ndarray:
-        return _within(_lengthen(_shorten(block.anchors).ravel()), self.shared)
+        return _within(_short_ranks(block.anchors), self.shared)
 
     def judged(self, block: Block, doc_ids: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Runs that an earlier document has whole, and passages that must be looked up.
+        """Runs that an earlier document has whole, and runs whose passages must be looked up.
 
         ``doc_ids`` has the id of every numbered text.
         """
         known = self.shared_runs(block)
-        at = np.searchsorted(self.contents, block.contents[known])
-        own = doc_ids[block.text[block.starts[known]]]
+        contents, first = self.runs
+        own = doc_ids[block.text[known]]
+        is_earlier = first[np.searchsorted(contents, block.contents[known])] < own
         earlier, unsure = known.copy(), known.copy()
-        earlier[known] = self.first[at] < own
-        unsure[known] = self.mixed[at] & (self.first[at] == own)
-        return earlier, block.of_runs(unsure)
+        earlier[known] = is_earlier
+        unsure[known] = ~is_earlier & _within(_short_ranks(block.anchors[known]), self.mixed)
+        return earlier, unsure
+
+    def repeated(self, passages: np.ndarray, docs: np.ndarray) -> np.ndarray:
+        """Which of the passages that were looked up an earlier document has."""
+        ranks, first = self.passages
+        found = _within(passages, ranks)
+        found[found] = first[np.searchsorted(ranks, passages[found])] < docs[found]
+        return found
+
+
+def _short_ranks(ranks: np.ndarray) -> np.ndarray:
+    """Ranks as they are after they were sent in ``RANK_BYTES``."""
+    return _lengthen(_shorten(ranks).ravel())
 
 
 def _within(values: np.ndarray, found: np.ndarray) -> np.ndarray:
@@ -141,12 +157,17 @@ def _joined(parts: list[tuple[np.ndarray, ...]]) -> list[np.ndarray]:
     return [np.concatenate(column) for column in zip(*parts)]
 
 
-def _first_of(ranks: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Different ranks, the smallest document of each, and the rank number of every entry."""
-    different, number = np.unique(ranks, return_inverse=True)
-    first = np.full(len(different), np.iinfo(np.int64).max)
-    np.minimum.at(first, number, docs)
-    return different, first, number
+def _ends(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Different keys, each with its smallest and largest value."""
+    order = np.lexsort((values, keys))
+    keys, values = keys[order], values[order]
+    fresh = np.flatnonzero(np.append(True, keys[1:] != keys[:-1])) if len(keys) else np.zeros(0, np.int64)
+    return keys[fresh], values[fresh], values[np.append(fresh[1:], len(keys))[: len(fresh)] - 1]
+
+
+def _all_ends(parts: list[tuple[np.ndarray, ...]]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    keys, low, high = _joined(parts)
+    return _ends(np.append(keys, keys), np.append(low, high))
 
 
 def _ask(number: int, buckets: int, length: int) -> Callable[[pa.Table, pa.Table], pa.Table]:
@@ -155,36 +176,30 @@ def _ask(number: int, buckets: int, length: int) -> Callable[[pa.Table, pa.Table
     def ask(chosen: pa.Table, packs: pa.Table) -> pa.Table:
         if not chosen.num_rows:
             return _table([])
-        verdicts, parts, file = Verdicts(packs, length), [], chosen.column("file")[0].as_py()
+        verdicts, parts, around, file = Verdicts(packs, length), [], [], chosen.column("file")[0].as_py()
         for doc_ids, block in _each_block(chosen, length):
             docs = doc_ids[block.text]
-            if number == 1:
-                anchors = _lengthen(_shorten(block.anchors).ravel())
-                entries = np.unique(np.stack([anchors, block.text[block.starts].astype(np.uint64)]), axis=1)
-                parts.append((entries[0], doc_ids[entries[1].astype(np.int64)]))
-            elif number == 2:
+            if number == ANCHORS:
+                parts.append(_ends(_short_ranks(block.anchors), docs))
+            elif number == RUNS:
                 shared = verdicts.shared_runs(block)
-                contents, at = np.unique(block.contents[shared], return_index=True)
-                _, first, _ = _first_of(block.contents[shared], docs[block.starts[shared]])
-                parts.append((contents, block.anchors[shared][at], first))
+                parts.append(_ends(block.contents[shared], docs[shared]))
+                around.append(_ends(_short_ranks(block.anchors[shared]), block.contents[shared]))
             else:
                 _, unsure = verdicts.judged(block, doc_ids)
-                parts.append((block.passages[unsure], docs[unsure]))
+                ranks, run, _ = block.passages(unsure)
+                parts.append(_ends(ranks, docs[run]))
         if not parts:
             return _table([])
-        if number == 1:
-            ranks, docs = _joined(parts)
-            different, first, at = _first_of(ranks, docs)
-            last = np.full(len(different), np.iinfo(np.int64).min)
-            np.maximum.at(last, at, docs)
-            return _deal(file, 1, buckets, different, {"ranks": _shorten(different), "flags": first < last})
-        if number == 2:
-            contents, anchors, docs = _joined(parts)
-            different, first, _ = _first_of(contents, docs)
-            _, at = np.unique(contents, return_index=True)
-            return _deal(file, 2, buckets, anchors[at], {"ranks": different, "others": anchors[at], "docs": first})
-        ranks, docs = _joined(parts)
-        return _deal(file, 3, buckets, ranks, {"ranks": ranks, "docs": docs})
+        ranks, first, last = _all_ends(parts)
+        if number == ANCHORS:
+            return _table(_deal(file, ANCHORS, range(buckets), ranks, {"ranks": _shorten(ranks), "flags": first < last}))
+        sent = _deal(file, number, range(buckets), ranks, {"ranks": ranks, "docs": first, "flags": first < last})
+        if number == RUNS:
+            anchors, low, high = _all_ends(around)
+            columns = {"ranks": _shorten(anchors), "others": low, "docs": high}
+            sent += _deal(file, MIXED, range(buckets, 2 * buckets), anchors, columns)
+        return _table(sent)
 
     return ask
 
@@ -192,28 +207,23 @@ def _ask(number: int, buckets: int, length: int) -> Callable[[pa.Table, pa.Table
 def _sort(asked: pa.Table) -> pa.Table:
     """Sort the ranks of one bucket and tell each file what it needs to know."""
     number, files = asked.column("round")[0].as_py(), asked.column("file").to_pylist()
-    width = RANK_BYTES if number == 1 else 8
-    sizes = [len(ranks) // width for ranks in asked.column("ranks").to_pylist()]
+    short = number in (ANCHORS, MIXED)
+    sizes = [len(ranks) // (RANK_BYTES if short else 8) for ranks in asked.column("ranks").to_pylist()]
     ends = np.cumsum([0, *sizes])
-    if number == 1:
-        ranks = _lengthen(_column(asked, "ranks", np.uint8))
-        _, at, counts = np.unique(ranks, return_inverse=True, return_counts=True)
+    ranks = _lengthen(_column(asked, "ranks", np.uint8)) if short else _column(asked, "ranks", np.uint64)
+    columns = {"ranks": _shorten(ranks) if short else ranks}
+    if number == MIXED:  # anchors that occur in different runs
+        low, high = _column(asked, "others", np.uint64), _column(asked, "docs", np.uint64)
+        anchors, low, high = _ends(np.append(ranks, ranks), np.append(low, high))
+        told = (low < high)[np.searchsorted(anchors, ranks)]
+    else:
+        different, at, counts = np.unique(ranks, return_inverse=True, return_counts=True)
         several = counts > 1
         several[at[_column(asked, "flags", bool)]] = True
-        told = several[at]
-        columns = {"ranks": _shorten(ranks)}
-    elif number == 2:
-        ranks, anchors = (_column(asked, c, np.uint64) for c in ("ranks", "others"))
-        _, first, at = _first_of(ranks, _column(asked, "docs", np.int64))
-        _, one = np.unique(ranks, return_index=True)
-        _, anchor_at, counts = np.unique(anchors[one], return_inverse=True, return_counts=True)
-        told = np.ones(len(ranks), bool)
-        columns = {"ranks": ranks, "docs": first[at], "flags": (counts[anchor_at] > 1)[at]}
-    else:
-        ranks, docs = _column(asked, "ranks", np.uint64), _column(asked, "docs", np.int64)
-        _, first, at = _first_of(ranks, docs)
-        told = first[at] < docs
-        columns = {"ranks": pair(ranks, docs.view(np.uint64))}
+        told = several[at] if number != RUNS else np.ones(len(ranks), bool)
+        if number != ANCHORS:
+            _, first, _ = _ends(ranks, _column(asked, "docs", np.int64))
+            columns["docs"] = first[at]
     parts = [(file, np.flatnonzero(told[a:b]) + a) for file, a, b in zip(files, ends, ends[1:])]
     return _table([_pack(file, number, **{k: v[at] for k, v in columns.items()}) for file, at in parts if len(at)])
 
@@ -257,13 +267,14 @@ def _cut_texts(length: int, with_text: bool) -> Callable[[pa.Table, pa.Table], p
             found: list[list[np.ndarray]] = [[] for _ in texts]
             for block in blocks(texts, length):
                 earlier, unsure = verdicts.judged(block, doc_ids)
-                repeated = block.of_runs(earlier)
-                keys = pair(block.passages[unsure], doc_ids[block.text[unsure]].view(np.uint64))
-                repeated[unsure] |= _within(keys, verdicts.repeated)
-                at = np.flatnonzero(repeated)
-                edges = np.flatnonzero(np.diff(block.text[at])) + 1
-                for part in np.split(at, edges) if len(at) else ():
-                    found[block.text[part[0]]].append(block.at[part])
+                ranks, run, at = block.passages(earlier | unsure)
+                repeated = earlier[run]
+                text = block.text[run]
+                repeated[~repeated] = verdicts.repeated(ranks[~repeated], doc_ids[text[~repeated]])
+                text, at = text[repeated], at[repeated]
+                edges = np.flatnonzero(np.diff(text)) + 1
+                for number, part in zip(text[np.append(0, edges)].tolist() if len(text) else (), np.split(at, edges)):
+                    found[number].append(part)
             for row, text, starts in zip(rows.tolist(), texts, found):
                 removed = spans(np.concatenate(starts), length) if starts else []
                 kept = cut(text, removed)
@@ -294,11 +305,12 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept_text"] * with_text]
     kept = [c for c in docs.columns if c not in added]
     path = new_folder(spark, "texts")
-    docs.select(*kept, text_or_empty().alias("_text")).write.option("compression", "zstd").parquet(path)
+    # the whole row stays apart, so its columns may have any name
+    docs.select(F.struct(*kept).alias("doc"), text_or_empty().alias("_text")).write.option("compression", "zstd").parquet(path)
     texts = spark.read.parquet(path).withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
     digest = F.md5(F.col("_text").cast("binary"))
     index = stored(
-        texts.select("_file", "_row", F.col("doc_id").alias("_doc"), digest.alias("_digest"), F.octet_length("_text").cast("long").alias("n_bytes")),
+        texts.select("_file", "_row", F.col("doc.doc_id").alias("_doc"), digest.alias("_digest"), F.octet_length("_text").cast("long").alias("n_bytes")),
         "text-index",
     )
     # of equal texts only the first can hold anything new
@@ -317,7 +329,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
 
     buckets = -(-(firsts.agg(F.sum("n_bytes")).first()[0] or 0) // BYTES_PER_BUCKET) or 1
     verdicts = spark.createDataFrame([], PACKS)
-    for number in (1, 2, 3):
+    for number in (ANCHORS, RUNS, PASSAGES):
         asked = by_file(chosen).cogroup(by_file(verdicts)).applyInArrow(_ask(number, buckets, length), PACKS)
         told = asked.groupBy("bucket").applyInArrow(_sort, PACKS)
         verdicts = verdicts.unionByName(stored(told, "verdicts"))
@@ -337,14 +349,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
         F.when(later, F.lit(1)).otherwise(F.col("n_spans")).cast("long").alias("n_spans"),
         F.when(later, F.sha2(F.lit(""), 256)).otherwise(F.col("kept_sha256")).alias("kept_sha256"),
     )
-    found = texts.select(*kept, "_file", "_row").join(by_row, ["_file", "_row"])
+    found = texts.select("doc", "_file", "_row").join(by_row, ["_file", "_row"])
     if with_text:  # texts move once, after everything else is known
         text = cut_texts.select(
             F.col("file").alias("_first_file"), F.col("row").alias("_first_row"), F.col("kept_text").alias("_kept_text")
         )
         shown = F.when(F.col("_later"), F.lit("")).otherwise(F.col("_kept_text"))
         found = found.join(text, ["_first_file", "_first_row"]).withColumn("kept_text", shown)
-    return found.select(*kept, *added)
+    return found.select("doc.*", *added)
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
