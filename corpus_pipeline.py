@@ -13,14 +13,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.llm import classifier, packing, quality_rules, repeats, simhash
-from tillstar.llm.tables import read, stored, tokenizer_file
+from tillstar.llm.tables import free_name, read, stored, tokenizer_file
 
 
 def accept_by_score(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that the quality classifier rejects."""
     weights = classifier.fit_quality(docs, read(spark, folder, "labels"))
-    scored = classifier.score(docs, weights, "_score")
-    return scored.where(F.col("_score") >= classifier.ACCEPTED).select(docs.columns)
+    score = free_name(docs, "score")
+    scored = classifier.score(docs, weights, score)
+    return scored.where(F.col(score) >= classifier.ACCEPTED).select(docs.columns)
 
 
 def accept_by_rules(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -39,8 +40,8 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut passages that an earlier document has; documents with nothing else left go."""
     known = docs.where("doc_id IS NOT NULL")
-    cut = repeats.remove_repeats(known.withColumn("_had_text", F.length("text") > 0))
-    left = cut.where(~F.coalesce("_had_text", F.lit(False)) | (F.col("kept_text") != ""))
+    cut = repeats.remove_repeats(known)
+    left = cut.where((F.col("n_bytes") == 0) | (F.col("kept_text") != ""))
     new = {"text": F.col("kept_text"), "n_chars": F.length("kept_text").cast("long")}
     kept = left.withColumns({name: value for name, value in new.items() if name in docs.columns}).select(docs.columns)
     return kept.unionByName(docs.where("doc_id IS NULL"))
