@@ -40,3 +40,13 @@ def test_documents_without_id_stay(spark):
         docs = corpus_pipeline.stored(stage(spark, docs, ""), "test")
         assert sorted((r.doc_id or 0, r.text) for r in docs.collect()) == [(0, "short"), (0, text), (1, text)]
     assert sorted(r.doc_id or 0 for r in corpus_pipeline.pack(spark, docs, "").collect()) == [0, 0, 1]
+
+
+def test_columns_of_any_name(spark):
+    text = " ".join(f"word{k}" for k in range(60))  # made up
+    names = ["_text", "_words", "_once", "doc", "_file", "_row", "_digest", "score", "file", "row", "_later"]
+    docs = spark.createDataFrame([(1, text, *names), (2, f"{text} more", *names)], ["doc_id", "text", *names])
+    for stage in (corpus_pipeline.accept_by_rules, corpus_pipeline.keep_one_of_near_copies, corpus_pipeline.cut_repeated_passages):
+        docs = corpus_pipeline.stored(stage(spark, docs, ""), "test")
+        assert docs.columns == ["doc_id", "text", *names]
+        assert docs.count() and {tuple(r)[2:] for r in docs.collect()} == {tuple(names)}
