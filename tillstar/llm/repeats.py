@@ -140,10 +140,10 @@ def _texts(chosen: pa.Table) -> Iterator[tuple[np.ndarray, np.ndarray, list[byte
     system, name = open_filesystem(chosen.column("file")[0].as_py())
     with system.open_input_file(name) as source:
         start = 0
-        for batch in pq.ParquetFile(source).iter_batches(ROWS_AT_ONCE, columns=["_text"]):
+        for batch in pq.ParquetFile(source).iter_batches(ROWS_AT_ONCE, columns=["text"]):
             part = slice(*np.searchsorted(rows, [start, start + batch.num_rows]))
             texts = batch.column(0).take(pa.array(rows[part] - start)).cast(pa.binary()).to_pylist()
-            yield rows[part], doc_ids[part], texts
+            yield rows[part], doc_ids[part], [text or b"" for text in texts]
             start += batch.num_rows
 
 
@@ -305,12 +305,13 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
     added = ["n_bytes", "n_removed", "n_spans", "kept_sha256", *["kept_text"] * with_text]
     kept = [c for c in docs.columns if c not in added]
     path = new_folder(spark, "texts")
-    # the whole row stays apart, so its columns may have any name
-    docs.select(F.struct(*kept).alias("doc"), text_or_empty().alias("_text")).write.option("compression", "zstd").parquet(path)
+    # other columns stay apart, so they may have any name
+    others = F.struct(*[c for c in kept if c != "text"]).alias("doc")
+    docs.select(others, "text").write.option("compression", "zstd").parquet(path)
     texts = spark.read.parquet(path).withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
-    digest = F.md5(F.col("_text").cast("binary"))
+    digest = F.md5(text_or_empty().cast("binary"))
     index = stored(
-        texts.select("_file", "_row", F.col("doc.doc_id").alias("_doc"), digest.alias("_digest"), F.octet_length("_text").cast("long").alias("n_bytes")),
+        texts.select("_file", "_row", F.col("doc.doc_id").alias("_doc"), digest.alias("_digest"), F.octet_length(text_or_empty()).cast("long").alias("n_bytes")),
         "text-index",
     )
     # of equal texts only the first can hold anything new
@@ -349,14 +350,14 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
         F.when(later, F.lit(1)).otherwise(F.col("n_spans")).cast("long").alias("n_spans"),
         F.when(later, F.sha2(F.lit(""), 256)).otherwise(F.col("kept_sha256")).alias("kept_sha256"),
     )
-    found = texts.select("doc", "_file", "_row").join(by_row, ["_file", "_row"])
+    found = texts.select("doc", "text", "_file", "_row").join(by_row, ["_file", "_row"])
     if with_text:  # texts move once, after everything else is known
         text = cut_texts.select(
             F.col("file").alias("_first_file"), F.col("row").alias("_first_row"), F.col("kept_text").alias("_kept_text")
         )
         shown = F.when(F.col("_later"), F.lit("")).otherwise(F.col("_kept_text"))
         found = found.join(text, ["_first_file", "_first_row"]).withColumn("kept_text", shown)
-    return found.select("doc.*", *added)
+    return found.select(*["text" if c == "text" else F.col("doc").getField(c).alias(c) for c in kept], *added)
 
 
 def run_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
