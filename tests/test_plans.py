@@ -30,14 +30,14 @@ def test_report_scan_reads_only_needed_columns(spark, sf001):
 def test_fact_joins_are_broadcast_and_keep_staging_unshuffled(spark, sf001):
     orders = staged_orders(spark, sf001)
     w = Warehouse.fresh(spark, "plan_star")
-    counts = {r[0]: r[1] for r in star.refresh_star(orders, w).collect()}
+    star.refresh_star(orders, w)
     dims = {n: w.read(star.STAR_TABLES[n]) for n in ("customer_dim", "shipping_dim", "geo_dim", "product_dim")}
     fact = star.sales_fact(orders, dims["customer_dim"], dims["shipping_dim"], dims["geo_dim"],
-                           dims["product_dim"], dim_rows=counts)
+                           dims["product_dim"])
     plan = plan_of(fact)
     assert "SortMergeJoin" not in plan and plan.count("BroadcastHashJoin") >= 5
     assert not any(f in plan for f in FORBIDDEN)
-    # the only exchanges are over the per-partition counts, never over the lines
+    # the only exchanges are over the counts per file, never over the lines
     for line in plan.splitlines():
         if "Exchange hashpartitioning" in line:
             assert "_ts_part" in line

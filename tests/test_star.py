@@ -170,6 +170,6 @@ def test_fact_keys_belong_to_the_lines_own_members(built):
 def test_fact_numbering_for_shuffled_input(spark, sf0001):
     orders = staged_orders(spark, sf0001).repartition(5, "customer_id")
     w = Warehouse.fresh(spark, "shuffled_star")
-    star.refresh_star(orders, w, stable_input=False)
+    star.refresh_star(orders, w)
     ids = sorted(r[0] for r in w.read(star.STAR_TABLES["sales_fact"]).select("sales_id").collect())
     assert ids == list(range(101, 101 + orders.count()))

@@ -6,9 +6,9 @@ key in source order wins; a key already stored is skipped.
 Finding the first row per key is an aggregate (``min_by`` over the source
 order), so a key repeated many times is reduced map-side before the shuffle
 and never gathered into one task.  Skipping stored keys avoids shuffling the
-(large) target: when the batch holds at most ``BROADCAST_KEYS`` distinct keys
-(counted, not assumed) the batch keys are broadcast into a scan of the
-target's key column; otherwise both sides are shuffled on the key.
+(large) target: when the batch's distinct keys take at most ``BROADCAST_BYTES``
+(measured, not assumed) they are broadcast into a scan of the target's key
+column; otherwise both sides are shuffled on the key.
 """
 
 from __future__ import annotations
@@ -16,8 +16,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Most batch keys broadcast into a scan of the stored keys.
-BROADCAST_KEYS = 10_000_000
+# Most bytes of batch keys that are broadcast into a scan of the stored keys.
+BROADCAST_BYTES = 64 << 20
+ROW_BYTES = 16  # of a broadcast row besides its values
 
 
 def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame:
@@ -28,6 +29,14 @@ def first_per_key(df: DataFrame, keys: list[str], order: list[str]) -> DataFrame
     return picked.select(*df.columns)
 
 
+def broadcast_bytes(df: DataFrame) -> int:
+    """About how many bytes the rows of ``df`` take when they are broadcast."""
+    width = F.lit(ROW_BYTES).cast("long")
+    for column in df.columns:
+        width = width + F.coalesce(F.octet_length(F.col(column).cast("string")), F.lit(0)) + 8
+    return df.agg(F.sum(width)).first()[0] or 0
+
+
 def stored_keys_among(stored: DataFrame, batch_keys: DataFrame, keys: list[str]) -> DataFrame:
     """Keys of ``batch_keys`` that ``stored`` already holds (distinct).
 
@@ -36,8 +45,7 @@ def stored_keys_among(stored: DataFrame, batch_keys: DataFrame, keys: list[str])
     back to a large table never shuffles that table.
     """
     distinct_batch = batch_keys.select(*keys).distinct()
-    n = distinct_batch.count()
-    small = n <= BROADCAST_KEYS
+    small = broadcast_bytes(distinct_batch) <= BROADCAST_BYTES
     side = F.broadcast(distinct_batch) if small else distinct_batch
     present = stored.select(*keys).join(side, keys, "left_semi").distinct()
     return F.broadcast(present) if small else present

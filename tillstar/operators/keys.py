@@ -19,6 +19,7 @@ and is always a gap-free permutation of ``start .. start+n-1``.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -95,6 +96,30 @@ def number_rows(
     )
 
 
+def from_files(df: DataFrame) -> bool:
+    """Whether every row of ``df`` still knows its place in the file it was read from."""
+    try:
+        return "row_index" in df.select("_metadata.row_index").columns
+    except AnalysisException:
+        return False
+
+
+def number_file_rows(df: DataFrame, key: str, start: int = 101) -> DataFrame:
+    """Add a gap-free ``key`` that numbers the rows of whole files in order of file and row.
+
+    A row's place in its file does not depend on how a scan is split, so the files can be
+    read again at any time, by any number of tasks, and every row keeps its number.
+    """
+    placed = df.select("*", F.col("_metadata.file_path").alias(_PART), F.col("_metadata.row_index").alias(_POS))
+    earlier = Window.orderBy(_PART).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = placed.groupBy(_PART).agg(F.count("*").alias("_n")).select(
+        _PART, F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias(_OFFSET)
+    )
+    # one row per file
+    numbered = placed.join(F.broadcast(offsets), _PART)
+    return numbered.withColumn(key, F.lit(start).cast("long") + F.col(_OFFSET) + F.col(_POS)).drop(_PART, _POS, _OFFSET)
+
+
 def distinct_members(df: DataFrame, columns: list[str]) -> DataFrame:
     """Distinct tuples of ``columns``; nulls compare equal (SQL DISTINCT semantics).
 

@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 from tillstar.operators import clean, validate
 from tillstar.plans import loads
 from tillstar.plans.audit_log import RunLog
-from tillstar.plans.star import STAR_TABLES, customer_dim
+from tillstar.plans.star import STAR_TABLES, add_load, customer_dim, described_fact, refresh_star
+from tillstar.schemas import SHEET_ROW_SCHEMA
+from tillstar.sources.buckets import BucketedWarehouse
 from tillstar.sources.catalog import declared_keys, declared_schema_rows
 from tillstar.sources.tables import Warehouse, read_input
 
@@ -30,7 +32,8 @@ def _warehouse(spark: SparkSession, folder: str, label: str) -> Warehouse:
 def orders_load(
     spark: SparkSession, folder: str, label: str, impute: bool = True, audit: bool = True, **kw
 ) -> tuple[Warehouse, loads.OrdersLoad]:
-    rows, headers, tc = _inputs(spark, folder, "sheet_orders", "sheet_headers", "target_columns")
+    headers, tc = _inputs(spark, folder, "sheet_headers", "target_columns")
+    rows = read_input(spark, folder, "sheet_orders", SHEET_ROW_SCHEMA)
     w = _warehouse(spark, folder, label)
     recorder = RunLog(w).recorder(1001, "orders_load") if audit else None
     return w, loads.load_orders(rows, headers, tc, w, impute=impute, audit=recorder, **kw)
@@ -177,6 +180,37 @@ def run_incremental_dim_merge(spark: SparkSession, folder: str) -> DataFrame:
     return w.read(table)
 
 
+def run_incremental_star_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The whole fact, with its members' columns, after one Orders load was added to the star.
+
+    The load is added twice; the second time changes nothing.
+    """
+    (staged,) = _inputs(spark, folder, "staged_orders")
+    w, result = orders_load(spark, folder, "incremental_star")
+    refresh_star(staged, w)
+    audit = RunLog(w).recorder(1002, "sales_fact_load")
+    for _ in range(2):
+        add_load(loads.loaded_lines(w, result.load_id), result.load_id, w, audit)
+    return described_fact(w)
+
+
+def run_staging_buckets(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging kept in buckets by ``row_id``, after an Orders load that read touched buckets only."""
+    headers, tc, staged = _inputs(spark, folder, "sheet_headers", "target_columns", "staged_orders")
+    rows = read_input(spark, folder, "sheet_orders", SHEET_ROW_SCHEMA)
+    fresh = Warehouse.fresh(spark, "staging_buckets")
+    w = loads.staging_warehouse(spark, BucketedWarehouse(spark, fresh.root, {loads.ORDERS_TABLE: "row_id"}))
+    w.append(loads.ORDERS_TABLE, staged)
+    loads.load_orders(rows, headers, tc, w)
+    return w.with_bucket(loads.ORDERS_TABLE)
+
+
+def run_order_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
+    """The log of accepted and rejected workbooks that one Orders load wrote."""
+    w, _ = orders_load(spark, folder, "order_file_verdicts")
+    return w.read_appended(loads.VERDICTS_TABLE)
+
+
 # ------------------------------------------------------- table metadata
 AUDITED_TABLES = [
     "staged_orders", "sheet_orders", "sheet_headers", "returns_sheet",

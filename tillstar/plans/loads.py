@@ -20,9 +20,10 @@ resuming one that stopped, inserts nothing twice.
 
 from __future__ import annotations
 
+import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -126,13 +127,15 @@ def load_orders(
     warehouse: Warehouse,
     impute: bool = True,
     audit=None,
+    files_per_commit: int | None = None,
 ) -> OrdersLoad:
     """Load Orders sheet rows into ``staging.orders`` of ``warehouse``.
 
-    All files of a load are committed together, so readers never see part of a workbook,
-    and then recorded in the loaded-files ledger.  A restarted load skips files in the
-    ledger and, through the key check, rows that a stopped run already committed.
-    ``audit`` receives ``(steps, rows_count, error, failed_step)``.
+    Files are committed whole, oldest first, ``files_per_commit`` at a time (all at once by
+    default), and then recorded in the loaded-files ledger.  A restarted load goes on after
+    the last commit: it skips files in the ledger and, through the key check, rows that a
+    stopped run already committed.  The load's lines can be read again by its ``load_id``
+    (``loaded_lines``).  ``audit`` receives ``(steps, rows_count, error, failed_step)``.
 
     The batch's distinct rows are materialised once (a checkpoint in the
     shared folder); validation, the quarantine report and the append all
@@ -154,27 +157,46 @@ def load_orders(
             violations = validate.header_violations(batch_headers, cols).unionByName(
                 validate.cell_violations(batch, cols)
             )
-            warehouse.append(QUARANTINE_TABLE, violations.withColumn("load_id", F.lit(load_id)))
-            found = warehouse.read_appended(QUARANTINE_TABLE).where(F.col("load_id") == load_id)
+            warehouse.append(QUARANTINE_TABLE, violations.withColumn("load_id", F.lit(load_id)), name=load_id)
+            found = warehouse.read_append(QUARANTINE_TABLE, load_id)
             verdicts = verdicts_from_violations(batch, found).checkpoint()
             done = warehouse.read_appended(LOADED_FILES_TABLE).select("source_file")
             pending = verdicts.join(done, "source_file", "left_anti").checkpoint()
             warehouse.append(VERDICTS_TABLE, pending.withColumn("load_id", F.lit(load_id)))
-            accepted = pending.where("accepted").select("source_file")
+            accepted, commits = _commits(pending.where("accepted").select("source_file"), batch, files_per_commit)
             cleaned = clean.conform(clean.cut_text(batch, cols), SOURCED_STAGING)
 
         with job.step("insert_data"):
-            part = cleaned.join(accepted, "source_file", "left_semi").select(*cleaned.columns)
-            staged = warehouse.read_appended(ORDERS_TABLE)
-            inserted = rows_to_insert(part, staged, keys, SOURCE_ORDER).checkpoint()
-            warehouse.append(ORDERS_TABLE, inserted.select(*STAGING_SCHEMA.names))
-            warehouse.append(LOADED_FILES_TABLE, accepted.withColumn("load_id", F.lit(load_id)))
-
-        staging = warehouse.read_appended(ORDERS_TABLE)
-        job.rows_count = staging.count()
+            groups = []
+            for commit in range(commits):
+                files = accepted.where(F.col("commit") == commit).select("source_file")
+                part = cleaned.join(files, "source_file", "left_semi").select(*cleaned.columns)
+                staged = warehouse.read_among(ORDERS_TABLE, part)
+                groups.append(rows_to_insert(part, staged, keys, SOURCE_ORDER).checkpoint())
+                warehouse.append(ORDERS_TABLE, groups[-1].select(*STAGING_SCHEMA.names), name=f"{load_id}-{commit}")
+                warehouse.append(LOADED_FILES_TABLE, files.withColumn("load_id", F.lit(load_id)))
+            inserted = functools.reduce(DataFrame.unionByName, groups)
+            staging = warehouse.read_appended(ORDERS_TABLE)
+            job.rows_count = staging.count()
     return OrdersLoad(load_id, staging, inserted, verdicts)
 
 
+def _commits(accepted: DataFrame, batch: DataFrame, files_per_commit: int | None) -> tuple[DataFrame, int]:
+    """Accepted files with the number of their ``commit``, oldest first, and how many there are."""
+    if files_per_commit is None:
+        return accepted.withColumn("commit", F.lit(0)), 1
+    exported = batch.groupBy("source_file").agg(F.min("exported_at").alias("exported_at"))
+    # one row per file
+    nth = F.row_number().over(Window.orderBy("exported_at", "source_file")) - 1
+    numbered = accepted.join(exported, "source_file").withColumn("commit", F.floor(nth / files_per_commit)).checkpoint()
+    return numbered, (numbered.agg(F.max("commit")).first()[0] or 0) + 1
+
+
+def loaded_lines(warehouse: Warehouse, load_id: str) -> DataFrame:
+    """The staging lines that one load inserted, read from its own files only."""
+    return warehouse.read_append(ORDERS_TABLE, load_id)
+
+
 def verdicts_from_violations(batch: DataFrame, violations: DataFrame) -> DataFrame:
     """Per file of ``batch``: header_ok, violation counts by rule, and acceptance."""
     files = batch.select("source_file").distinct()

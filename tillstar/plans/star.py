@@ -13,15 +13,17 @@ Rebuild order (job 1002):
 Until step 4 readers keep seeing the previous star; a failure anywhere
 earlier leaves it untouched.
 
-Joins: dimensions whose row count is within ``BROADCAST_ROWS`` are broadcast
-(their size is checked on the written version, not assumed), so the
-staging lines are never shuffled and the fact keeps the scan's partitioning.
-Larger dimensions fall back to shuffle joins chosen by AQE.
+A later load can be added to the stored star (``add_load``): new members and new
+fact rows are published together, and nothing that is stored changes.
+
+Fact lines are numbered by their place in the staging files, before the joins, so
+Spark is free to join by broadcast or by shuffle, whatever the dimensions' size.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
+import functools
 import time
 from concurrent.futures import ThreadPoolExecutor
 
@@ -29,14 +31,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillstar.functions import date_key, month_label, week_day_name
-from tillstar.operators.keys import distinct_members, number_rows
+from tillstar.operators.keys import distinct_members, from_files, number_file_rows, number_rows
 from tillstar.plans.reports import staged_orders
 from tillstar.plans.steps import JobSteps
 from tillstar.sources.tables import Warehouse
 
-# Largest dimension (in rows) that is broadcast to every task of the fact build.
-BROADCAST_ROWS = 5_000_000
-
 # Measures of the fact must stay below these magnitudes (numeric(9,4) and numeric(21,16)).
 SALES_LIMIT = 100000
 PROFIT_LIMIT = 100000
@@ -146,35 +145,23 @@ def within_limit(c: Column, name: str, limit: int) -> Column:
     ).otherwise(c)
 
 
-def _maybe_broadcast(dim: DataFrame, rows: int | None) -> tuple[DataFrame, bool]:
-    if rows is not None and rows <= BROADCAST_ROWS:
-        return F.broadcast(dim), True
-    return dim, False
-
-
-def lookup_customer(orders: DataFrame, dim: DataFrame, rows: int | None = None) -> DataFrame:
+def lookup_customer(orders: DataFrame, dim: DataFrame) -> DataFrame:
     """Attach ``cust_id`` by exact (customer_id, customer_name)."""
-    d, _ = _maybe_broadcast(dim, rows)
-    return orders.join(d, ["customer_id", "customer_name"], "inner")
+    return orders.join(dim, ["customer_id", "customer_name"], "inner")
 
 
-def lookup_shipping(orders: DataFrame, dim: DataFrame, rows: int | None = None) -> DataFrame:
+def lookup_shipping(orders: DataFrame, dim: DataFrame) -> DataFrame:
     """Attach ``ship_id`` by ship_mode = shipping_mode."""
-    d, _ = _maybe_broadcast(dim.withColumnRenamed("shipping_mode", "ship_mode"), rows)
-    return orders.join(d, ["ship_mode"], "inner")
+    return orders.join(dim.withColumnRenamed("shipping_mode", "ship_mode"), ["ship_mode"], "inner")
 
 
-def lookup_product(orders: DataFrame, dim: DataFrame, rows: int | None = None) -> DataFrame:
+def lookup_product(orders: DataFrame, dim: DataFrame) -> DataFrame:
     """Attach ``prod_id`` matching all five product-dimension columns."""
-    d, _ = _maybe_broadcast(dim.withColumnRenamed("sub_category", "subcategory"), rows)
-    return orders.join(
-        d, ["product_id", "product_name", "category", "subcategory", "segment"], "inner"
-    )
+    columns = ["product_id", "product_name", "category", "subcategory", "segment"]
+    return orders.join(dim.withColumnRenamed("sub_category", "subcategory"), columns, "inner")
 
 
-def lookup_geo(
-    orders: DataFrame, dim: DataFrame, rows: int | None = None, null_safe: bool = True
-) -> DataFrame:
+def lookup_geo(orders: DataFrame, dim: DataFrame, null_safe: bool = True) -> DataFrame:
     """Attach ``geo_id``: exact country, city, state; postal codes compared as numbers.
 
     With ``null_safe`` (default) a line without a postal code matches the
@@ -188,7 +175,6 @@ def lookup_geo(
         F.col("state").alias("_g_state"),
         F.col("postal_code").cast("decimal(20,4)").alias("_g_code"),
     )
-    g, _ = _maybe_broadcast(g, rows)
     code = F.col("postal_code").cast("decimal(20,4)")
     code_match = code.eqNullSafe(F.col("_g_code")) if null_safe else code == F.col("_g_code")
     cond = (
@@ -206,28 +192,27 @@ def sales_fact(
     shipping: DataFrame,
     geography: DataFrame,
     products: DataFrame,
-    dim_rows: dict[str, int] | None = None,
     null_safe: bool = True,
-    stable_input: bool = True,
+    start: int = 101,
 ) -> DataFrame:
     """One row per staging line with surrogate keys, date keys and narrowed measures.
 
-    ``stable_input``: ``orders`` is a deterministic plan (a table scan with
-    narrow transformations), so it can be re-read with identical partitions.
-    Pass False for inputs that involve a shuffle; the fact is then
-    checkpointed before numbering.
+    ``sales_id`` counts gap-free from ``start``.  Lines read from files get it at the scan:
+    each meets exactly one member of every dimension, so none is lost later.  Other lines,
+    and a strict match that may drop some, are numbered after the joins.
     """
-    dim_rows = dim_rows or {}
-    lines = orders.select(
+    at_scan = null_safe and from_files(orders)
+    lines = (number_file_rows(orders, "sales_id", start) if at_scan else orders).select(
         "order_id", "order_date", "ship_date", "ship_mode", "customer_id", "customer_name",
         "segment", "country", "city", "state", "postal_code", "product_id", "category",
-        "subcategory", "product_name", "sales", "quantity", "discount", "profit",
+        "subcategory", "product_name", "sales", "quantity", "discount", "profit", *["sales_id"] * at_scan,
     )
-    joined = lookup_shipping(lines, shipping, dim_rows.get("shipping_dim"))
-    joined = lookup_geo(joined, geography, dim_rows.get("geo_dim"), null_safe=null_safe)
-    joined = lookup_product(joined, products, dim_rows.get("product_dim"))
-    joined = lookup_customer(joined, customers, dim_rows.get("customer_dim"))
+    joined = lookup_shipping(lines, shipping)
+    joined = lookup_geo(joined, geography, null_safe=null_safe)
+    joined = lookup_product(joined, products)
+    joined = lookup_customer(joined, customers)
     fact = joined.select(
+        *["sales_id"] * at_scan,
         "cust_id",
         date_key("order_date").alias("order_date_id"),
         date_key("ship_date").alias("ship_date_id"),
@@ -240,23 +225,8 @@ def sales_fact(
         F.round("quantity", 0).cast("int").alias("quantity"),
         F.round("discount", 2).cast("decimal(4,2)").alias("discount"),
     )
-    all_broadcast = all(
-        (dim_rows.get(k) is not None and dim_rows[k] <= BROADCAST_ROWS)
-        for k in ("shipping_dim", "geo_dim", "product_dim", "customer_dim")
-    )
-    # With every dimension broadcast the fact is the staging scan plus narrow
-    # operators, so it is recomputed identically and needs no checkpoint.  With
-    # null-safe matching each line meets exactly one member of every dimension
-    # (the dimensions are the distinct values of this same staging snapshot),
-    # so rows per partition can be counted on the bare scan: Parquet answers
-    # that from file footers, without a second pass through the joins.
-    keyed = number_rows(
-        fact,
-        "sales_id",
-        stable=all_broadcast and stable_input,
-        count_source=orders if (all_broadcast and null_safe and stable_input) else None,
-    )
-    return keyed.select(F.col("sales_id").cast("int"), *[c for c in fact.columns])
+    keyed = fact if at_scan else number_rows(fact, "sales_id", start)
+    return keyed.select(F.col("sales_id").cast("int"), *[c for c in fact.columns if c != "sales_id"])
 
 
 # -------------------------------------------------------------- rebuild
@@ -266,15 +236,13 @@ def refresh_star(
     null_safe: bool = True,
     audit=None,
     parallel: int = 5,
-    stable_input: bool = True,
 ) -> DataFrame:
     """Rebuild all six star tables from one staging snapshot and publish them together.
 
     The five dimensions are independent and are built as concurrent Spark
     jobs (``parallel`` at a time).  Returns ``(table_name, rows)`` for every
     written table.  ``audit`` is an optional callable receiving
-    ``(steps, fact_rows, error, failed_step)`` for the run log.  ``stable_input`` as for
-    ``sales_fact``.
+    ``(steps, fact_rows, error, failed_step)`` for the run log.
     """
     spark = orders.sparkSession
     job = JobSteps(audit)
@@ -311,9 +279,7 @@ def refresh_star(
                 written["shipping_dim"],
                 written["geo_dim"],
                 written["product_dim"],
-                dim_rows=rows,
                 null_safe=null_safe,
-                stable_input=stable_input,
             )
             table = STAR_TABLES["sales_fact"]
             versions[table], rows["sales_fact"] = warehouse.write_version(table, fact)
@@ -324,6 +290,81 @@ def refresh_star(
     )
 
 
+# ------------------------------------------------------------- additions
+# Per dimension: its key, its columns, and the staging columns they come from.
+MEMBERS = {
+    "customer_dim": ("cust_id", ["customer_id", "customer_name"], ["customer_id", "customer_name"]),
+    "shipping_dim": ("ship_id", ["shipping_mode"], ["ship_mode"]),
+    "geo_dim": ("geo_id", ["country", "city", "state", "postal_code"], ["country", "city", "state", "postal_code"]),
+    "product_dim": (
+        "prod_id",
+        ["product_id", "product_name", "category", "sub_category", "segment"],
+        ["product_id", "product_name", "category", "subcategory", "segment"],
+    ),
+}
+LOADS_TABLE = "data_mart_layer.star_loads"
+
+
+def new_members(lines: DataFrame, stored: DataFrame, name: str) -> DataFrame:
+    """Members of dimension ``name`` that ``lines`` have and ``stored`` lacks, keyed after the last.
+
+    Text is compared exactly, and null equals null.
+    """
+    key, columns, sources = MEMBERS[name]
+    types = stored.schema
+    found = distinct_members(lines.select(*[F.col(s).cast(types[c].dataType).alias(c) for s, c in zip(sources, columns)]), columns)
+    same = functools.reduce(lambda a, b: a & b, [found[c].eqNullSafe(stored[c]) for c in columns])
+    last = stored.agg(F.max(key)).first()[0] or 100
+    numbered = number_rows(found.join(stored, same, "left_anti"), key, last + 1, order_by=columns)
+    return numbered.select(F.col(key).cast("int").alias(key), *columns)
+
+
+def add_load(lines: DataFrame, load_id: str, warehouse: Warehouse, audit=None) -> int:
+    """Add the ``lines`` that one load brought to the stored star; returns the fact's row count.
+
+    New members, new fact rows and the note that this load is in are published by one mark:
+    readers see the star before or after, and a load that is in already adds nothing.  Stored
+    rows and keys never change.  ``audit`` as for ``refresh_star``.
+    """
+    job = JobSteps(audit)
+    with job.reported():
+        with job.step("check_load"):
+            fact_table = STAR_TABLES["sales_fact"]
+            stored = warehouse.read(fact_table)
+            known = warehouse.current_version(LOADS_TABLE)
+            is_in = bool(known and warehouse.read_version(LOADS_TABLE, known).where(F.col("load_id") == load_id).count())
+            job.rows_count = stored.count()
+        if is_in:
+            return job.rows_count
+        versions, dims = {}, {}
+        for name in MEMBERS:
+            with job.step(f"add_{name}"):
+                table = STAR_TABLES[name]
+                versions[table] = warehouse.write_addition(table, new_members(lines, warehouse.read(table), name))
+                dims[name] = warehouse.read_version(table, versions[table])
+        with job.step("add_sales_fact"):
+            order = [dims[name] for name in ("customer_dim", "shipping_dim", "geo_dim", "product_dim")]
+            last = stored.agg(F.max("sales_id")).first()[0] or 100
+            versions[fact_table] = warehouse.write_addition(fact_table, sales_fact(lines, *order, start=last + 1))
+            note = lines.sparkSession.createDataFrame([(load_id,)], "load_id string")
+            versions[LOADS_TABLE] = warehouse.write_addition(LOADS_TABLE, note)
+            job.rows_count = warehouse.read_version(fact_table, versions[fact_table]).count()
+            warehouse.publish(versions)
+    return job.rows_count
+
+
+def described_fact(warehouse: Warehouse) -> DataFrame:
+    """The stored fact with the columns of its members in place of their keys."""
+    fact = warehouse.read(STAR_TABLES["sales_fact"])
+    for name, (key, _, _) in MEMBERS.items():
+        fact = fact.join(warehouse.read(STAR_TABLES[name]), key)
+    return fact.select(
+        "sales_id", "order_date_id", "ship_date_id", "order_id", "customer_id", "customer_name", "product_id",
+        "product_name", "category", "sub_category", "segment", "shipping_mode", "country", "city", "state",
+        "postal_code", "sales", "profit", "quantity", "discount",
+    )
+
+
 # ------------------------------------------------------- star reports
 def star_sales_by_quarter_category(
     fact: DataFrame, calendar: DataFrame, products: DataFrame
@@ -431,8 +472,7 @@ def _dim_lookup(spark: SparkSession, folder: str, name: str, build, attach, cols
     warehouse = Warehouse.fresh(spark, name)
     warehouse.replace(STAR_TABLES[name], build(orders))
     dim = warehouse.read(STAR_TABLES[name])
-    rows = dim.count()
-    return attach(orders, dim, rows).select(*cols)
+    return attach(orders, dim).select(*cols)
 
 
 def run_lookup_customer(spark: SparkSession, folder: str) -> DataFrame:
@@ -507,10 +547,6 @@ select strftime(order_date, '%Y-%m') as month, count(*) as staging_lines, count(
 from staged_orders group by 1
 """
 
-DISTINCT_PLACES_SQL = """
-select distinct country, city, state, postal_code from staged_orders
-"""
-
 REFRESH_STAR_SQL = """
 select 'customer_dim' as table_name, count(*) as rows from (select distinct customer_id, customer_name from staged_orders)
 union all select 'shipping_dim', count(*) from (select distinct ship_mode from staged_orders)

@@ -13,7 +13,8 @@ Two kinds of warehouse table exist:
   appends a *publish mark* to the warehouse's publish log; readers resolve
   the newest published version.  Several tables (a whole star) are
   published by one append, so readers switch to all of them together, and
-  a failed refresh leaves the previous versions readable.
+  a failed refresh leaves the previous versions readable.  A version may also
+  add files to the one before it, so several tables can grow in one step.
 
 One writer per table at a time is assumed; concurrent loads into one table
 need an external lock.
@@ -30,9 +31,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 
-def read_input(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one Parquet input table ``<folder>/<name>.parquet``."""
-    return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
+def read_input(spark: SparkSession, folder: str, name: str, schema: T.StructType | None = None) -> DataFrame:
+    """Read one Parquet input table ``<folder>/<name>.parquet``, with a declared ``schema`` if given."""
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(f"{folder.rstrip('/')}/{name}.parquet")
 
 
 def shared_scratch(spark: SparkSession) -> str:
@@ -94,18 +96,19 @@ class Warehouse:
         empty = self.spark.createDataFrame([], schema)
         empty.write.mode("ignore").parquet(f"{self.location(table)}/data")
 
-    def append(self, table: str, rows: DataFrame) -> None:
+    def append(self, table: str, rows: DataFrame, name: str | None = None) -> None:
         """Append rows; files already stored are never touched.
 
         The new files are written aside and moved in as one folder, so readers see all of
-        the rows or none, also after a stop half way.
+        the rows or none, also after a stop half way.  A new ``name`` for the folder lets
+        ``read_append`` find these rows again.
         """
         schema = self._schemas.get(table)
         if schema is not None:
             rows = rows.select([F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])
-        version = new_version()
-        incoming = f"{self.location(table)}/_incoming/{version}"
-        rows.write.parquet(incoming)
+        version = name or new_version()
+        incoming = f"{self.location(table)}/_incoming/{new_version()}"
+        self._write(table, rows, incoming)
         context = self.spark.sparkContext
         source, folder = (
             context._jvm.org.apache.hadoop.fs.Path(path) for path in (incoming, f"{self.location(table)}/data")
@@ -115,6 +118,18 @@ class Warehouse:
         if not files.rename(source, context._jvm.org.apache.hadoop.fs.Path(folder, version)):
             raise OSError(f"could not move {incoming} into {folder}")
 
+    def _write(self, table: str, rows: DataFrame, path: str) -> None:
+        rows.write.parquet(path)
+
+    def read_append(self, table: str, name: str) -> DataFrame:
+        """The rows of the appends whose names begin with ``name``, without reading others."""
+        reader = self.spark.read.schema(self._schemas[table]).option("recursiveFileLookup", "true")
+        return reader.parquet(f"{self.location(table)}/data/{name}*")
+
+    def read_among(self, table: str, keys: DataFrame) -> DataFrame:
+        """Rows of an append table that may share a key with ``keys``: here all of them."""
+        return self.read_appended(table)
+
     def read_appended(self, table: str) -> DataFrame:
         """Current contents of an append table: its bases plus appended files."""
         schema = self._schemas.get(table)
@@ -136,9 +151,19 @@ class Warehouse:
         contents.write.mode("errorifexists").parquet(path)
         return version, self.spark.read.parquet(path).count()
 
+    def write_addition(self, table: str, rows: DataFrame) -> str:
+        """Write rows that a new, not yet published version adds to the current one."""
+        added, _ = self.write_version(table, rows)
+        current = self.current_version(table)
+        return f"{current}+{added}" if current else added
+
     def version_path(self, table: str, version: str) -> str:
         return f"{self.location(table)}/versions/{version}"
 
+    def read_version(self, table: str, version: str) -> DataFrame:
+        """A version, published or not, with all that it adds to earlier ones."""
+        return self.spark.read.parquet(*[self.version_path(table, part) for part in version.split("+")])
+
     def publish(self, versions: dict[str, str]) -> None:
         """Make written versions current, all tables in one atomic append to the publish log.
 
@@ -170,4 +195,4 @@ class Warehouse:
         version = self.current_version(table)
         if version is None:
             raise LookupError(f"table {table} has no published version under {self.root}")
-        return self.spark.read.parquet(self.version_path(table, version))
+        return self.read_version(table, version)
