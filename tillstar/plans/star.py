@@ -502,6 +502,52 @@ def run_lookup_product(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def run_calendar_dim(spark: SparkSession, folder: str) -> DataFrame:
+    """The calendar, widened to hold every order and ship date of the folder's staging lines."""
+    dates = F.least(F.min("order_date"), F.min("ship_date")), F.greatest(F.max("order_date"), F.max("ship_date"))
+    first, last = staged_orders(spark, folder).agg(*dates).first()
+    start = min(CALENDAR_START, str(first or CALENDAR_START))
+    end = max(CALENDAR_END, str(last or CALENDAR_END))
+    table, warehouse = STAR_TABLES["calendar_dim"], Warehouse.fresh(spark, "calendar_dim")
+    warehouse.replace(table, calendar_dim(spark, start, end).drop("is_leap_year"))
+    return warehouse.read(table)
+
+
+MONTHLY_FACT_TABLE = "data_mart_layer.sales_fact_by_month"
+MONTHLY_FACT_SCHEMA = (
+    "sales_id int, cust_id int, order_date_id int, ship_date_id int, prod_id int, ship_id int, geo_id int, order_id string, "
+    "sales decimal(9,4), profit decimal(21,16), quantity int, discount decimal(4,2), month string"
+)
+ROWS_PER_FILE = 5_000_000
+
+
+def write_monthly_fact(warehouse: Warehouse) -> None:
+    """Replace the copy of the stored fact that has a folder for each order month.
+
+    The former copy stays until the new one is complete.  A large month is written by several tasks.
+    """
+    fact = warehouse.read(STAR_TABLES["sales_fact"])
+    month = F.format_string("%04d-%02d", F.expr("order_date_id div 10000"), F.expr("order_date_id div 100 % 100"))
+    placed = fact.withColumn("month", month).repartition("month", F.floor(F.col("sales_id") / ROWS_PER_FILE))
+    version, _ = warehouse.write_version(MONTHLY_FACT_TABLE, placed, partition_by="month")
+    warehouse.publish({MONTHLY_FACT_TABLE: version})
+
+
+def read_monthly_fact(warehouse: Warehouse) -> DataFrame:
+    """The fact by month; a filter on ``month`` reads only the folders of those months."""
+    version = warehouse.current_version(MONTHLY_FACT_TABLE)
+    path = warehouse.version_path(MONTHLY_FACT_TABLE, version)
+    fact = warehouse.spark.read.schema(MONTHLY_FACT_SCHEMA).parquet(path)
+    return fact.select("month", *[c for c in fact.columns if c != "month"])
+
+
+def run_monthly_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The sales fact of a full star rebuild, stored by order month."""
+    _, warehouse = _fresh_star(spark, folder, "monthly_fact")
+    write_monthly_fact(warehouse)
+    return read_monthly_fact(warehouse)
+
+
 def run_star_sales_by_quarter_category(spark: SparkSession, folder: str) -> DataFrame:
     """Sales and lines per year, quarter and category through a rebuilt star."""
     _, w = _fresh_star(spark, folder, "star_quarter")

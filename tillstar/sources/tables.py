@@ -140,7 +140,7 @@ class Warehouse:
         return reader.parquet(*paths)
 
     # -------------------------------------------------------------- snapshot
-    def write_version(self, table: str, contents: DataFrame) -> tuple[str, int]:
+    def write_version(self, table: str, contents: DataFrame, partition_by: str | None = None) -> tuple[str, int]:
         """Write a complete, not yet published version; returns (version, row count).
 
         The count reads only the written files' footers (Parquet row counts),
@@ -148,7 +148,7 @@ class Warehouse:
         """
         version = new_version()
         path = self.version_path(table, version)
-        contents.write.mode("errorifexists").parquet(path)
+        contents.write.mode("errorifexists").parquet(path, partitionBy=partition_by)
         return version, self.spark.read.parquet(path).count()
 
     def write_addition(self, table: str, rows: DataFrame) -> str:
