@@ -11,7 +11,7 @@ from tillstar.schemas import STAGING_SCHEMA
 from tillstar.sources import jdbc
 from tillstar.sources.csv_landing import read_landing, write_landing
 from tillstar.sources.tables import Warehouse
-from tillstar.sources.workbook import read_workbook_headers, read_workbooks
+from tillstar.sources.workbook import read_sheet_by_headers, read_workbook_headers, read_workbooks
 from pyspark.sql import types as T
 
 # made-up text values exercising delimiters, quotes, line breaks, spaces and non-ASCII
@@ -154,3 +154,15 @@ def test_workbook_without_sheet_fails_clearly(spark):
         f.write(_xlsx("Returns", True))
     with pytest.raises(Exception, match="no sheet named 'Orders'"):
         read_workbooks(spark, root, FIELDS).collect()
+
+
+def test_workbook_bound_by_headers(spark):
+    root = f"{Warehouse.fresh(spark, 'xlsx_headers').root}/in"
+    os.makedirs(root)
+    with open(f"{root}/a.xlsx", "wb") as f:
+        f.write(_xlsx("Orders", True))
+    fields = T.DataType.fromDDL("name string, city string, row_id string")
+    rows = read_sheet_by_headers(spark, root, fields, "Orders").drop("exported_at").orderBy("sheet_row").collect()
+    # there is no city, row_id holds numbers instead of text, and order_date is not asked for
+    assert [tuple(r)[1:5] for r in rows] == [(2, 'Ann, "A"', None, None), (4, None, None, None), (6, "Ünï", None, None)]
+    assert [r.misfits for r in rows] == [["row_id", "order_date"], ["row_id", "order_date"], []]

@@ -208,7 +208,8 @@ def run_staging_buckets(spark: SparkSession, folder: str) -> DataFrame:
 def run_order_file_verdicts(spark: SparkSession, folder: str) -> DataFrame:
     """The log of accepted and rejected workbooks that one Orders load wrote."""
     w, _ = orders_load(spark, folder, "order_file_verdicts")
-    return w.read_appended(loads.VERDICTS_TABLE)
+    verdicts = w.read_appended(loads.VERDICTS_TABLE)
+    return verdicts.select("source_file", "load_id", "header_ok", "null_cells", "long_cells", "range_cells", "accepted")
 
 
 # ------------------------------------------------------- table metadata

@@ -42,6 +42,7 @@ RETURNS_TABLE = "staging.returns"
 VERDICTS_TABLE = "etl.order_file_verdicts"
 LOADED_FILES_TABLE = "etl.loaded_order_files"
 QUARANTINE_TABLE = "etl.rejected_order_cells"
+MISFIT = "misplaced_value"  # a value without a header, or of another kind than its column
 
 _SOURCE = T.StructType(
     [
@@ -128,6 +129,7 @@ def load_orders(
     impute: bool = True,
     audit=None,
     files_per_commit: int | None = None,
+    misfits: DataFrame | None = None,
 ) -> OrdersLoad:
     """Load Orders sheet rows into ``staging.orders`` of ``warehouse``.
 
@@ -135,7 +137,8 @@ def load_orders(
     default), and then recorded in the loaded-files ledger.  A restarted load goes on after
     the last commit: it skips files in the ledger and, through the key check, rows that a
     stopped run already committed.  The load's lines can be read again by its ``load_id``
-    (``loaded_lines``).  ``audit`` receives ``(steps, rows_count, error, failed_step)``.
+    (``loaded_lines``).  ``misfits`` may hold violations found while reading the sheets, which
+    reject their files like any other.  ``audit`` receives ``(steps, rows_count, error, failed_step)``.
 
     The batch's distinct rows are materialised once (a checkpoint in the
     shared folder); validation, the quarantine report and the append all
@@ -157,6 +160,8 @@ def load_orders(
             violations = validate.header_violations(batch_headers, cols).unionByName(
                 validate.cell_violations(batch, cols)
             )
+            if misfits is not None:
+                violations = violations.unionByName(misfits)
             warehouse.append(QUARANTINE_TABLE, violations.withColumn("load_id", F.lit(load_id)), name=load_id)
             found = warehouse.read_append(QUARANTINE_TABLE, load_id)
             verdicts = verdicts_from_violations(batch, found).checkpoint()
@@ -205,6 +210,7 @@ def verdicts_from_violations(batch: DataFrame, violations: DataFrame) -> DataFra
         F.count_if(F.col("rule") == "not_null").alias("null_cells"),
         F.count_if(F.col("rule") == "too_long").alias("long_cells"),
         F.count_if(F.col("rule") == "out_of_range").alias("range_cells"),
+        F.count_if(F.col("rule") == MISFIT).alias("_misfits"),
     )
     zero = F.lit(0).cast("long")
     out = files.join(counts, "source_file", "left").select(
@@ -213,14 +219,17 @@ def verdicts_from_violations(batch: DataFrame, violations: DataFrame) -> DataFra
         F.coalesce("null_cells", zero).alias("null_cells"),
         F.coalesce("long_cells", zero).alias("long_cells"),
         F.coalesce("range_cells", zero).alias("range_cells"),
+        F.coalesce("_misfits", zero).alias("_misfits"),
     )
-    return out.withColumn(
+    accepted = out.withColumn(
         "accepted",
         F.col("header_ok")
+        & (F.col("_misfits") == 0)
         & (F.col("null_cells") == 0)
         & (F.col("long_cells") == 0)
         & (F.col("range_cells") == 0),
     )
+    return accepted.drop("_misfits")
 
 
 def insert_sheet_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
@@ -258,12 +267,17 @@ def load_counts(rows: DataFrame, result: OrdersLoad) -> DataFrame:
 
 # ------------------------------------------------------ people, returns
 def load_keyed_sheet(
-    rows: DataFrame, target_columns: DataFrame, schema: str, table: str, warehouse: Warehouse
+    rows: DataFrame,
+    target_columns: DataFrame,
+    schema: str,
+    table: str,
+    warehouse: Warehouse,
+    misfits: DataFrame | None = None,
 ) -> DataFrame:
     """Load a People or Returns sheet by the table's declared key.
 
     Files with a null in a NOT NULL column or text over its length (excess
-    that is only spaces is cut instead) are rejected whole.
+    that is only spaces is cut instead) are rejected whole, as are those in ``misfits``.
     """
     cols = declared_columns(target_columns, schema, table)
     keys = key_of(cols, f"{schema}.{table}")
@@ -272,6 +286,9 @@ def load_keyed_sheet(
     r = distinct_rows(rows)
     verdicts = validate.file_verdicts(r, cols)
     accepted = r.join(verdicts.where("accepted").select("source_file"), "source_file", "left_semi")
+    if misfits is not None:
+        accepted = accepted.join(misfits, "source_file", "left_anti")
+    accepted = accepted.select(rows.columns)
     typed = clean.conform(
         clean.cut_text(accepted, cols),
         T.StructType(_SOURCE.fields + [T.StructField(c.name, T.DataType.fromDDL(c.spark_type)) for c in cols]),
