@@ -84,9 +84,26 @@ def test_latest_row_per_job_from_table(spark, sf001):
 import pytest
 
 
-@pytest.mark.parametrize("name", ["run_status_json", "run_error_events", "run_log_upsert"])
+@pytest.mark.parametrize("name", ["run_status_json", "run_error_events", "run_log_upsert", "missed_daily_runs"])
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_audit_folds_match_sql(spark, sf001, folder_name, name):
     folder = sf001.replace("sf0.01", folder_name)
     got = rows_of(getattr(audit_log, "run_" + name)(spark, folder))
     assert got == sql_rows(duck(folder), getattr(audit_log, name.upper() + "_SQL"))
+
+
+def test_missed_days(spark):
+    events = [
+        _event(1, 1, 1, "s", 1, 1.0, "error"),  # the first run failed
+        _event(2, 1, 3, "s", 1, 1.0),
+        _event(3, 1, 4, "s", 1, 1.0, "error"),
+        _event(4, 1, 4, "s", 1, 1.0, logged=5),  # its retry succeeded
+        _event(5, 1, 7, "s", 1, 1.0, "error"),
+        _event(6, 2, 8, "s", 1, 1.0),
+        _event(7, 3, 7, "s", 1, 1.0),
+        _event(8, 3, 8, "s", 1, 1.0),
+    ]
+    df = spark.createDataFrame(events, RUN_EVENT_SCHEMA)
+    got = [(r[0], r[1].day, r[2].day, r[3], r[4]) for r in audit.missed_runs(df).collect()]
+    assert sorted(got) == [(1, 1, 2, 2, 1), (1, 5, 8, 4, 1)]
+    assert audit.missed_runs(df.limit(0)).collect() == []

@@ -43,7 +43,7 @@ def test_corrections(spark, sf001, folder_name):
     assert replaced or folder_name == "odd"
 
 
-@pytest.mark.parametrize("name", ["products_bought_together", "customer_name_history"])
+@pytest.mark.parametrize("name", ["products_bought_together", "customer_name_history", "customer_retention"])
 @pytest.mark.parametrize("folder_name", ["sf0.01", "odd"])
 def test_members_match_sql(spark, sf001, folder_name, name):
     folder = sf001.replace("sf0.01", folder_name)

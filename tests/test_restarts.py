@@ -1,5 +1,6 @@
 """Stops, retries and repeats must leave the tables as one clean run would."""
 
+import datetime as dt
 import os
 
 import pytest
@@ -109,6 +110,19 @@ def test_monthly_merge_can_be_repeated(spark, sf0001):
     assert len(before - files()) == 1 and rows_of(loads.read_monthly_summary(spark, path)) == rows_of(loads.monthly_summary(lines))
 
 
+def test_monthly_merge_keeps_empty_and_null_segments_apart(spark):
+    day = dt.date(2024, 12, 31)
+    rows = [(day, None, 1), (day, "", 2), (dt.date(2025, 1, 1), "", 3), (None, "a", 4)]
+    lines = spark.createDataFrame(rows, "order_date date, segment string, sales int")
+    path = f"{Warehouse.fresh(spark, 'monthly').root}/summary"
+    loads.write_monthly_summary(loads.monthly_summary(lines), path)
+    for n in range(4):
+        loads.merge_monthly_summary(path, lines.where(f"sales > {n}"), lines)
+        loads.merge_monthly_summary(path, lines.where(f"sales = {n + 1}"), lines)
+    loads.merge_monthly_summary(path, lines.limit(0), lines)
+    assert rows_of(loads.read_monthly_summary(spark, path)) == rows_of(loads.monthly_summary(lines))
+
+
 def test_landing_file_with_an_unknown_header_stops_the_read(spark):
     path = f"{Warehouse.fresh(spark, 'landing').root}/csv"
     frame = spark.createDataFrame([(1, "x")], "row_id int, city string")

@@ -15,7 +15,7 @@ bounded by the job's step count, so collecting it into one array is safe.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import hhmmss, json_object, json_string
@@ -133,3 +133,30 @@ def run_duration_stats(events: DataFrame) -> DataFrame:
 def job_events(events: DataFrame, job_id: int) -> DataFrame:
     """The audit events of one job, each event once."""
     return unique_events(events.where(F.col("job_id") == F.lit(job_id)))
+
+
+def missed_runs(events: DataFrame) -> DataFrame:
+    """Unbroken stretches of days on which a daily job had no successful run.
+
+    Every job is due each day from its first run to the last run of any job.  ``failed_days``
+    counts the days with a failed run; on the others there was none.  A job's runs are split at
+    its successes, so no row is made for a day without a run.
+    """
+    runs = step_outcomes(events).groupBy(*RUN).agg((F.count_if(F.col("status") == "error") > 0).alias("failed"))
+    in_order = Window.partitionBy("job_id").orderBy("run_date")
+    successes = F.count_if(~F.col("failed")).over(in_order).alias("successes")
+    stretches = runs.select(*RUN, "failed", successes).groupBy("job_id", "successes").agg(
+        F.min("run_date").alias("first"),
+        F.max(F.when(~F.col("failed"), F.col("run_date"))).alias("success"),
+        F.count_if("failed").alias("failed_days"),
+    )
+    last_day = F.lit(events.agg(F.max("run_date")).first()[0]).cast("date")
+    next_success = F.lead("success").over(Window.partitionBy("job_id").orderBy("successes"))
+    missed = stretches.select(
+        "job_id",
+        F.coalesce(F.date_add("success", 1), "first").alias("missed_from"),
+        F.coalesce(F.date_sub(next_success, 1), last_day).alias("missed_to"),
+        "failed_days",
+    )
+    days = (F.datediff("missed_to", "missed_from") + 1).cast("long").alias("days")
+    return missed.select("job_id", "missed_from", "missed_to", days, "failed_days").where("days > 0")

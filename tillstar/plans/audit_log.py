@@ -108,6 +108,11 @@ def run_job_lookup(spark: SparkSession, folder: str) -> DataFrame:
     return audit.job_events(_events(spark, folder), 1001)
 
 
+def run_missed_daily_runs(spark: SparkSession, folder: str) -> DataFrame:
+    """Days without a successful run per job, to be run again."""
+    return audit.missed_runs(_events(spark, folder))
+
+
 JOB_LOOKUP_SQL = """
 select distinct * from run_events where job_id = 1001
 """
@@ -173,3 +178,17 @@ with {_RUNS_SQL}
 select job_id, command, rows_count, errore, etl_status from (
   select *, row_number() over (partition by job_id order by run_date desc) as rn from runs) where rn = 1
 """
+
+# Lists every due day and joins neighbouring ones without a success.
+MISSED_DAILY_RUNS_SQL = f"""
+with {_RUNS_SQL},
+due as (
+  select job_id, unnest(generate_series(min(run_date), (select max(run_date) from run_events), interval 1 day))::date as day
+  from run_events group by job_id),
+missed as (
+  select due.job_id, day, coalesce(failed, false) as failed
+  from due left join runs on runs.job_id = due.job_id and run_date = day where failed is distinct from false),
+numbered as (select *, day - row_number() over (partition by job_id order by day)::int as stretch from missed)
+select job_id, min(day) as missed_from, max(day) as missed_to, count(*) as days, count(*) filter (where failed) as failed_days
+from numbered group by job_id, stretch
+"""

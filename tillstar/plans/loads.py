@@ -20,10 +20,11 @@ resuming one that stopped, inserts nothing twice.
 
 from __future__ import annotations
 
+import datetime as dt
 import functools
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -398,9 +399,13 @@ def monthly_summary(lines: DataFrame) -> DataFrame:
 
 
 def write_monthly_summary(summary: DataFrame, path: str) -> None:
-    """Write summary rows, replacing only the files of the (month, segment) groups present."""
+    """Write summary rows, replacing only the files of the (month, segment) groups present.
+
+    Folders are named by a digest of the segment, because Spark would store an empty text and
+    null in the same one.
+    """
     (
-        summary.withColumns({"of_month": F.col("month"), "of_segment": F.col("segment")})
+        summary.withColumns({"of_month": F.col("month"), "of_segment": F.coalesce(F.sha2("segment", 256), F.lit("none"))})
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy("of_month", "of_segment")
@@ -412,15 +417,37 @@ def read_monthly_summary(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).select("month", "segment", "lines", "sales")
 
 
+def in_months_of(lines: DataFrame) -> Column | None:
+    """Whether ``order_date`` is in a month of ``lines``, as date ranges that a scan can skip files by.
+
+    None if there are no lines.  Neighbouring months make one range.
+    """
+    months = [r[0] for r in lines.select(F.trunc("order_date", "month")).distinct().collect()]
+    ranges: list[list[dt.date]] = []
+    for first in sorted(m for m in months if m is not None):
+        following = (first + dt.timedelta(days=31)).replace(day=1)
+        if ranges and ranges[-1][1] == first:
+            ranges[-1][1] = following
+        else:
+            ranges.append([first, following])
+    day = F.col("order_date")
+    parts = [(day >= F.lit(first)) & (day < F.lit(end)) for first, end in ranges]
+    parts += [day.isNull()] if None in months else []
+    return functools.reduce(lambda a, b: a | b, parts) if parts else None
+
+
 def merge_monthly_summary(path: str, inserted: DataFrame, staging: DataFrame) -> None:
     """Bring the summary up to date after a load, rewriting only the groups it touched.
 
-    Touched groups are computed anew from ``staging``, which holds the load's lines already,
-    so merging any load again changes nothing.
+    Touched groups are computed anew from the touched months of ``staging``, which holds the
+    load's lines already, so merging any load again changes nothing.
     """
+    in_months = in_months_of(inserted)
+    if in_months is None:
+        return
     keys = [month_label("order_date").alias("_month"), F.col("segment").alias("_segment")]
     touched = inserted.select(*keys).distinct()
-    lines = staging.select("order_date", "segment", "sales", keys[0])
+    lines = staging.where(in_months).select("order_date", "segment", "sales", keys[0])
     same = lines["_month"].eqNullSafe(touched["_month"]) & lines["segment"].eqNullSafe(touched["_segment"])
     write_monthly_summary(monthly_summary(lines.join(touched, same, "left_semi")), path)
 

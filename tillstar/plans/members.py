@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions import month_label
 from tillstar.plans.load_jobs import orders_load
 from tillstar.plans.reports import staged_orders
 from tillstar.sources.tables import Warehouse
@@ -59,6 +60,25 @@ def customer_name_history(orders: DataFrame) -> DataFrame:
     )
 
 
+def customer_retention(orders: DataFrame) -> DataFrame:
+    """How many customers of each first month, the cohort, order again how many months later.
+
+    Lines without a customer or an order date don't count.  Lines are reduced to one per customer
+    and month before a customer's first month is looked up.
+    """
+    month = F.trunc("order_date", "month").alias("month")
+    active = orders.where("customer_id IS NOT NULL AND order_date IS NOT NULL").select("customer_id", month).distinct()
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    since = (F.year("month") - F.year("cohort")) * 12 + F.month("month") - F.month("cohort")
+    counts = active.withColumn("cohort", cohort).groupBy(month_label("cohort").alias("cohort"), since.alias("months_since")).agg(
+        F.count("*").alias("customers")
+    )
+    # all customers of a cohort order in its first month
+    size = F.max(F.when(F.col("months_since") == 0, F.col("customers"))).over(Window.partitionBy("cohort"))
+    counts = counts.withColumn("cohort_size", size)
+    return counts.withColumn("retention", F.col("customers") / F.col("cohort_size"))
+
+
 def other_spellings(lines: DataFrame, columns: list[str]) -> DataFrame:
     """``column, value, spelling`` of every value that is not its label's commonest spelling.
 
@@ -94,6 +114,11 @@ def run_customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
     return customer_name_history(staged_orders(spark, folder))
 
 
+def run_customer_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """Retention of the customers in the folder's staging lines."""
+    return customer_retention(staged_orders(spark, folder))
+
+
 def run_unified_labels(spark: SparkSession, folder: str) -> DataFrame:
     """Labels of all lines after an Orders load, in one spelling each, written as a table."""
     warehouse, result = orders_load(spark, folder, "unified_labels")
@@ -122,3 +147,13 @@ select customer_id, customer_name, order_date as valid_from,
        cast(lead(order_date) over w - interval 1 day as date) as valid_to, lead(order_date) over w is null as is_current
 from versions window w as (partition by customer_id order by order_date)
 """
+
+CUSTOMER_RETENTION_SQL = """
+with firsts as (select customer_id, min(order_date) as first from staged_orders group by 1),
+sizes as (select strftime(first, '%Y-%m') as cohort, count(*) as cohort_size from firsts group by 1),
+counts as (
+  select strftime(first, '%Y-%m') as cohort, cast(datediff('month', first, order_date) as int) as months_since,
+         count(distinct customer_id) as customers
+  from staged_orders join firsts using (customer_id) group by 1, 2)
+select cohort, months_since, customers, cohort_size, customers / cohort_size as retention from counts join sizes using (cohort)
+"""
