@@ -2,15 +2,17 @@
 
 The Orders load never changes a stored line.  Here a line takes all its sheet fields from its
 last delivery, and every version that was replaced is kept, with the file that replaced it.
-The corrected table, the replaced versions and the list of applied files are published
-together, so a stopped run leaves no trace and applied files are never applied again.
+A ledger says which file changed the sales of which month.  The corrected table, the replaced
+versions, the ledger and the list of applied files are published together, so a stopped run
+leaves no trace and applied files are never applied again.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tillstar.functions import month_label
 from tillstar.operators import clean, validate
 from tillstar.plans import loads
 from tillstar.schemas import SHEET_FIELDS, SHEET_ROW_SCHEMA, SOURCE_ORDER, STAGING_COLUMNS
@@ -18,6 +20,7 @@ from tillstar.sources.tables import Warehouse, read_input, shared_scratch
 
 CORRECTED_TABLE = "staging.corrected_orders"
 REPLACED_TABLE = "staging.replaced_order_lines"
+RESTATED_TABLE = "data_mart_layer.monthly_sales_restatements"
 APPLIED_TABLE = "etl.corrected_order_files"
 FIELDS = [c for c in SHEET_FIELDS if c != "row_id"]
 
@@ -32,6 +35,28 @@ def deliveries(rows: DataFrame, headers: DataFrame, target_columns: DataFrame) -
     return lines.select("row_id", *SOURCE_ORDER, F.struct(*FIELDS).alias("version"))
 
 
+def monthly_restatements(steps: DataFrame) -> DataFrame:
+    """By file and order month: how many lines and sales the month gained on balance.
+
+    ``steps`` are deliveries with the ``version`` of their line ``before``.  A version leaves its
+    own month and the next one enters its own, which may be another.  Each delivery is reduced
+    to its month and amounts before the shuffle.
+    """
+
+    def entry(version: str, sign: int) -> Column:
+        sales = F.coalesce(F.col(f"{version}.sales"), F.lit(0)).cast("decimal(20,4)") * sign
+        month = month_label(F.col(f"{version}.order_date")).alias("month")
+        return F.struct(month, F.lit(sign).cast("long").alias("lines"), sales.cast("decimal(28,4)").alias("sales"))
+
+    entries = F.when(F.col("before").isNull(), F.array(entry("version", 1)))
+    entries = entries.when(F.col("is_change"), F.array(entry("before", -1), entry("version", 1)))
+    moved = steps.select("source_file", "exported_at", F.explode(entries).alias("e"))
+    sums = moved.groupBy("source_file", F.col("e.month").alias("month"), "exported_at").agg(
+        F.sum("e.lines").alias("lines_change"), F.sum("e.sales").cast("decimal(38,4)").alias("sales_change")
+    )
+    return sums.where("lines_change != 0 OR sales_change != 0")
+
+
 def apply_corrections(rows: DataFrame, headers: DataFrame, target_columns: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Apply the files that were not applied before; returns the corrected table.
 
@@ -65,15 +90,26 @@ def apply_corrections(rows: DataFrame, headers: DataFrame, target_columns: DataF
     warehouse.publish({
         CORRECTED_TABLE: version,
         REPLACED_TABLE: warehouse.write_addition(REPLACED_TABLE, replaced),
+        RESTATED_TABLE: warehouse.write_addition(RESTATED_TABLE, monthly_restatements(steps)),
         APPLIED_TABLE: warehouse.write_addition(APPLIED_TABLE, steps.select("source_file").distinct()),
     })
     return warehouse.read(CORRECTED_TABLE)
 
 
-def run_order_corrections(spark: SparkSession, folder: str) -> DataFrame:
-    """Staging with every edited re-delivery applied."""
+def _corrected(spark: SparkSession, folder: str) -> Warehouse:
     headers, columns = (read_input(spark, folder, name) for name in ("sheet_headers", "target_columns"))
     rows = read_input(spark, folder, "sheet_orders", SHEET_ROW_SCHEMA)
     warehouse = Warehouse.fresh(spark, "order_corrections")
     loads.staging_warehouse(spark, warehouse, base=f"{folder.rstrip('/')}/staged_orders.parquet")
-    return apply_corrections(rows, headers, columns, warehouse)
+    apply_corrections(rows, headers, columns, warehouse)
+    return warehouse
+
+
+def run_order_corrections(spark: SparkSession, folder: str) -> DataFrame:
+    """Staging with every edited re-delivery applied."""
+    return _corrected(spark, folder).read(CORRECTED_TABLE)
+
+
+def run_monthly_restatements(spark: SparkSession, folder: str) -> DataFrame:
+    """Which Orders file changed the sales of which month, through new lines or corrections."""
+    return _corrected(spark, folder).read(RESTATED_TABLE)
