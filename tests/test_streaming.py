@@ -5,6 +5,7 @@ from conftest import rows_of
 from tillstar.operators.audit import latest_run_rows
 from tillstar.plans import load_jobs, loads
 from tillstar.sources.tables import Warehouse
+from tillstar.streaming import refunds_stream
 from tillstar.streaming.monthly_stream import monthly_sales, start_monthly_sales_stream
 from tillstar.streaming.orders_stream import start_orders_stream
 from tillstar.streaming.run_log_stream import latest_rows, start_run_log_stream
@@ -61,3 +62,31 @@ def test_run_log_stream_equals_batch_fold(spark, folder):
     for _ in _land_in_waves(tagged, "_m", [], landing):
         start_run_log_stream(spark, landing, w, f"{w.root}/ckpt").awaitTermination()
     assert rows_of(latest_rows(w)) == rows_of(latest_run_rows(events))
+
+
+@pytest.mark.parametrize("returns_first", [True, False])
+def test_refunds_do_not_depend_on_order(spark, folder, returns_first, monkeypatch):
+    rows, headers, tc, returns = load_jobs._inputs(spark, folder, "sheet_orders", "sheet_headers", "target_columns", "returns_sheet")
+    w = load_jobs._warehouse(spark, folder, "refunds_test")
+    rows.write.parquet(f"{w.root}/orders")
+    returns.write.parquet(f"{w.root}/returns")
+
+    def take_returns():
+        refunds_stream.start_returns_stream(spark, f"{w.root}/returns", w, f"{w.root}/c1").awaitTermination()
+
+    def take_orders():
+        refunds_stream.start_order_lines_stream(spark, f"{w.root}/orders", headers, tc, w, f"{w.root}/c2").awaitTermination()
+
+    first, second = (take_returns, take_orders) if returns_first else (take_orders, take_returns)
+    first()
+    with monkeypatch.context() as patch:  # stops after the batch is stored and before it is booked
+        patch.setattr(refunds_stream, "book_refunds", lambda *_: 1 / 0)
+        with pytest.raises(Exception, match="ZeroDivisionError"):
+            second()
+    second()
+    second()
+    staging = load_jobs.run_ingest_orders(spark, folder)
+    yes = returns.where(F.lower(F.trim("returned")) == "yes").groupBy("order_id").agg(F.min("exported_at").alias("at"))
+    want = staging.join(yes, "order_id").groupBy("order_id").agg(F.count("*"), F.sum("sales").cast("decimal(38,4)"), F.min("at"))
+    assert want.count() > 0 and rows_of(refunds_stream.refunds(w)) == rows_of(want)
+    assert w.read(refunds_stream.REFUNDED_TABLE).groupBy("row_id").count().where("count > 1").count() == 0
