@@ -83,6 +83,15 @@ def test_jdbc_keyed_append_and_partitioned_read(spark):
     assert sorted(cast.collect()) == sorted(df.collect())
 
 
+def test_jdbc_read_is_split_by_the_tables_size(spark, monkeypatch):
+    url, driver = "jdbc:derby:memory:tillstar_split;create=true", tables_jobs.DERBY_DRIVER
+    jdbc.write_table(spark.range(1, 101).withColumnRenamed("id", "row_id"), url, "T2", "overwrite", driver=driver)
+    assert jdbc.read_table(spark, url, "T2", "row_id", 1, 101, driver=driver).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(jdbc, "ROWS_PER_QUERY", 30)
+    back = jdbc.read_table(spark, url, "T2", "row_id", 1, 101, driver=driver)
+    assert back.rdd.getNumPartitions() == 4 and sorted(r[0] for r in back.collect()) == list(range(1, 101))
+
+
 def _xlsx(sheet_name: str, shared: bool) -> bytes:
     ns = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
     strings = ["Row ID", "Name", "Order Date", "Ann, \"A\"", "Ünï"]
