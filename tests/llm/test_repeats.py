@@ -57,3 +57,15 @@ def test_empty_and_repeated_rows(spark):
     frame = spark.createDataFrame([(1, text), (1, text), (2, text)], "doc_id long, text string")
     assert sorted((r.doc_id, r.n_removed) for r in repeats.remove_repeats(frame).collect()) == [(1, 0), (1, 0), (2, len(text))]
     assert repeats.remove_repeats(frame.limit(0)).collect() == []
+
+
+def test_no_task_gets_more_than_a_file_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(repeats, "BYTES_PER_FILE", 2000)
+    asked = []
+    monkeypatch.setattr(repeats, "new_folder", lambda *a, new=repeats.new_folder: asked.append(new(*a)) or asked[-1])
+    texts = [f"{i % 40:03d} is a passage made up for this test, long enough to be found again" for i in range(120)]
+    frame = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1)
+    rows = repeats.remove_repeats(frame).collect()
+    sizes = [r["count"] for r in spark.read.parquet(asked[0]).groupBy("_metadata.file_path").count().collect()]
+    assert sum(sizes) == 120 and max(sizes) * len(texts[0]) <= 2000
+    assert {r.doc_id: r.n_removed for r in rows} == {k: v[1] for k, v in brute(enumerate(texts), 50).items()}

@@ -10,7 +10,7 @@ would take many times the corpus in shuffled data, so three rounds narrow it dow
 2. runs of passages around shared ones: their whole contents, one entry for many copies;
 3. single passages, only where runs with one anchor differ.
 
-Texts are written once and stay where they are.  A round sends packed ranks from each file
+Texts are written once, in files of limited size, and stay where they are.  A round sends packed ranks from each file
 to buckets, where they are sorted, and the verdicts back to the file.  A rank leaves a file
 once, with the smallest and largest value that goes with it, so a passage that a large share
 of all documents holds does not pile up in a bucket, whatever surrounds it.
@@ -32,6 +32,7 @@ from tillstar.llm.tables import new_folder, open_filesystem, read, stored, text_
 
 LENGTH = 50
 BYTES_PER_BUCKET = 1 << 25
+BYTES_PER_FILE = 1 << 25  # of text; one task holds what is known about the passages of a file
 ROWS_AT_ONCE = 1000
 RANK_BYTES = 6  # of an anchor; two that differ only beyond are told apart in later rounds
 PACKS = "bucket int, file string, round int, ranks binary, others binary, docs binary, flags binary"
@@ -292,6 +293,12 @@ def _cut_texts(length: int, with_text: bool) -> Callable[[pa.Table, pa.Table], p
 RESULT = "file string, row long, n_removed long, n_spans long, kept_sha256 string, kept_text string"
 
 
+def _rows_per_file(docs: DataFrame) -> int:
+    """How many documents of average length make a file of ``BYTES_PER_FILE``."""
+    average = docs.agg(F.avg(F.octet_length(text_or_empty()))).first()[0] or 0
+    return max(1, int(BYTES_PER_FILE / max(1, average)))
+
+
 def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True) -> DataFrame:
     """Cut passages that a document with a smaller ``doc_id`` has too.
 
@@ -307,7 +314,7 @@ def remove_repeats(docs: DataFrame, length: int = LENGTH, with_text: bool = True
     path = new_folder(spark, "texts")
     # other columns stay apart, so they may have any name
     others = F.struct(*[c for c in kept if c != "text"]).alias("doc")
-    docs.select(others, "text").write.option("compression", "zstd").parquet(path)
+    docs.select(others, "text").write.options(compression="zstd", maxRecordsPerFile=_rows_per_file(docs)).parquet(path)
     texts = spark.read.parquet(path).withColumns({"_file": F.col("_metadata.file_path"), "_row": F.col("_metadata.row_index")})
     digest = F.md5(text_or_empty().cast("binary"))
     index = stored(
