@@ -1,5 +1,6 @@
 """Packed sequences must hold every token once, without gaps, in few sequences."""
 
+import tracemalloc
 import zlib
 from collections import defaultdict
 
@@ -8,7 +9,7 @@ import pyarrow.parquet as pq
 import pytest
 from tokenizers import Tokenizer
 
-from tillstar.llm import packing
+from tillstar.llm import packing, word_tokens
 from tillstar.llm.tables import tokenizer_file
 from tillstar.llm.word_tokens import WordTokenizer
 
@@ -101,3 +102,15 @@ def test_bins_that_nothing_fills_are_not_gathered(spark):
     assert sorted(r.doc_id for r in rows) == list(range(3000))
     assert check_sequences(rows, 4096) == 2700
     assert max(pq.read_metadata(f.removeprefix("file://")).num_rows for f in packed.inputFiles()) < 1000
+
+
+def test_kept_words_stay_within_their_memory(monkeypatch):
+    monkeypatch.setattr(word_tokens, "KEPT_BYTES", 8 << 20)
+    words = WordTokenizer(tokenizer_file("word_bpe_49k.json"))
+    tracemalloc.start()
+    before = tracemalloc.get_traced_memory()[0]
+    for _ in words.encode(" ".join(f"w{i * 7919 + k}" for k in range(200)) for i in range(400)):
+        pass
+    held = tracemalloc.get_traced_memory()[0] - before
+    tracemalloc.stop()
+    assert held < 12 << 20

@@ -21,7 +21,8 @@ import regex
 from tillstar.llm.bpe import byte_symbols
 from tokenizers import Tokenizer
 
-KEPT_BYTES = 32 << 20  # of words, pieces and ids; the dictionaries take about four times that
+KEPT_BYTES = 96 << 20  # of memory for words, pieces and their ids
+ENTRY_BYTES = 180  # of a word and its ids in a dictionary, besides their own bytes
 TEXTS_AT_ONCE = 64
 ID_BYTES = 4
 # Outside these ranges, normal forms and character classes may need the library's own rules.
@@ -53,7 +54,7 @@ class WordTokenizer:
             tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
             ids = b"".join([self.id_bytes[token.id] for token in tokens])
             self.kept_pieces[piece] = ids
-            self.kept_bytes += len(piece) + len(ids)
+            self.kept_bytes += ENTRY_BYTES + len(piece) + len(ids)
         return ids
 
     def _word(self, word: str) -> bytes:
@@ -64,7 +65,7 @@ class WordTokenizer:
     def _learn(self, words: set[bytes]) -> None:
         for word in words:
             self.kept[word] = ids = self._word(word.decode())
-            self.kept_bytes += len(word) + len(ids)
+            self.kept_bytes += ENTRY_BYTES + len(word) + len(ids)
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; null counts as empty."""
