@@ -90,3 +90,21 @@ def test_refunds_do_not_depend_on_order(spark, folder, returns_first, monkeypatc
     want = staging.join(yes, "order_id").groupBy("order_id").agg(F.count("*"), F.sum("sales").cast("decimal(38,4)"), F.min("at"))
     assert want.count() > 0 and rows_of(refunds_stream.refunds(w)) == rows_of(want)
     assert w.read(refunds_stream.REFUNDED_TABLE).groupBy("row_id").count().where("count > 1").count() == 0
+
+
+def test_a_backlog_of_many_files_is_one_batch(spark, folder):
+    rows = spark.read.parquet(f"{folder}/sheet_orders.parquet")
+    w = Warehouse.fresh(spark, "backlog_test")
+    rows.repartition(12).write.parquet(f"{w.root}/landing")
+    query = start_monthly_sales_stream(spark, f"{w.root}/landing", rows.limit(0), w, f"{w.root}/ckpt")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
+
+
+def test_refunds_of_a_backlog_are_booked_in_one_batch(spark, folder):
+    rows, headers, tc = load_jobs._inputs(spark, folder, "sheet_orders", "sheet_headers", "target_columns")
+    w = load_jobs._warehouse(spark, folder, "refund_backlog_test")
+    rows.repartition(12).write.parquet(f"{w.root}/landing")
+    query = refunds_stream.start_order_lines_stream(spark, f"{w.root}/landing", headers, tc, w, f"{w.root}/ckpt")
+    query.awaitTermination()
+    assert len([p for p in query.recentProgress if p["numInputRows"]]) == 1
