@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import os
-import uuid
 from collections.abc import Iterator
 
 import pyarrow as pa
@@ -11,22 +10,21 @@ from pyarrow import fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillstar.sources.tables import shared_scratch
+from tillstar.sources.tables import new_folder, stored
 
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 TEXTS_AT_ONCE = 64
 
+__all__ = [
+    "free_name", "new_file_folder", "new_folder", "open_filesystem", "read", "stored", "text_or_empty", "texts_of", "tokenizer_file",
+]
+
 
 def read(spark: SparkSession, folder: str, table: str) -> DataFrame:
     """One input table of ``folder``."""
     return spark.read.parquet(f"{folder}/{table}.parquet")
 
 
-def new_folder(spark: SparkSession, purpose: str) -> str:
-    """A path for a new folder beneath the checkpoint folder that all executors share."""
-    return f"{shared_scratch(spark)}/{purpose}-{uuid.uuid4().hex}"
-
-
 def new_file_folder(spark: SparkSession, purpose: str) -> str:
     """Like ``new_folder``, as a full URI that tasks can open with ``open_filesystem``."""
     jvm = spark.sparkContext._jvm
@@ -42,17 +40,6 @@ def open_filesystem(uri: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(uri)
 
 
-def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """Write ``df`` to the shared folder and read it back, which cuts its lineage.
-
-    Unlike a checkpoint the copy is compressed and columnar, so later reads fetch only
-    the columns they use.
-    """
-    path = new_folder(df.sparkSession, purpose)
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
-
-
 def text_or_empty(column: str = "text") -> F.Column:
     """The text column with null read as the empty text."""
     return F.coalesce(F.col(column), F.lit(""))

@@ -35,7 +35,7 @@ from tillstar.operators.keys import number_rows
 from tillstar.plans.steps import JobSteps
 from tillstar.schemas import SHEET_FIELDS, SOURCE_ORDER, STAGING_SCHEMA
 from tillstar.sources.catalog import declared_columns, declared_schema, key_of
-from tillstar.sources.tables import Warehouse, new_version
+from tillstar.sources.tables import Warehouse, new_version, stored
 
 ORDERS_TABLE = "staging.orders"
 PEOPLE_TABLE = "staging.people"
@@ -141,9 +141,9 @@ def load_orders(
     (``loaded_lines``).  ``misfits`` may hold violations found while reading the sheets, which
     reject their files like any other.  ``audit`` receives ``(steps, rows_count, error, failed_step)``.
 
-    The batch's distinct rows are materialised once (a checkpoint in the
-    shared folder); validation, the quarantine report and the append all
-    read that copy instead of re-reading and re-cleaning the sheets.
+    The batch's distinct rows are stored once in the shared folder; validation,
+    the quarantine report and the append all read that copy instead of re-reading
+    and re-cleaning the sheets.
     """
     load_id = new_version()
     job = JobSteps(audit)
@@ -156,7 +156,7 @@ def load_orders(
             batch = distinct_rows(rows)
             if impute:
                 batch = clean.impute_postal_code(batch)
-            batch = batch.checkpoint()
+            batch = stored(batch, "orders-batch")
             batch_headers = headers.join(batch.select("source_file").distinct(), "source_file", "left_semi")
             violations = validate.header_violations(batch_headers, cols).unionByName(
                 validate.cell_violations(batch, cols)
@@ -178,7 +178,7 @@ def load_orders(
                 files = accepted.where(F.col("commit") == commit).select("source_file")
                 part = cleaned.join(files, "source_file", "left_semi").select(*cleaned.columns)
                 staged = warehouse.read_among(ORDERS_TABLE, part)
-                groups.append(rows_to_insert(part, staged, keys, SOURCE_ORDER).checkpoint())
+                groups.append(stored(rows_to_insert(part, staged, keys, SOURCE_ORDER), "new-orders"))
                 warehouse.append(ORDERS_TABLE, groups[-1].select(*STAGING_SCHEMA.names), name=f"{load_id}-{commit}")
                 warehouse.append(LOADED_FILES_TABLE, files.withColumn("load_id", F.lit(load_id)))
             inserted = functools.reduce(DataFrame.unionByName, groups)
@@ -237,7 +237,7 @@ def insert_sheet_rows(rows: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Append converted sheet rows with new keys, no cleaning or validation."""
     batch = conform_sheet_rows(rows)
     staged = warehouse.read_appended(ORDERS_TABLE)
-    new = rows_to_insert(batch, staged, ["row_id"], SOURCE_ORDER).checkpoint()
+    new = stored(rows_to_insert(batch, staged, ["row_id"], SOURCE_ORDER), "new-orders")
     warehouse.append(ORDERS_TABLE, new.select(*STAGING_SCHEMA.names))
     return new
 
@@ -344,7 +344,7 @@ def conflicting_reloads(rows: DataFrame, staged: DataFrame) -> DataFrame:
     first sheet row for it by source order.
     """
     # read three times below, so materialised once
-    sheet = conform_sheet_rows(rows).where(F.col("row_id").isNotNull()).checkpoint()
+    sheet = stored(conform_sheet_rows(rows).where(F.col("row_id").isNotNull()), "sheet-rows")
     fields = [c for c in SHEET_FIELDS if c != "row_id"]
     present = stored_keys_among(staged, sheet, ["row_id"])
     staged_ref = staged.join(present, "row_id", "left_semi").select(

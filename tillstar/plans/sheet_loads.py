@@ -12,7 +12,7 @@ from pyspark.sql import types as T
 
 from tillstar.plans import loads
 from tillstar.sources.catalog import DeclaredColumn, declared_columns
-from tillstar.sources.tables import Warehouse, shared_scratch
+from tillstar.sources.tables import Warehouse, stored
 from tillstar.sources.workbook import read_sheet_by_headers, read_workbook_headers
 
 
@@ -30,9 +30,8 @@ def load_workbook_sheets(
     Only rows with a new key are added; a file with a bad header or value is rejected whole.
     A workbook without the sheet fails the load, which then adds nothing.  Returns the table.
     """
-    shared_scratch(spark)
     columns = declared_columns(target_columns, "staging", table)
-    found = read_sheet_by_headers(spark, root, sheet_fields(columns), sheet).checkpoint()
+    found = stored(read_sheet_by_headers(spark, root, sheet_fields(columns), sheet), "sheet-rows")
     rows = found.drop("misfits")
     misfits = found.select("source_file", "sheet_row", F.explode("misfits").alias("column_name"), F.lit(loads.MISFIT).alias("rule"))
     if f"staging.{table}" == loads.ORDERS_TABLE:
