@@ -16,7 +16,7 @@ from tillstar.functions import month_label
 from tillstar.operators import clean, validate
 from tillstar.plans import loads
 from tillstar.schemas import SHEET_FIELDS, SHEET_ROW_SCHEMA, SOURCE_ORDER, STAGING_COLUMNS
-from tillstar.sources.tables import Warehouse, read_input, shared_scratch
+from tillstar.sources.tables import Warehouse, read_input, stored
 
 CORRECTED_TABLE = "staging.corrected_orders"
 REPLACED_TABLE = "staging.replaced_order_lines"
@@ -28,7 +28,7 @@ FIELDS = [c for c in SHEET_FIELDS if c != "row_id"]
 def deliveries(rows: DataFrame, headers: DataFrame, target_columns: DataFrame) -> DataFrame:
     """Sheet rows of acceptable files as the Orders load cleans them: ``row_id``, source and ``version``."""
     cols = loads.orders_columns(target_columns)
-    batch = clean.impute_postal_code(loads.distinct_rows(rows)).checkpoint()
+    batch = stored(clean.impute_postal_code(loads.distinct_rows(rows)), "orders-batch")
     accepted = validate.file_verdicts(batch, cols, headers).where("accepted").select("source_file")
     cleaned = clean.conform(clean.cut_text(batch, cols), loads.SOURCED_STAGING)
     lines = cleaned.join(accepted, "source_file", "left_semi").where("row_id IS NOT NULL")
@@ -63,7 +63,6 @@ def apply_corrections(rows: DataFrame, headers: DataFrame, target_columns: DataF
     ``corrections`` counts how often a line was changed.  The first version of a new line is no
     correction, nor is a delivery equal to the version before it; null equals null.
     """
-    shared_scratch(rows.sparkSession)
     new = deliveries(rows, headers, target_columns)
     if warehouse.current_version(APPLIED_TABLE):
         new = new.join(warehouse.read(APPLIED_TABLE), "source_file", "left_anti")
@@ -72,11 +71,12 @@ def apply_corrections(rows: DataFrame, headers: DataFrame, target_columns: DataF
     else:
         current = warehouse.read_appended(loads.ORDERS_TABLE).withColumn("corrections", F.lit(0).cast("long"))
 
-    stored = current.select("row_id", F.struct(*FIELDS).alias("stored"))
+    known = current.select("row_id", F.struct(*FIELDS).alias("stored"))
     in_order = Window.partitionBy("row_id").orderBy(*SOURCE_ORDER)
     before = F.coalesce(F.lag("version").over(in_order), F.col("stored"))
-    steps = new.join(stored, "row_id", "left").withColumn("before", before)
-    steps = steps.withColumn("is_change", F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("version"))).checkpoint()
+    steps = new.join(known, "row_id", "left").withColumn("before", before)
+    is_change = F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("version"))
+    steps = stored(steps.drop("stored").withColumn("is_change", is_change), "correction-steps")
 
     last = steps.groupBy("row_id").agg(
         F.max_by("version", F.struct(*SOURCE_ORDER)).alias("last"), F.count_if("is_change").alias("changes")
