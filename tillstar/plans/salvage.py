@@ -17,7 +17,7 @@ from tillstar.operators.keyed_load import rows_to_insert
 from tillstar.plans import loads
 from tillstar.plans.load_jobs import orders_load
 from tillstar.schemas import SHEET_ROW_SCHEMA, SOURCE_ORDER, STAGING_SCHEMA
-from tillstar.sources.tables import Warehouse, read_input
+from tillstar.sources.tables import Warehouse, read_input, stored
 
 BAD_ROWS_TABLE = "etl.rejected_order_rows"
 BAD_ROWS_SCHEMA = T.StructType([*SHEET_ROW_SCHEMA.fields, T.StructField("broken", T.ArrayType(T.StringType()))])
@@ -35,7 +35,7 @@ def salvage_rejected(
     keys = loads.key_of(columns, loads.ORDERS_TABLE)
     files = load.verdicts.where("header_ok AND NOT accepted").select("source_file")
     rejected = rows.join(files, "source_file", "left_semi").select(rows.columns)
-    batch = clean.impute_postal_code(loads.distinct_rows(rejected)).checkpoint()
+    batch = stored(clean.impute_postal_code(loads.distinct_rows(rejected)), "rejected-rows")
 
     row = ["source_file", "sheet_row"]
     cells = warehouse.read_append(loads.QUARANTINE_TABLE, load.load_id).where("sheet_row IS NOT NULL")
