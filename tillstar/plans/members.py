@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tillstar.functions import month_label
+from tillstar.operators.keyed_load import BROADCAST_BYTES, broadcast_bytes
 from tillstar.plans.load_jobs import orders_load
 from tillstar.plans.reports import staged_orders
-from tillstar.sources.tables import Warehouse
+from tillstar.sources.tables import Warehouse, stored
 
 LABELS = [
     "ship_mode", "customer_name", "segment", "country", "city", "state", "region", "category", "subcategory", "product_name",
@@ -96,10 +97,12 @@ def other_spellings(lines: DataFrame, columns: list[str]) -> DataFrame:
 def unify_labels(lines: DataFrame, key: str = "row_id", columns: list[str] | None = None) -> DataFrame:
     """``key`` and the label columns of every line, each label in its commonest spelling."""
     columns = columns or LABELS
-    changes = other_spellings(lines, columns).checkpoint()
+    changes = stored(other_spellings(lines, columns), "spellings")
     unified = lines.select(key, *columns)
     for c in columns:
         change = changes.where(F.col("column") == c).select(F.col("value").alias(c), F.col("spelling").alias("_spelling"))
+        # many lines share a label, so they stay where they are if its changes can be sent to them
+        change = F.broadcast(change) if broadcast_bytes(change) <= BROADCAST_BYTES else change
         unified = unified.join(change, c, "left").withColumn(c, F.coalesce("_spelling", c)).drop("_spelling")
     return unified.select(key, *columns)
 
