@@ -9,6 +9,7 @@ import pytest
 from tillstar.plans import tables_jobs
 from tillstar.schemas import STAGING_SCHEMA
 from tillstar.sources import jdbc
+from tillstar.sources import csv_landing
 from tillstar.sources.csv_landing import read_landing, write_landing
 from tillstar.sources.tables import Warehouse
 from tillstar.sources.workbook import read_sheet_by_headers, read_workbook_headers, read_workbooks
@@ -175,3 +176,12 @@ def test_workbook_bound_by_headers(spark):
     # there is no city, row_id holds numbers instead of text, and order_date is not asked for
     assert [tuple(r)[1:5] for r in rows] == [(2, 'Ann, "A"', None, None), (4, None, None, None), (6, "Ünï", None, None)]
     assert [r.misfits for r in rows] == [["row_id", "order_date"], ["row_id", "order_date"], []]
+
+
+def test_csv_files_are_of_limited_size(spark, monkeypatch):
+    monkeypatch.setattr(csv_landing, "ROWS_PER_FILE", 3)
+    path = f"{Warehouse.fresh(spark, 'csv_size').root}/landing"
+    lines = _lines(spark).coalesce(1)
+    write_landing(lines, path)
+    assert len([f for f in os.listdir(path.removeprefix("file://")) if f.endswith(".csv")]) == -(-len(ODD_TEXTS) // 3)
+    assert sorted(read_landing(spark, path, STAGING_SCHEMA).collect()) == sorted(lines.collect())

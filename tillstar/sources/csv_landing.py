@@ -18,6 +18,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Values may hold line breaks, so a file is read by one task.
+ROWS_PER_FILE = 500_000
+
 _WRITE_OPTIONS = {
     "header": "true",
     "quote": '"',
@@ -31,7 +34,7 @@ _WRITE_OPTIONS = {
 
 def write_landing(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write ``df`` as CSV files with a header line each, replacing the folder by default."""
-    df.write.mode(mode).options(**_WRITE_OPTIONS).csv(path)
+    df.write.mode(mode).options(**_WRITE_OPTIONS, maxRecordsPerFile=ROWS_PER_FILE).csv(path)
 
 
 def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -63,7 +66,7 @@ def read_landing(spark: SparkSession, path: str, schema: T.StructType) -> DataFr
     data = raw.where(~is_header | F.exists("_v", lambda v: v.isNull()))
     unknown = F.concat(F.lit("no header line with the expected columns in "), F.col("_file"))
     header = F.when(F.col("_h").isNull(), F.raise_error(unknown)).otherwise(F.col("_h"))
-    bound = data.join(headers, "_file", "left").withColumn("_h", header)
+    bound = data.join(F.broadcast(headers), "_file", "left").withColumn("_h", header)
     cols = []
     for f in schema.fields:
         text = F.element_at("_v", F.array_position("_h", F.lit(f.name)).cast("int"))
