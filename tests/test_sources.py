@@ -8,7 +8,7 @@ import pytest
 
 from tillstar.plans import tables_jobs
 from tillstar.schemas import STAGING_SCHEMA
-from tillstar.sources import jdbc
+from tillstar.sources import jdbc, workbook
 from tillstar.sources import csv_landing
 from tillstar.sources.csv_landing import read_landing, write_landing
 from tillstar.sources.tables import Warehouse
@@ -185,3 +185,30 @@ def test_csv_files_are_of_limited_size(spark, monkeypatch):
     write_landing(lines, path)
     assert len([f for f in os.listdir(path.removeprefix("file://")) if f.endswith(".csv")]) == -(-len(ODD_TEXTS) // 3)
     assert sorted(read_landing(spark, path, STAGING_SCHEMA).collect()) == sorted(lines.collect())
+
+
+def _sheet(body: str) -> bytes:
+    out, main = io.BytesIO(), "http://schemas.openxmlformats.org/spreadsheetml/2006/main"
+    book = (f'<workbook xmlns="{main}" xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships">'
+            '<sheets><sheet name="S" r:id="r1"/></sheets></workbook>')
+    rels = ('<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
+            '<Relationship Id="r1" Target="s.xml"/></Relationships>')
+    with zipfile.ZipFile(out, "w") as z:
+        z.writestr("xl/workbook.xml", book)
+        z.writestr("xl/_rels/workbook.xml.rels", rels)
+        z.writestr("xl/s.xml", f'<worksheet xmlns="{main}"><sheetData>{body}</sheetData></worksheet>')
+    return out.getvalue()
+
+
+def test_rows_in_usual_notation_need_no_xml_parser(monkeypatch):
+    # made-up cells: escaped and empty text, an empty row, rich text and a formula
+    plain = ('<row r="1"><c r="A1" t="inlineStr"><is><t>a &lt;&amp;&#233;</t></is></c><c r="C1"><v>2.5</v></c><c r="D1" s="0"/></row><row r="2"/>'
+             '<row r="4" spans="1:2"><c r="B4" t="b"><v>1</v></c><c r="AA4" t="inlineStr"><is><t></t></is></c></row>'
+             '<row r="5"><c t="inlineStr"><is><r><t>x</t></r><r><t>y</t></r></is></c><c r="B5"><f>1+1</f><v>2</v></c></row>')
+    want = [(1, {0: "a <&é", 2: 2.5}), (4, {1: True, 26: ""}), (5, {0: "xy", 1: 2.0})]
+    other = plain.replace('<row r="4" spans="1:2">', '<!-- <row r="3"></row> --><row spans="1:2" r="4">')
+    assert list(workbook._Workbook(_sheet(other), "b").rows("S")) == want
+    monkeypatch.setattr(workbook, "_CHUNK", 120)
+    assert list(workbook._Workbook(_sheet(other), "b").rows("S")) == want
+    monkeypatch.setattr(workbook.ET, "iterparse", None)
+    assert list(workbook._Workbook(_sheet(plain), "b").rows("S")) == want
