@@ -75,6 +75,15 @@ def test_only_touched_buckets_are_read(spark, sf0001):
     assert w.read_among(loads.ORDERS_TABLE, staged.limit(0)).count() == 0
 
 
+def test_each_task_writes_its_own_rows_of_a_bucket(spark):
+    w = BucketedWarehouse(spark, Warehouse.fresh(spark, "unshuffled").root, {"staging.t": "row_id"}, buckets=2)
+    rows = spark.range(0, 400, 1, 4).withColumnRenamed("id", "row_id")
+    w.declare("staging.t", rows.schema)
+    w.append("staging.t", rows)
+    assert sum("bucket=0" in f for f in w.read_appended("staging.t").inputFiles()) == 4
+    assert w.read_appended("staging.t").count() == 400
+
+
 class StoppingWarehouse(Warehouse):
     """Stops after the first commit."""
 

@@ -4,8 +4,8 @@ A keyed load must find out which of its keys are stored.  When a table is kept i
 only those that the batch's keys fall into are read.  The bucket follows from the key alone,
 so all rows of a key are in one bucket, whichever load brought them.
 
-Every append has a folder per bucket.  ``buckets`` should grow with the table: a bucket is
-written by one task.
+Every append has a folder per bucket.  Each task writes its own rows of every bucket, so rows
+are not shuffled; an append has up to tasks times ``buckets`` files.
 """
 
 from __future__ import annotations
@@ -34,7 +34,7 @@ class BucketedWarehouse(Warehouse):
     def _write(self, table: str, rows: DataFrame, path: str) -> None:
         if table not in self.keys:
             return super()._write(table, rows, path)
-        placed = rows.withColumn("bucket", self.bucket_of(table)).repartition("bucket")
+        placed = rows.withColumn("bucket", self.bucket_of(table))
         placed.write.option("maxRecordsPerFile", ROWS_PER_FILE).partitionBy("bucket").parquet(path)
 
     def read_among(self, table: str, keys: DataFrame) -> DataFrame:
