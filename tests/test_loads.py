@@ -194,3 +194,13 @@ def test_sheet_queries_match_sql(spark, sf001, folder_name, name):
     folder = sf001.replace("sf0.01", folder_name)
     got = rows_of(getattr(load_jobs, "run_" + name)(spark, folder))
     assert got == sql_rows(duck(folder), getattr(load_jobs, name.upper() + "_SQL"))
+
+
+def test_only_repeated_sheet_rows_are_shuffled(spark):
+    # made-up rows: one delivered three times, two without a row number
+    keys = [("a", 2), ("a", 3), ("b", 2), ("a", 3), ("a", 3), ("b", None), ("b", None)]
+    rows = spark.createDataFrame([(f, n, f"{f}{n}") for f, n in keys], "source_file string, sheet_row long, city string")
+    found = loads.distinct_rows(rows)
+    assert sorted(r.city for r in found.collect()) == ["a2", "a3", "b2", "bNone"]
+    first = found._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "LeftAnti" in first and "Aggregate" not in first
