@@ -30,7 +30,15 @@ from pyspark.sql import types as T
 
 from tillstar.functions import month_label
 from tillstar.operators import clean, validate
-from tillstar.operators.keyed_load import BROADCAST_BYTES, broadcast_bytes, first_per_key, rows_to_insert, stored_keys_among
+from tillstar.operators.keyed_load import (
+    BROADCAST_BYTES,
+    broadcast_bytes,
+    first_per_key,
+    known_keys,
+    rows_to_insert,
+    split_by_keys,
+    stored_keys_among,
+)
 from tillstar.operators.keys import number_rows
 from tillstar.plans.steps import JobSteps
 from tillstar.schemas import SHEET_FIELDS, SOURCE_ORDER, STAGING_SCHEMA
@@ -349,10 +357,14 @@ def conflicting_reloads(rows: DataFrame, staged: DataFrame) -> DataFrame:
     """Sheet rows repeating a known row_id with different values, and which fields differ.
 
     A repeat is compared with the staged row of its row_id, else with the
-    first sheet row for it by source order.
+    first sheet row for it by source order.  Rows whose row_id comes only once are left out
+    first, so neither they nor the staged rows that no sheet repeats are shuffled.
     """
+    sheet = conform_sheet_rows(rows).where(F.col("row_id").isNotNull())
+    known = known_keys(sheet, staged, ["row_id"])
     # read three times below, so materialised once
-    sheet = stored(conform_sheet_rows(rows).where(F.col("row_id").isNotNull()), "sheet-rows")
+    sheet = stored(split_by_keys(sheet, known, ["row_id"])[0], "sheet-rows")
+    staged = split_by_keys(staged, known, ["row_id"])[0]
     fields = [c for c in SHEET_FIELDS if c != "row_id"]
     present = stored_keys_among(staged, sheet, ["row_id"])
     staged_ref = staged.join(present, "row_id", "left_semi").select(
