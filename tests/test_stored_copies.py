@@ -33,3 +33,16 @@ def test_lines_with_a_common_label_stay_where_they_are(spark):
     unified = members.unify_labels(lines, columns=["segment"])
     assert {r.segment for r in unified.collect()} == {"Consumer"}
     assert "SortMergeJoin" not in unified._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lines_delivered_once_are_not_shuffled(spark, sf0001, monkeypatch):
+    plans = {}
+
+    def stored(df, purpose, real=corrections.stored):
+        plans[purpose] = df._jdf.queryExecution().optimizedPlan()
+        return real(df, purpose)
+
+    monkeypatch.setattr(corrections, "stored", stored)
+    corrections.run_order_corrections(spark, sf0001)
+    single = plans["correction-steps"].children().last().toString()
+    assert "Window" not in single and "LeftOuter, (_block" in single

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from tillstar.functions import month_label
 from tillstar.operators import clean, validate
+from tillstar.operators.keyed_load import known_keys, split_by_keys
 from tillstar.plans import loads
 from tillstar.schemas import SHEET_FIELDS, SHEET_ROW_SCHEMA, SOURCE_ORDER, STAGING_COLUMNS
 from tillstar.sources.tables import Warehouse, read_input, stored
@@ -29,9 +30,9 @@ def deliveries(rows: DataFrame, headers: DataFrame, target_columns: DataFrame) -
     """Sheet rows of acceptable files as the Orders load cleans them: ``row_id``, source and ``version``."""
     cols = loads.orders_columns(target_columns)
     batch = stored(clean.impute_postal_code(loads.distinct_rows(rows)), "orders-batch")
-    accepted = validate.file_verdicts(batch, cols, headers).where("accepted").select("source_file")
+    accepted = validate.file_verdicts(batch, cols, headers).where("accepted").select("source_file").checkpoint()
     cleaned = clean.conform(clean.cut_text(batch, cols), loads.SOURCED_STAGING)
-    lines = cleaned.join(accepted, "source_file", "left_semi").where("row_id IS NOT NULL")
+    lines = cleaned.join(F.broadcast(accepted), "source_file", "left_semi").where("row_id IS NOT NULL")
     return lines.select("row_id", *SOURCE_ORDER, F.struct(*FIELDS).alias("version"))
 
 
@@ -65,26 +66,34 @@ def apply_corrections(rows: DataFrame, headers: DataFrame, target_columns: DataF
     """
     new = deliveries(rows, headers, target_columns)
     if warehouse.current_version(APPLIED_TABLE):
-        new = new.join(warehouse.read(APPLIED_TABLE), "source_file", "left_anti")
+        new = new.join(F.broadcast(warehouse.read(APPLIED_TABLE)), "source_file", "left_anti")
     if warehouse.current_version(CORRECTED_TABLE):
         current = warehouse.read(CORRECTED_TABLE)
     else:
         current = warehouse.read_appended(loads.ORDERS_TABLE).withColumn("corrections", F.lit(0).cast("long"))
 
-    known = current.select("row_id", F.struct(*FIELDS).alias("stored"))
+    # lines delivered once and not stored, and stored lines without a delivery, stay where they are
+    known = known_keys(new, current, ["row_id"])
+    repeated, single = split_by_keys(new, known, ["row_id"])
+    touched, untouched = split_by_keys(current, known, ["row_id"])
+
+    extra = ["persone", "returned", "corrections"]
     in_order = Window.partitionBy("row_id").orderBy(*SOURCE_ORDER)
     before = F.coalesce(F.lag("version").over(in_order), F.col("stored"))
-    steps = new.join(known, "row_id", "left").withColumn("before", before)
     is_change = F.col("before").isNotNull() & ~F.col("before").eqNullSafe(F.col("version"))
-    steps = stored(steps.drop("stored").withColumn("is_change", is_change), "correction-steps")
-
-    last = steps.groupBy("row_id").agg(
-        F.max_by("version", F.struct(*SOURCE_ORDER)).alias("last"), F.count_if("is_change").alias("changes")
+    steps = (
+        repeated.join(touched.select("row_id", F.struct(*FIELDS).alias("stored"), *extra), "row_id", "left")
+        .withColumns({"before": before, "is_last": F.lead(F.lit(True)).over(in_order).isNull()})
+        .withColumn("is_change", is_change)
+        .withColumn("corrections", F.coalesce("corrections", F.lit(0)) + F.count_if("is_change").over(in_order))
+        .drop("stored")
     )
-    merged = current.join(last, "row_id", "full")
-    fields = [F.when(F.col("last").isNull(), F.col(c)).otherwise(F.col(f"last.{c}")).alias(c) for c in FIELDS]
-    count = F.coalesce("corrections", F.lit(0)) + F.coalesce("changes", F.lit(0))
-    corrected = merged.select("row_id", *fields, "persone", "returned", count.alias("corrections"))
+    first = {"is_last": F.lit(True), "is_change": F.lit(False), "corrections": F.lit(0).cast("long")}
+    steps = stored(steps.unionByName(single.withColumns(first), allowMissingColumns=True), "correction-steps")
+
+    last = steps.where("is_last").select("row_id", "version.*", *extra)
+    undelivered = untouched.unionByName(touched.join(steps.select("row_id"), "row_id", "left_anti"))
+    corrected = undelivered.unionByName(last)
     replaced = steps.where("is_change").select("row_id", "before.*", F.col("source_file").alias("replaced_by"), "exported_at", "sheet_row")
     version, _ = warehouse.write_version(CORRECTED_TABLE, corrected.select(*STAGING_COLUMNS, "corrections"))
     warehouse.publish({
