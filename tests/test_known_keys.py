@@ -29,6 +29,14 @@ def made_up_rows(spark):
     return spark.range(1000).select(*[values.get(f.name, F.lit(None)).cast(f.dataType).alias(f.name) for f in SHEET_ROW_SCHEMA])
 
 
+def test_insert(spark, compared):
+    batch = made_up_rows(spark)
+    held = spark.createDataFrame([(500,), (5000,)], "row_id long")
+    new = keyed_load.rows_to_insert(batch, held, ["row_id"], ["sheet_row"])
+    assert sorted(r.sheet_row for r in new.collect()) == [i for i in range(990) if i != 500]
+    assert compared[0] < 200
+
+
 def test_conflicts(spark, compared):
     found = loads.conflicting_reloads(made_up_rows(spark), spark.createDataFrame([], STAGING_SCHEMA))
     assert sorted((r.sheet_row, *r.changed) for r in found.collect()) == [(i, "sales") for i in range(990, 1000)]

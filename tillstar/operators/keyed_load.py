@@ -100,6 +100,8 @@ def rows_to_insert(
     not_null = F.lit(True)
     for k in keys:
         not_null = not_null & F.col(k).isNotNull()
-    candidates = first_per_key(batch.where(not_null), keys, order)
+    batch = batch.where(not_null)
+    others, new = split_by_keys(batch, known_keys(batch, stored, keys), keys)
+    candidates = first_per_key(others, keys, order)
     present = stored_keys_among(stored, candidates, keys)
-    return candidates.join(present, keys, "left_anti")
+    return new.unionByName(candidates.join(present, keys, "left_anti"))
