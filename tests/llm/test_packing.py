@@ -29,6 +29,16 @@ def test_words_equal_library(path):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_words_of_known_pieces_take_no_memory(path):
+    words = WordTokenizer(path)
+    letters = [f"ha{a}{b}" for a in "abcdefghij" for b in "abcdefghij"]
+    marks = [a + b for a in "!?.,;:#%*+" for b in "!?.,;:#%*+"]
+    list(words.encode([" ".join(letters + marks)]))
+    before = words.kept_bytes
+    list(words.encode([" ".join(word + mark for word in letters for mark in marks)]))
+    assert words.kept_bytes == before
+
+
 def check_sequences(rows, capacity):
     by_sequence = defaultdict(list)
     for r in rows:

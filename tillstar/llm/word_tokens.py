@@ -2,31 +2,44 @@
 
 Such a tokenizer treats every white-space separated word on its own, so the ids of a text
 are those of its words, joined.  A word in turn is split into pieces (letters, digits,
-punctuation) by the pattern in the tokenizer's file, and merges never cross pieces.  Words
-and pieces repeat, so each Python worker keeps the ids of those it has seen, from task to
-task, and applies the merge list only to new pieces.
+punctuation) by the pattern in the tokenizer's file, and merges never cross pieces.
+
+Texts are split some at a time as Arrow arrays, in which every different word is split only
+once.  Pieces repeat from text to text, so each Python worker keeps the ids of those it has
+seen, from task to task, and applies the merge list only to new ones.
 """
 
 from __future__ import annotations
 
 import functools
-import itertools
 import json
 import os
 from collections.abc import Iterable, Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 import regex
 
 from tillstar.llm.bpe import byte_symbols
 from tokenizers import Tokenizer
 
-KEPT_BYTES = 96 << 20  # of memory for words, pieces and their ids
-ENTRY_BYTES = 180  # of a word and its ids in a dictionary, besides their own bytes
-TEXTS_AT_ONCE = 64
+KEPT_BYTES = 96 << 20  # of memory for pieces and their ids
+ENTRY_BYTES = 180  # of a piece and its ids in a dictionary, besides their own bytes
+CHARACTERS_AT_ONCE = 1 << 21  # of texts, unless one alone is longer
 ID_BYTES = 4
 # Outside these ranges, normal forms and character classes may need the library's own rules.
-PLAIN_CHARACTERS = r"!-~\xa1-˿"
+# So do apostrophes, which may belong to the letters after them, and letters whose lower case
+# lies outside.
+PLAIN_CHARACTERS = "!-&(-~\xa1-įı-ȹȻ-Ƚȿ-˿"
+ALONE, LETTER, OTHER = range(3)
+
+
+def _joined(parts: pa.LargeBinaryArray, starts: np.ndarray) -> pa.LargeBinaryArray:
+    """Join the ``parts`` from each of ``starts`` up to the next one."""
+    _, offsets, data = parts.buffers()
+    ends = np.frombuffer(offsets, np.int64)[starts]
+    return pa.Array.from_buffers(pa.large_binary(), len(starts) - 1, [None, pa.py_buffer(ends), data])
 
 
 class WordTokenizer:
@@ -39,48 +52,79 @@ class WordTokenizer:
         self.library.no_padding()
         self.model = self.library.model
         spec = json.loads(self.library.to_str())
-        self.pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
         special = [regex.escape(token["content"]) for token in spec["added_tokens"]]
         self.unusual = regex.compile("|".join([f"[^{PLAIN_CHARACTERS}]", *special]))
+        pieces = regex.compile(spec["pre_tokenizer"]["pretokenizers"][0]["pattern"]["Regex"])
+        # of all characters that take one or two bytes: which others they form a piece with
+        self.kinds = np.array(
+            [LETTER if pieces.fullmatch("a" + c) else OTHER if pieces.fullmatch("!" + c) else ALONE for c in map(chr, range(1 << 11))],
+            np.uint8,
+        )
         self.symbols = dict(enumerate(byte_symbols()))
         self.id_bytes = [i.to_bytes(ID_BYTES, "little") for i in range(self.library.get_vocab_size())]
-        self.kept: dict[bytes, bytes] = {}
-        self.kept_pieces: dict[str, bytes] = {}
+        self.kept: dict[str, bytes] = {}
         self.kept_bytes = 0
 
-    def _piece(self, piece: str) -> bytes:
-        ids = self.kept_pieces.get(piece)
-        if ids is None:
-            tokens = self.model.tokenize(piece.encode().decode("latin-1").translate(self.symbols))
-            ids = b"".join([self.id_bytes[token.id] for token in tokens])
-            self.kept_pieces[piece] = ids
-            self.kept_bytes += ENTRY_BYTES + len(piece) + len(ids)
+    def _split(self, words: pa.LargeStringArray, whole: np.ndarray) -> tuple[pa.LargeStringArray, np.ndarray]:
+        """The pieces of all words, and where each word's begin; words marked ``whole`` are one piece."""
+        _, offsets, data = words.buffers()
+        offsets = np.frombuffer(offsets, np.int64)[: len(words) + 1]
+        text = np.frombuffer(data or b"", np.uint8)[: offsets[-1]]
+        kinds = self.kinds[text]
+        first = np.flatnonzero(text[:-1] >= 0xC0)  # of two bytes, except in words that stay whole
+        kinds[first] = kinds[first + 1] = self.kinds[(text[first] & 31).astype(np.int64) << 6 | text[first + 1] & 63]
+        begins = np.zeros(len(text) + 1, bool)
+        begins[1:-1] = (kinds[1:] != kinds[:-1]) | (kinds[1:] == ALONE)
+        begins[:-1] &= (text & 0xC0 != 0x80) & ~np.repeat(whole, np.diff(offsets))
+        begins[offsets] = True
+        places = np.flatnonzero(begins)
+        pieces = pa.Array.from_buffers(pa.large_string(), len(places) - 1, [None, pa.py_buffer(places), data])
+        return pieces, np.cumsum(begins)[offsets] - 1
+
+    def _learn(self, piece: str) -> bytes:
+        if self.unusual.search(piece):
+            ids = np.array(self.library.encode(piece, add_special_tokens=False).ids, "<u4").tobytes()
+        else:
+            symbols = piece if piece.isascii() else piece.encode().decode("latin-1").translate(self.symbols)
+            ids = b"".join([self.id_bytes[token.id] for token in self.model.tokenize(symbols)])
+        self.kept[piece] = ids
+        self.kept_bytes += ENTRY_BYTES + len(piece) + len(ids)
         return ids
 
-    def _word(self, word: str) -> bytes:
-        if self.unusual.search(word):
-            return np.array(self.library.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self._piece, self.pieces.findall(word.lower())))
+    def _words(self, words: pa.LargeStringArray) -> pa.LargeBinaryArray:
+        """The ids of each word."""
+        unusual = pc.match_substring_regex(words, self.unusual.pattern)
+        as_read = pc.if_else(unusual, words, pc.utf8_lower(words))
+        pieces, starts = self._split(as_read, unusual.to_numpy(zero_copy_only=False))
+        pieces = pieces.dictionary_encode()
+        if self.kept_bytes > KEPT_BYTES:
+            self.kept.clear()
+            self.kept_bytes = 0
+        found = pieces.dictionary.to_numpy(zero_copy_only=False).tolist()
+        ids = [self.kept.get(piece) for piece in found]
+        ids = [self._learn(piece) if known is None else known for piece, known in zip(found, ids)]
+        return _joined(pa.array(ids, pa.large_binary()).take(pieces.indices), starts)
 
-    def _learn(self, words: set[bytes]) -> None:
-        for word in words:
-            self.kept[word] = ids = self._word(word.decode())
-            self.kept_bytes += ENTRY_BYTES + len(word) + len(ids)
+    def _encode(self, texts: list[str]) -> Iterator[bytes]:
+        split = pc.ascii_split_whitespace(pa.array(texts, pa.large_string()))
+        words = split.values.dictionary_encode()
+        ids = self._words(words.dictionary).take(words.indices)
+        yield from _joined(ids, split.offsets.to_numpy()).to_pylist()
 
     def encode(self, texts: Iterable[str | None]) -> Iterator[bytes]:
         """The ids of each text, in order; null counts as empty."""
-        for group in itertools.batched(texts, TEXTS_AT_ONCE):
-            split = [(text or "").encode().split() for text in group]
-            if self.kept_bytes > KEPT_BYTES:
-                self.kept.clear()
-                self.kept_pieces.clear()
-                self.kept_bytes = 0
-            self._learn(set().union(*split).difference(self.kept))
-            for words in split:
-                yield b"".join(map(self.kept.__getitem__, words))
+        some, characters = [], 0
+        for text in texts:
+            some.append(text or "")
+            characters += len(some[-1])
+            if characters >= CHARACTERS_AT_ONCE:
+                yield from self._encode(some)
+                some, characters = [], 0
+        if some:
+            yield from self._encode(some)
 
 
 @functools.cache
 def word_tokenizer(path: str) -> WordTokenizer:
-    """This process's tokenizer for ``path``, with the words it has kept."""
+    """This process's tokenizer for ``path``, with the pieces it has kept."""
     return WordTokenizer(path)
