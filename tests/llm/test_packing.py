@@ -29,6 +29,14 @@ def test_words_equal_library(path):
         assert np.frombuffer(ids, "<u4").tolist() == library.encode(text or "", add_special_tokens=False).ids
 
 
+def test_characters_equal_library(path):
+    words, library = WordTokenizer(path), Tokenizer.from_file(path)
+    texts = [f"aA{c}b {c}{c}1 !{c}? '{c}" for c in map(chr, [*range(0x400), 0x4E2D, 0x1F600])]
+    texts += ["don't 'S'll rock'n'roll", "<|ENDOFTEXT|>", "a<|endoftext|>'s"]
+    for text, ids in zip(texts, words.encode(texts), strict=True):
+        assert np.frombuffer(ids, "<u4").tolist() == library.encode(text, add_special_tokens=False).ids
+
+
 def test_words_of_known_pieces_take_no_memory(path):
     words = WordTokenizer(path)
     letters = [f"ha{a}{b}" for a in "abcdefghij" for b in "abcdefghij"]
