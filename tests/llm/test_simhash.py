@@ -1,6 +1,7 @@
 """Fingerprints and groups against brute force."""
 
 import random
+import tracemalloc
 
 import numpy as np
 import xxhash
@@ -50,6 +51,17 @@ def test_index_finds_all_pairs():
         assert pairs == set(zip(*np.nonzero(near[:, :17])))
 
 
+def test_search_holds_few_pairs():
+    bits = np.random.default_rng(2).integers(0, 2**63, 20_000, np.uint64)
+    index = GrayIndex(bits[np.argsort(gray_rank(bits))])
+    tracemalloc.start()
+    for _ in index.near_pairs(index, 3):
+        pass
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 48 << 20
+
+
 def test_groups(spark):
     rng = random.Random(8)
     words = [f"w{i}" for i in range(50)]

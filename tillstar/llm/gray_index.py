@@ -49,28 +49,33 @@ class GrayIndex:
         itself = other is self
         top = max(len(self.levels), len(other.levels)) - 1
         waiting = [(top, np.zeros(1, np.int64), np.zeros(1, np.int64))] if len(self) and len(other) else []
+        step = PAIRS_AT_ONCE // FAN_OUT**2
+        children = np.arange(FAN_OUT)
         while waiting:
+            # near pairs wait as they are, and only a few at a time are replaced by their children
             level, a, b = waiting.pop()
+            if len(a) > step:
+                waiting.append((level, a[step:], b[step:]))
+                a, b = a[:step], b[:step]
+            if level:
+                level -= 1
+                left = (a[:, None] * FAN_OUT + children)[:, :, None]
+                right = (b[:, None] * FAN_OUT + children)[:, None, :]
+                a, b = (x.ravel() for x in np.broadcast_arrays(left, right))
+                real = (a < len(self._level(level)[0])) & (b < len(other._level(level)[0]))
+                if itself:
+                    real &= a <= b
+                a, b = a[real], b[real]
             mask_a, bits_a = self._level(level)
             mask_b, bits_b = other._level(level)
             differing = (bits_a[a] ^ bits_b[b]) & mask_a[a] & mask_b[b]
             near = np.bitwise_count(differing) <= distance
             a, b = a[near], b[near]
-            if level == 0:
+            if level:
+                waiting.append((level, a, b))
+            else:
                 apart = a < b if itself else slice(None)
                 yield a[apart], b[apart]
-                continue
-            step = PAIRS_AT_ONCE // FAN_OUT**2
-            children = np.arange(FAN_OUT)
-            sizes = len(self._level(level - 1)[0]), len(other._level(level - 1)[0])
-            for at in range(0, len(a), step):
-                left = (a[at : at + step, None] * FAN_OUT + children)[:, :, None]
-                right = (b[at : at + step, None] * FAN_OUT + children)[:, None, :]
-                left, right = (x.ravel() for x in np.broadcast_arrays(left, right))
-                real = (left < sizes[0]) & (right < sizes[1])
-                if itself:
-                    real &= left <= right
-                waiting.append((level - 1, left[real], right[real]))
 
     def _level(self, level: int) -> tuple[np.ndarray, np.ndarray]:
         """A level; above its own root a lower index stays at that root."""
